@@ -85,8 +85,8 @@ def normalize_name(header: str | Column, position: str | Column) -> Column:
 
 
 def no_negative_zero(c: Column) -> Column:
-    """The value with -0.0 written as 0.0."""
-    return F.when(c == 0, F.lit(0.0)).otherwise(c)
+    """The value with -0.0 written as 0.0 (IEEE: -0.0 + 0.0 is +0.0)."""
+    return c + F.lit(0.0)
 
 
 def round_half_even(c: str | Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcross.functions import formulas, vocab
-from fleetcross.functions.columns import ratio, round_half_even
+from fleetcross.functions.columns import ratio
 from fleetcross.operators.relational import left_join_null_safe, pivot_single
 
 CELL = ["year", "state"]
@@ -110,10 +110,12 @@ def allocate_utility(
     """Utility vehicles split into flex, gasoline and electric, per cell with a utility row."""
     cells = _cell_values(non_electric, corrected, [vocab.AUTOMOVEL, vocab.UTILITARIO])
     cells = _with_fuels(cells.where(_has(vocab.UTILITARIO)), fuel_totals)
-    split = formulas.utility_split(
-        _r(vocab.UTILITARIO), _car_utility_sum(), F.col("flex"), _c(vocab.UTILITARIO)
+    layers = [{"__car_utility": _car_utility_sum()}] + formulas.utility_split(
+        _r(vocab.UTILITARIO), F.col("__car_utility"), F.col("flex"), _c(vocab.UTILITARIO)
+    )
+    return formulas.apply_layers(cells, layers).select(
+        *CELL, "utilitario_flex", "utilitario_gasolina", "utilitario_eletrico"
     )
-    return cells.select(*CELL, *[v.alias(k) for k, v in split.items()])
 
 
 def _car_cells(non_electric: DataFrame, corrected: DataFrame | None, fuel_totals: DataFrame):
@@ -126,20 +128,22 @@ def allocate_cars(
 ) -> DataFrame:
     """Cars split into flex, gasoline, ethanol, CNG and electric, per cell with a car row."""
     cells = _car_cells(non_electric, corrected, fuel_totals)
-    split = formulas.car_split(
-        _r(vocab.AUTOMOVEL), _car_utility_sum(), F.col("alcool"), F.col("gnv"),
+    layers = [{"__car_utility": _car_utility_sum()}] + formulas.car_split(
+        _r(vocab.AUTOMOVEL), F.col("__car_utility"), F.col("alcool"), F.col("gnv"),
         F.col("flex"), _c(vocab.AUTOMOVEL),
     )
-    return cells.select(*CELL, *[v.alias(k) for k, v in split.items()])
+    return formulas.apply_layers(cells, layers).select(*CELL, *vocab.FLEET_COLUMNS[:5])
 
 
 def strict_conditional(non_electric: DataFrame, fuel_totals: DataFrame) -> DataFrame:
     """Per cell with a car row, whether car flex hits its cap (NULL when unknown)."""
     cells = _car_cells(non_electric, None, fuel_totals)
-    capped = formulas.car_flex_capped(
-        _r(vocab.AUTOMOVEL), _car_utility_sum(), F.col("alcool"), F.col("gnv"), F.col("flex")
+    layers = [{"__car_utility": _car_utility_sum()}] + formulas.car_flex_capped(
+        _r(vocab.AUTOMOVEL), F.col("__car_utility"), F.col("alcool"), F.col("gnv"), F.col("flex")
+    )
+    return formulas.apply_layers(cells, layers).select(
+        *CELL, F.col("__car_capped").alias("capped")
     )
-    return cells.select(*CELL, capped.alias("capped"))
 
 
 def join_fan_out(non_electric: DataFrame, fuel_totals: DataFrame) -> DataFrame:
@@ -181,12 +185,19 @@ def allocate_light_trucks(
     cells = _cell_values(non_electric, corrected, types)
     pickups = _has(vocab.CAMINHONETE) | _has(vocab.CAMIONETA)
     cells = _with_fuels(cells.where(pickups), fuel_totals)
-    spare = formulas.spare_diesel(F.col("diesel"), [_r(t) for t in vocab.HEAVY_DIESEL_TYPES])
-    pair_sum = formulas.present_sum([(_has(t), _r(t)) for t in vocab.PICKUP_TYPES])
-    cols = {}
-    for t in vocab.PICKUP_TYPES:
-        cols.update(formulas.pickup_split(vocab.type_label(t), spare, _r(t), pair_sum, _c(t)))
-    return cells.select(*CELL, *[v.alias(k) for k, v in cols.items()])
+    prepare = [{
+        "__spare": formulas.spare_diesel(
+            F.col("diesel"), [_r(t) for t in vocab.HEAVY_DIESEL_TYPES]
+        ),
+        "__pair_sum": formulas.present_sum([(_has(t), _r(t)) for t in vocab.PICKUP_TYPES]),
+    }]
+    split = formulas.merge_layers(*[
+        formulas.pickup_split(
+            vocab.type_label(t), F.col("__spare"), _r(t), F.col("__pair_sum"), _c(t)
+        )
+        for t in vocab.PICKUP_TYPES
+    ])
+    return formulas.apply_layers(cells, prepare + split).select(*CELL, *vocab.FLEET_COLUMNS[8:14])
 
 
 def assign_single_fuel(corrected: DataFrame) -> DataFrame:
@@ -239,6 +250,5 @@ __all__ = [
     "light_vehicle_shares",
     "long_fleet",
     "pivot_multi",
-    "round_half_even",
     "strict_conditional",
 ]

@@ -92,22 +92,27 @@ def global_positions(
     """Add 1-based positions in the order (outer..., inner...), ascending, NULL last.
 
     The order is split into groups of equal ``outer`` keys. Rows are numbered
-    inside their group by a window partitioned on the group, and each group's
-    offset is a running count over one row per group. Only the per-group
-    counts meet in one place, never the rows themselves, so ``outer`` should
-    be a key whose groups are bounded (a workbook, a cell).
+    inside their group by a window partitioned on the group, which also gives
+    each row its group's size; one row per group then feeds a running sum of
+    sizes that yields each group's offset. Only one row per group meets in
+    one place, never the rows themselves, so ``outer`` should be a key whose
+    groups are bounded (a workbook, a cell). Both uses of the numbered rows
+    sit above the same shuffle, which Spark reuses instead of recomputing
+    the input.
     """
     outer, inner = list(outer), list(inner)
-    within = Window.partitionBy(*outer).orderBy(*[_asc(c) for c in inner])
-    numbered = df.withColumn("__local", F.row_number().over(within))
-    counts = df.groupBy(*outer).agg(F.count(F.lit(1)).alias("__n"))
+    group = Window.partitionBy(*outer)
+    within = group.orderBy(*[_asc(c) for c in inner])
+    numbered = df.withColumns(
+        {"__local": F.row_number().over(within), "__n": F.count(F.lit(1)).over(group)}
+    )
     running = Window.orderBy(*[_asc(c) for c in outer]).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    offsets = counts.select(
+    offsets = numbered.where(F.col("__local") == 1).select(
         *outer, (F.sum("__n").over(running) - F.col("__n")).alias("__offset")
     )
     joined = left_join_null_safe(numbered, offsets, outer)
     return joined.withColumn(name, (F.col("__offset") + F.col("__local")).cast("bigint")).drop(
-        "__local", "__offset"
+        "__local", "__n", "__offset"
     )

@@ -120,41 +120,43 @@ def with_factor(cells: DataFrame) -> DataFrame:
 
 def allocate_wide(cells: DataFrame) -> DataFrame:
     """The 20 TYPE_FUEL columns for every cell with a car row."""
-    factor = F.col("factor")
-    c = {t: round_half_even(F.col(f"n_{_key(t)}") * factor) for t in vocab.MODELLED_TYPES}
     has = {t: _has(t) for t in vocab.MODELLED_TYPES}
-    electric = F.coalesce(F.col(_fuel(vocab.ELETRICO)), F.lit(0.0))
-    staged = cells.where(has[vocab.AUTOMOVEL]).withColumns(
-        {f"c_{_key(t)}": c[t] for t in vocab.MODELLED_TYPES}
-    )
-    cc = {t: F.col(f"c_{_key(t)}") for t in vocab.MODELLED_TYPES}
-    light_sum = formulas.present_sum([(has[t], cc[t]) for t in vocab.LIGHT_TYPES])
-    staged = staged.withColumns({
-        f"r_{_key(t)}": formulas.deduct_electric(cc[t], ratio(cc[t], light_sum), electric)
-        for t in vocab.LIGHT_TYPES
-    })
+    c = {t: F.col(f"c_{_key(t)}") for t in vocab.MODELLED_TYPES}
+    share = {t: F.col(f"__share_{_key(t)}") for t in vocab.LIGHT_TYPES}
     r = {t: F.col(f"r_{_key(t)}") for t in vocab.LIGHT_TYPES}
-    r.update({t: cc[t] for t in vocab.MODELLED_TYPES if t not in vocab.LIGHT_TYPES})
-    car_utility = formulas.present_sum(
-        [(has[vocab.AUTOMOVEL], r[vocab.AUTOMOVEL]), (has[vocab.UTILITARIO], r[vocab.UTILITARIO])]
-    )
-    pair_sum = formulas.present_sum([(has[t], r[t]) for t in vocab.PICKUP_TYPES])
-    spare = formulas.spare_diesel(
-        F.col(_fuel(vocab.DIESEL)), [r[t] for t in vocab.HEAVY_DIESEL_TYPES]
+    r.update({t: c[t] for t in vocab.MODELLED_TYPES if t not in vocab.LIGHT_TYPES})
+    fuel = {cls: F.col(_fuel(cls)) for cls in vocab.FUEL_CLASSES}
+    electric = F.coalesce(fuel[vocab.ELETRICO], F.lit(0.0))
+    prepare: formulas.Layers = [
+        {f"c_{_key(t)}": round_half_even(F.col(f"n_{_key(t)}") * F.col("factor"))
+         for t in vocab.MODELLED_TYPES},
+        {"__light_sum": formulas.present_sum([(has[t], c[t]) for t in vocab.LIGHT_TYPES])},
+        {f"__share_{_key(t)}": ratio(c[t], F.col("__light_sum")) for t in vocab.LIGHT_TYPES},
+        {f"r_{_key(t)}": formulas.deduct_electric(c[t], share[t], electric)
+         for t in vocab.LIGHT_TYPES},
+        {
+            "__car_utility": formulas.present_sum([
+                (has[vocab.AUTOMOVEL], r[vocab.AUTOMOVEL]),
+                (has[vocab.UTILITARIO], r[vocab.UTILITARIO]),
+            ]),
+            "__pair_sum": formulas.present_sum([(has[t], r[t]) for t in vocab.PICKUP_TYPES]),
+            "__spare": formulas.spare_diesel(
+                fuel[vocab.DIESEL], [r[t] for t in vocab.HEAVY_DIESEL_TYPES]
+            ),
+        },
+    ]
+    car_utility, pair_sum, spare = F.col("__car_utility"), F.col("__pair_sum"), F.col("__spare")
+    split = formulas.merge_layers(
+        formulas.car_split(
+            r[vocab.AUTOMOVEL], car_utility, fuel[vocab.ALCOOL], fuel[vocab.GNV],
+            fuel[vocab.FLEX], c[vocab.AUTOMOVEL],
+        ),
+        formulas.utility_split(r[vocab.UTILITARIO], car_utility, fuel[vocab.FLEX], c[vocab.UTILITARIO]),
+        *[formulas.pickup_split(_key(t), spare, r[t], pair_sum, c[t]) for t in vocab.PICKUP_TYPES],
+        [{f"{_key(t)}_{f}": c[t] for t, f in vocab.SINGLE_FUEL_TYPES.items()}],
     )
-    cols: dict[str, Column] = {}
-    cols.update(formulas.car_split(
-        r[vocab.AUTOMOVEL], car_utility, F.col(_fuel(vocab.ALCOOL)), F.col(_fuel(vocab.GNV)),
-        F.col(_fuel(vocab.FLEX)), cc[vocab.AUTOMOVEL],
-    ))
-    cols.update(formulas.utility_split(
-        r[vocab.UTILITARIO], car_utility, F.col(_fuel(vocab.FLEX)), cc[vocab.UTILITARIO]
-    ))
-    for t in vocab.PICKUP_TYPES:
-        cols.update(formulas.pickup_split(_key(t), spare, r[t], pair_sum, cc[t]))
-    for t, fuel in vocab.SINGLE_FUEL_TYPES.items():
-        cols[f"{_key(t)}_{fuel}"] = cc[t]
-    return staged.select("year", "state", *[cols[k].alias(k) for k in vocab.FLEET_COLUMNS])
+    wide = formulas.apply_layers(cells.where(has[vocab.AUTOMOVEL]), prepare + split)
+    return wide.select("year", "state", *vocab.FLEET_COLUMNS)
 
 
 def fleet_by_type_and_fuel(fuel_rows: DataFrame, type_rows: DataFrame) -> DataFrame:

@@ -36,6 +36,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "fleet
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        # Small sample files: let each core take a few row groups instead of
+        # packing a whole file into one split.
+        .config("spark.sql.files.openCostInBytes", str(256 * 1024))
+        .config("spark.sql.files.maxPartitionBytes", str(32 * 1024 * 1024))
     )
     for k, v in SESSION_CONF.items():
         builder = builder.config(k, v)
