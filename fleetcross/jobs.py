@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetcross.functions import vocab
 from fleetcross.operators import allocate, clean, ingest, reconcile, relational
 from fleetcross.plans import fleet as fleet_plan
-from fleetcross.plans import quality, reports
+from fleetcross.plans import incremental, quality, reports
 from fleetcross.plans.stages import Stages
 from fleetcross.session import run_dir
 from fleetcross.sources import sheets, sinks, tables
@@ -312,3 +312,31 @@ def workbook_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_deliveries(tables.workbook_files(spark, folder))
+
+
+# Incremental runs ------------------------------------------------------------------
+
+# Workbooks taken per run: small enough that a run is short and a stop loses
+# little, large enough that a day's deliveries need few runs.
+WORKBOOKS_PER_RUN = 16
+
+
+def incremental_register_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    state = run_dir(spark, "incremental_register_ingest")
+    incremental.run_until_current(
+        incremental.type_ingest_run,
+        spark, tables.workbook_files(spark, folder), tables.type_rows(spark, folder), state,
+        limit=WORKBOOKS_PER_RUN,
+    )
+    return incremental.read_type_counts(spark, state)
+
+
+def incremental_fleet_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    state = run_dir(spark, "incremental_fleet_refresh")
+    incremental.run_until_current(
+        incremental.fleet_refresh_run,
+        spark, tables.workbook_files(spark, folder), tables.fuel_rows(spark, folder),
+        tables.type_rows(spark, folder), state,
+        limit=WORKBOOKS_PER_RUN,
+    )
+    return incremental.read_fleet(spark, state)

@@ -15,7 +15,7 @@ creates a hot key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcross.functions.columns import (
@@ -42,37 +42,66 @@ def positional_scan(fuel_rows: DataFrame) -> DataFrame:
     )
 
 
-def header_cells(type_rows: DataFrame) -> DataFrame:
-    """Every non-NULL header cell of each type workbook with its normalised name.
+def header_names(header_row_cells: list[str] | tuple[str, ...] = TYPE_CELLS) -> F.Column:
+    """Normalised names of a header row's cells, computed inside the row.
 
-    Columns: source_file, position, header, name. A name repeated within a
-    file gets '_2', '_3' in position order.
+    An array of (position, header, name) for the non-NULL cells, in position
+    order. A name already used by an earlier cell of the row gets '_2', '_3'.
+    Everything happens within one row, so a header needs no grouping and the
+    same expression serves batch scans and streams.
     """
-    header = type_rows.where(F.col("row_no") == 1)
-    long = header.select(
-        "source_file",
-        F.inline(F.array(*[
-            F.struct(F.lit(i).alias("position"), F.col(c).alias("header"))
-            for i, c in enumerate(TYPE_CELLS, start=1)
-        ])),
-    ).where(F.col("header").isNotNull())
-    base = long.withColumn("base", normalize_name("header", "position"))
-    nth = F.row_number().over(Window.partitionBy("source_file", "base").orderBy("position"))
-    return base.select(
-        "source_file",
-        "position",
-        "header",
-        F.when(nth == 1, F.col("base"))
-        .otherwise(F.concat_ws("_", F.col("base"), nth.cast("string")))
-        .alias("name"),
+    cells = F.array(*[
+        F.struct(F.lit(i).alias("position"), F.col(c).alias("header"))
+        for i, c in enumerate(header_row_cells, start=1)
+    ])
+    present = F.filter(cells, lambda c: c["header"].isNotNull())
+    based = F.transform(
+        present,
+        lambda c: F.struct(
+            c["position"].alias("position"),
+            c["header"].alias("header"),
+            normalize_name(c["header"], c["position"]).alias("base"),
+        ),
     )
 
+    def named(c, i):
+        earlier = F.size(F.filter(F.slice(based, 1, i), lambda d: d["base"] == c["base"]))
+        return F.struct(
+            c["position"].alias("position"),
+            c["header"].alias("header"),
+            F.when(earlier == 0, c["base"])
+            .otherwise(F.concat(c["base"], F.lit("_"), (earlier + 1).cast("string")))
+            .alias("name"),
+        )
+
+    return F.transform(based, named)
 
-def _only_position(cond) -> F.Column:
-    """The position meeting ``cond`` when exactly one does, else NULL."""
-    return F.when(
-        F.count(F.when(cond, F.lit(1))) == 1, F.min(F.when(cond, F.col("position")))
-    )
+
+def _only_position(names: F.Column, cond) -> F.Column:
+    """The position whose name meets ``cond`` when exactly one does, else NULL."""
+    hits = F.filter(names, lambda c: cond(c["name"]))
+    return F.when(F.size(hits) == 1, hits[0]["position"])
+
+
+def header_roles(names: F.Column) -> dict[str, F.Column]:
+    """Role positions from a header row's names: state, type, count, municipality."""
+    roles = {
+        "state_col": _only_position(names, lambda n: n == "uf"),
+        "type_col": _only_position(names, lambda n: n.startswith("tipo")),
+        "qty_col": _only_position(names, lambda n: n.startswith("qtd")),
+        "municipality_col": _only_position(names, lambda n: n == "municipio"),
+        "municipality_like_col": _only_position(names, lambda n: n.startswith("municipio")),
+    }
+    return roles
+
+
+def header_cells(type_rows: DataFrame) -> DataFrame:
+    """Every non-NULL header cell of each type workbook with its normalised name.
+
+    Columns: source_file, position, header, name.
+    """
+    header = type_rows.where(F.col("row_no") == 1)
+    return header.select("source_file", F.inline(header_names()))
 
 
 def header_map(type_rows: DataFrame) -> DataFrame:
@@ -80,25 +109,15 @@ def header_map(type_rows: DataFrame) -> DataFrame:
 
     Columns: source_file, state_col, type_col, qty_col, municipality_col
     (named exactly 'municipio'), municipality_like_col (name starting with
-    'municipio'), ok.
+    'municipio'), ok. Computed row by row from each workbook's row 1.
     """
-    name = F.col("name")
-    return (
-        header_cells(type_rows)
-        .groupBy("source_file")
-        .agg(
-            _only_position(name == "uf").alias("state_col"),
-            _only_position(name.startswith("tipo")).alias("type_col"),
-            _only_position(name.startswith("qtd")).alias("qty_col"),
-            _only_position(name == "municipio").alias("municipality_col"),
-            _only_position(name.startswith("municipio")).alias("municipality_like_col"),
-        )
-        .withColumn(
-            "ok",
-            F.col("state_col").isNotNull()
-            & F.col("type_col").isNotNull()
-            & F.col("qty_col").isNotNull(),
-        )
+    header = type_rows.where(F.col("row_no") == 1).select(
+        "source_file", header_names().alias("__names")
+    )
+    roles = header_roles(F.col("__names"))
+    return header.select("source_file", *[v.alias(k) for k, v in roles.items()]).withColumn(
+        "ok",
+        F.col("state_col").isNotNull() & F.col("type_col").isNotNull() & F.col("qty_col").isNotNull(),
     )
 
 
