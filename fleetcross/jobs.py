@@ -8,6 +8,8 @@ write under the session's shared folder and return what they read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from fleetcross.plans import fleet as fleet_plan
 from fleetcross.plans import incremental, quality, reports
 from fleetcross.plans.stages import Stages
 from fleetcross.session import run_dir
+from fleetcross.streaming import jobs as streams
 from fleetcross.sources import sheets, sinks, tables
 
 
@@ -311,7 +314,11 @@ def workbook_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.late_deliveries(tables.workbook_files(spark, folder))
+    out = run_dir(spark, "late_deliveries")
+    streams.land_deliveries_stream(
+        spark, tables.stream_path(folder, tables.WORKBOOK_FILES), out, os.path.join(out, "checkpoint")
+    )
+    return streams.read_late_deliveries(spark, out)
 
 
 # Incremental runs ------------------------------------------------------------------
@@ -340,3 +347,41 @@ def incremental_fleet_refresh(spark: SparkSession, folder: str) -> DataFrame:
         limit=WORKBOOKS_PER_RUN,
     )
     return incremental.read_fleet(spark, state)
+
+
+# Streams ---------------------------------------------------------------------------------
+
+def stream_fuel_totals(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "stream_fuel_totals")
+    streams.fuel_totals_stream(
+        spark, tables.stream_path(folder, tables.FUEL_SHEET_ROWS), out, os.path.join(out, "checkpoint")
+    )
+    return streams.read_fuel_totals(spark, out)
+
+
+def stream_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "stream_type_counts")
+    streams.type_counts_stream(
+        spark, tables.stream_path(folder, tables.TYPE_SHEET_ROWS), out, os.path.join(out, "checkpoint")
+    )
+    return streams.read_type_counts(spark, out)
+
+
+def stream_fleet_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "stream_fleet_estimate")
+    streams.fleet_stream(
+        spark,
+        tables.stream_path(folder, tables.FUEL_SHEET_ROWS),
+        tables.stream_path(folder, tables.TYPE_SHEET_ROWS),
+        out,
+        os.path.join(out, "checkpoint"),
+    )
+    return streams.read_fleet(spark, out)
+
+
+def stream_first_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "stream_first_deliveries")
+    streams.first_deliveries_stream(
+        spark, tables.stream_path(folder, tables.WORKBOOK_FILES), out, os.path.join(out, "checkpoint")
+    )
+    return streams.read_first_deliveries(spark, out)

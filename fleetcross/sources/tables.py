@@ -45,6 +45,11 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def stream_path(folder: str, name: str) -> str:
+    """A pattern matching a table in ``folder``, as one file or a folder of part files."""
+    return os.path.join(folder, f"{name}.parquet*")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One register table from ``folder`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
