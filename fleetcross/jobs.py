@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetcross.functions import vocab
 from fleetcross.operators import allocate, clean, ingest, reconcile, relational
 from fleetcross.plans import fleet as fleet_plan
-from fleetcross.plans import incremental, quality, reports
+from fleetcross.plans import incremental, quality, raking, reports
 from fleetcross.plans.stages import Stages
 from fleetcross.session import run_dir
 from fleetcross.streaming import jobs as streams
@@ -385,3 +385,10 @@ def stream_first_deliveries(spark: SparkSession, folder: str) -> DataFrame:
         spark, tables.stream_path(folder, tables.WORKBOOK_FILES), out, os.path.join(out, "checkpoint")
     )
     return streams.read_first_deliveries(spark, out)
+
+
+# Raking ------------------------------------------------------------------------------
+
+def rake_fleet_to_margins(spark: SparkSession, folder: str) -> DataFrame:
+    s = _stages(spark, folder)
+    return raking.rake_fleet_to_margins(s.corrected, s.fuel_totals)

@@ -82,9 +82,12 @@ def _run(query_writer, checkpoint: str) -> None:
 
 # Fuel totals: built-in streaming aggregation -----------------------------------------
 
-def fuel_totals_stream(spark: SparkSession, fuel_path: str, out_dir: str, checkpoint: str) -> None:
+def fuel_totals_stream(
+    spark: SparkSession, fuel_path: str, out_dir: str, checkpoint: str,
+    files_per_batch: int | None = None,
+) -> None:
     """Keep fuel-class totals per (year, state) current from a stream of fuel sheet rows."""
-    rows = table_stream(spark, fuel_path, "fuel_sheet_rows")
+    rows = table_stream(spark, fuel_path, "fuel_sheet_rows", files_per_batch)
     lines = rows.where(F.col("row_no") >= 2).select(
         year_from_path("source_file").alias("year"),
         cell("col1").alias("state"),
@@ -183,11 +186,14 @@ def _resolve_workbook(
         yield result[[f.name for f in _HELD_SCHEMA.fields]]
 
 
-def resolved_stream(spark: SparkSession, fuel_path: str | None, type_path: str | None) -> DataFrame:
+def resolved_stream(
+    spark: SparkSession, fuel_path: str | None, type_path: str | None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Data rows of both registers with their workbook's role positions attached."""
     parts = []
     if type_path:
-        types = table_stream(spark, type_path, "type_sheet_rows")
+        types = table_stream(spark, type_path, "type_sheet_rows", files_per_batch)
         roles = sheets.header_roles(sheets.header_names())
         is_header = F.col("row_no") == 1
         parts.append(types.select(
@@ -202,7 +208,7 @@ def resolved_stream(spark: SparkSession, fuel_path: str | None, type_path: str |
             ).alias("h_ok"),
         ))
     if fuel_path:
-        fuels = table_stream(spark, fuel_path, "fuel_sheet_rows")
+        fuels = table_stream(spark, fuel_path, "fuel_sheet_rows", files_per_batch)
         parts.append(fuels.select(
             F.lit(FUEL).alias("kind"), "source_file", "row_no", *sheets.FUEL_CELLS,
             F.lit(None).cast("string").alias("col5"),
@@ -257,14 +263,20 @@ def totals_from_partials(partials: DataFrame) -> DataFrame:
     return summed.select(*KEYS, F.when(F.col("n") == F.col("known"), F.col("total")).alias("qty"))
 
 
-def type_counts_stream(spark: SparkSession, type_path: str, out_dir: str, checkpoint: str) -> None:
+def type_counts_stream(
+    spark: SparkSession, type_path: str, out_dir: str, checkpoint: str,
+    files_per_batch: int | None = None,
+) -> None:
     """Keep type counts current from a stream of type sheet rows."""
     partials_dir = os.path.join(out_dir, "partials")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch_partials(batch).write.mode("overwrite").parquet(_batch_path(partials_dir, batch_id))
 
-    _run(resolved_stream(spark, None, type_path).writeStream.foreachBatch(write), checkpoint)
+    _run(
+        resolved_stream(spark, None, type_path, files_per_batch).writeStream.foreachBatch(write),
+        checkpoint,
+    )
 
 
 def read_type_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -285,7 +297,8 @@ def fleet_from_totals(totals: DataFrame) -> DataFrame:
 
 
 def fleet_stream(
-    spark: SparkSession, fuel_path: str, type_path: str, out_dir: str, checkpoint: str
+    spark: SparkSession, fuel_path: str, type_path: str, out_dir: str, checkpoint: str,
+    files_per_batch: int | None = None,
 ) -> None:
     """Keep the fleet table current as rows of both registers arrive."""
     partials_dir = os.path.join(out_dir, "partials")
@@ -307,7 +320,11 @@ def fleet_stream(
             .parquet(fleet_dir)
         )
 
-    _run(resolved_stream(spark, fuel_path, type_path).writeStream.foreachBatch(write), checkpoint)
+    _run(
+        resolved_stream(spark, fuel_path, type_path, files_per_batch)
+        .writeStream.foreachBatch(write),
+        checkpoint,
+    )
 
 
 def read_fleet(spark: SparkSession, out_dir: str) -> DataFrame:
