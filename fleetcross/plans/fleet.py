@@ -163,3 +163,15 @@ def fleet_by_type_and_fuel(fuel_rows: DataFrame, type_rows: DataFrame) -> DataFr
     """Vehicles per (year, state, vehicle_type, fuel), 20 rows per cell with a car row."""
     cells = with_factor(cell_table(register_lines(fuel_rows, type_rows)))
     return long_fleet(allocate_wide(cells))
+
+
+def fleet_from_tables(fuel_totals: DataFrame, type_counts: DataFrame) -> DataFrame:
+    """The estimate from staged tables: fuel totals and type counts without placeholder states."""
+    lines = fuel_totals.select(
+        "year", "state", F.lit(FUEL).alias("kind"), F.col("fuel").alias("label"), "qty"
+    ).unionByName(
+        type_counts.select(
+            "year", "state", F.lit(TYPE).alias("kind"), F.col("vehicle_type").alias("label"), "qty"
+        )
+    )
+    return long_fleet(allocate_wide(with_factor(cell_table(lines))))

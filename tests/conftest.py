@@ -4,16 +4,12 @@ build sheet-row tables from small Python lists."""
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
-
-from fleetcross.session import local_session  # noqa: E402
-from fleetcross.sources.tables import SCHEMAS  # noqa: E402
+from fleetcross.session import local_session
+from fleetcross.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -53,9 +49,11 @@ def fuel_rows(spark, files: dict[str, list[tuple]]):
 
 def type_rows(spark, files: dict[str, tuple[tuple, list[tuple]]]):
     """Type sheet rows: per file, a header tuple and data tuples of up to five cells."""
+    def pad(cells: tuple) -> tuple:
+        return tuple(cells) + (None,) * (5 - len(cells))
+
     rows = []
     for path, (header, lines) in files.items():
-        pad = lambda t: tuple(t) + (None,) * (5 - len(t))
         rows.append((path, 1) + pad(header))
         for i, line in enumerate(lines, start=2):
             rows.append((path, i) + pad(tuple(None if v is None else str(v) for v in line)))
