@@ -252,6 +252,12 @@ def fuel_mix_by_municipality(spark: SparkSession, folder: str) -> DataFrame:
     return reports.fuel_mix_by_municipality(_stages(spark, folder).fuel_lines)
 
 
+def type_mix_by_municipality(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.type_mix_by_municipality(
+        ingest.type_municipality_lines(tables.type_rows(spark, folder))
+    )
+
+
 def top_municipalities_by_fleet(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_municipalities_by_fleet(fuel_mix_by_municipality(spark, folder))
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from fleetcross.functions import vocab
 from fleetcross.functions.columns import (
     cell,
-    file_name,
     parse_decimal,
     strict_sum,
     year_from_path,
@@ -91,7 +90,10 @@ def union_by_name(fuel_rows: DataFrame, type_rows: DataFrame) -> DataFrame:
 
 
 def type_municipality_lines(type_rows: DataFrame) -> DataFrame:
-    """Type data rows with their municipality, for workbooks that have such a column."""
+    """Type data rows with their municipality, for workbooks that have such a column.
+
+    Columns: source_file, row_no, year, state, municipality, vehicle_type, qty.
+    """
     resolved = sheets.resolved_rows(type_rows, strict=False)
     return resolved.where(F.col("municipality_like_col").isNotNull()).select(
         "source_file",
@@ -101,12 +103,13 @@ def type_municipality_lines(type_rows: DataFrame) -> DataFrame:
         cell(sheets.pick_position("municipality_like_col", sheets.TYPE_CELLS)).alias(
             "municipality"
         ),
+        cell(sheets.pick_position("type_col", sheets.TYPE_CELLS)).alias("vehicle_type"),
+        parse_decimal(sheets.pick_position("qty_col", sheets.TYPE_CELLS)).alias("qty"),
     )
 
 
 __all__ = [
     "FUEL_LINE_COLUMNS",
-    "file_name",
     "ingest_fuel_register",
     "ingest_type_register",
     "lenient_numeric_cast",

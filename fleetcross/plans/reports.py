@@ -124,6 +124,19 @@ def fuel_mix_by_municipality(lines: DataFrame) -> DataFrame:
     return kept.groupBy("year", "state", "municipality", "fuel").agg(strict_sum("qty").alias("qty"))
 
 
+def type_mix_by_municipality(type_lines: DataFrame) -> DataFrame:
+    """Vehicles per (year, state, municipality, vehicle type) from municipality-level workbooks.
+
+    The type-side twin of ``fuel_mix_by_municipality``: placeholder states are
+    dropped, NULL keys are groups, one unreadable count voids its group, and
+    every vehicle type is kept, modelled or not.
+    """
+    kept = type_lines.where(known_state("state"))
+    return kept.groupBy("year", "state", "municipality", "vehicle_type").agg(
+        strict_sum("qty").alias("qty")
+    )
+
+
 def municipal_fleet(mix: DataFrame) -> DataFrame:
     """Vehicles per (year, state, municipality) over classified fuels, NULL counts skipped."""
     kept = mix.where(
