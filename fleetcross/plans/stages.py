@@ -1,9 +1,11 @@
 """The estimate's intermediate tables, built step by step from the registers.
 
 ``Stages`` wires the operators of ``fleetcross.operators`` in the order the
-estimate applies them. Every attribute is a lazy DataFrame; nothing runs until
-a caller acts on one. Reports that need several intermediate tables take them
-from here, so each is defined once.
+estimate applies them. The cleaned fuel totals and type counts, at most 16
+rows per (year, state), are written once to the shared checkpoint folder when
+first used, so the raw registers are scanned once however many later steps
+read them; every other attribute is a lazy DataFrame. Reports that need
+several intermediate tables take them from here, so each is defined once.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetcross.operators import allocate, clean, ingest, reconcile
+from fleetcross.session import materialize
 from fleetcross.sources import tables
 
 
@@ -32,15 +35,19 @@ class Stages:
 
     @cached_property
     def fuel_totals(self) -> DataFrame:
-        return clean.classify_fuel_totals(self.fuel_lines)
+        return materialize(clean.classify_fuel_totals(self.fuel_lines))
 
     @cached_property
     def raw_type_counts(self) -> DataFrame:
         return ingest.ingest_type_register(self.type_rows)
 
+    @cached_property
+    def raw_type_counts_stored(self) -> DataFrame:
+        return materialize(self.raw_type_counts)
+
     @cached_property
     def type_counts(self) -> DataFrame:
-        return clean.drop_unknown_states(self.raw_type_counts)
+        return clean.drop_unknown_states(self.raw_type_counts_stored)
 
     @cached_property
     def factor(self) -> DataFrame:

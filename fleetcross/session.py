@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (coalesced shuffle
 # partitions, runtime broadcast of small sides, skew splitting), UTC time, and
@@ -60,6 +60,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if folder:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(folder)
         return folder
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
@@ -74,3 +76,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return os.path.join(shared_dir(spark), "fleetcross", job, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small intermediate table to the shared checkpoint folder and read it back.
+
+    Cuts the lineage, so that later steps that use the table several times
+    do not recompute it from the raw registers; the copy survives the loss
+    of an executor.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
