@@ -9,6 +9,8 @@ INPUT_FOLDER holds ``fuel_sheet_rows``, ``type_sheet_rows`` (and optionally
 * ``fuel_lines_csv/`` the same as CSV parts, in year order;
 * ``type_counts/``  type counts per year, state and type, partitioned by year;
 * ``type_counts_csv/`` one CSV file of the type counts, in key order;
+* ``quarantine_fuel/``, ``quarantine_type/`` data lines that cannot
+  contribute to the estimate, with the reasons;
 * ``fleet/``        the fleet estimate, partitioned by year;
 * ``fleet_csv/``    one CSV file of the fleet estimate, in key order.
 
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 
 from fleetcross.operators import clean, ingest
 from fleetcross.plans import fleet as fleet_plan
+from fleetcross.plans import quality
 from fleetcross.session import SESSION_CONF
 from fleetcross.sources import sinks, tables
 
@@ -60,6 +63,13 @@ def run(spark: SparkSession, input_folder: str, output_folder: str) -> None:
         out("type_counts_csv"),
     )
 
+    quality.quarantine_bad_fuel_rows(stored_lines).write.mode("overwrite").parquet(
+        out("quarantine_fuel")
+    )
+    quality.quarantine_bad_type_rows(type_rows).write.mode("overwrite").parquet(
+        out("quarantine_type")
+    )
+
     fuel_totals = clean.classify_fuel_totals(stored_lines)
     type_counts = clean.drop_unknown_states(stored_counts)
     fleet = fleet_plan.fleet_from_tables(fuel_totals, type_counts)

@@ -43,7 +43,6 @@ from fleetcross.functions.columns import (
     year_from_path,
 )
 from fleetcross.operators.allocate import long_fleet
-from fleetcross.operators.relational import left_join_null_safe
 from fleetcross.plans import fleet as fleet_plan
 from fleetcross.plans.quality import late_deliveries
 from fleetcross.sources import sheets, sinks
@@ -305,14 +304,20 @@ def fleet_stream(
     fleet_dir = os.path.join(out_dir, "fleet")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        partials = batch_partials(batch)
-        partials.write.mode("overwrite").parquet(_batch_path(partials_dir, batch_id))
         session = batch.sparkSession
-        written = session.read.schema(PARTIAL_SCHEMA).parquet(_batch_path(partials_dir, batch_id))
-        touched = written.select("year").distinct().withColumn("__touched", F.lit(True))
-        every = session.read.schema(PARTIAL_SCHEMA).parquet(partials_dir)
-        in_touched = left_join_null_safe(every, touched, ["year"]).where(F.col("__touched"))
-        fleet = fleet_from_totals(totals_from_partials(in_touched.drop("__touched")))
+        path = _batch_path(partials_dir, batch_id)
+        batch_partials(batch).write.mode("overwrite").partitionBy("year").parquet(path)
+        # The touched years are a handful of values bounded by the calendar.
+        years = [r.year for r in session.read.parquet(path).select("year").distinct().collect()]
+        if not years:
+            return
+        known = [y for y in years if y is not None]
+        in_touched = F.col("year").isin(known)
+        if len(known) < len(years):
+            in_touched = in_touched | F.col("year").isNull()
+        # Partials are partitioned by year, so only the touched years are read.
+        every = session.read.schema(PARTIAL_SCHEMA).parquet(partials_dir).where(in_touched)
+        fleet = fleet_from_totals(totals_from_partials(every))
         (
             fleet.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
