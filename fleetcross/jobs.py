@@ -18,7 +18,7 @@ from fleetcross.operators import allocate, clean, ingest, reconcile, relational
 from fleetcross.plans import fleet as fleet_plan
 from fleetcross.plans import incremental, quality, raking, reports
 from fleetcross.plans.stages import Stages
-from fleetcross.session import run_dir
+from fleetcross.session import materialize, run_dir
 from fleetcross.streaming import jobs as streams
 from fleetcross.sources import sheets, sinks, tables
 
@@ -195,7 +195,8 @@ def fleet_by_type_and_fuel(spark: SparkSession, folder: str) -> DataFrame:
 # Sinks ---------------------------------------------------------------------------
 
 def export_fleet_csv(spark: SparkSession, folder: str) -> DataFrame:
-    fleet = fleet_by_type_and_fuel(spark, folder)
+    # The fleet has 20 rows per cell; stored once, numbering reads it twice cheaply.
+    fleet = materialize(fleet_by_type_and_fuel(spark, folder))
     return sinks.csv_lines(
         fleet,
         ["year", "state", "vehicle_type", "fuel", "qty"],
@@ -205,7 +206,7 @@ def export_fleet_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_csv(spark: SparkSession, folder: str) -> DataFrame:
-    counts = ingest_type_register(spark, folder)
+    counts = materialize(ingest_type_register(spark, folder))
     return sinks.csv_lines(
         counts, ["year", "state", "vehicle_type", "qty"],
         outer=["year", "state"], inner=["vehicle_type"],
