@@ -137,11 +137,12 @@ def header_resolution_report(type_rows: DataFrame) -> DataFrame:
 def header_scan(type_rows: DataFrame) -> DataFrame:
     """Type sheet data cells named by their file's normalised header, one row per cell.
 
-    Columns: source_file, row_no, column, value. Cells beyond the header's
-    width and NULL cells are dropped.
+    Columns: source_file, row_no, column, value. The header's width is its
+    last non-empty cell; data cells beyond it and NULL cells are dropped, and
+    a cell under an empty header cell is named 'x' and its position.
     """
-    names = header_cells(type_rows).select(
-        F.col("source_file").alias("h_source_file"), F.col("position").alias("h_position"), "name"
+    headers = type_rows.where(F.col("row_no") == 1).select(
+        F.col("source_file").alias("h_source_file"), header_names().alias("names")
     )
     data = type_rows.where(F.col("row_no") >= 2).select(
         "source_file",
@@ -151,16 +152,18 @@ def header_scan(type_rows: DataFrame) -> DataFrame:
             for i, c in enumerate(TYPE_CELLS, start=1)
         ])),
     ).where(F.col("raw").isNotNull())
-    joined = data.join(
-        names,
-        (F.col("source_file") == F.col("h_source_file"))
-        & (F.col("position") == F.col("h_position")),
-        "inner",
+    joined = data.join(headers, F.col("source_file") == F.col("h_source_file"), "inner")
+    names = F.col("names")
+    width = F.array_max(F.transform(names, lambda c: c["position"]))
+    match = F.filter(names, lambda c: c["position"] == F.col("position"))
+    name = F.coalesce(
+        F.try_element_at(match, F.lit(1))["name"],
+        F.concat(F.lit("x"), F.col("position").cast("string")),
     )
-    return joined.select(
+    return joined.where(F.col("position") <= width).select(
         "source_file",
         "row_no",
-        F.col("name").alias("column"),
+        name.alias("column"),
         cell("raw").alias("value"),
     )
 
