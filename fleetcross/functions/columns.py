@@ -151,10 +151,15 @@ def null_safe_keys(left_keys: Sequence[str], right_prefix: str) -> list[Column]:
     return [F.col(k).eqNullSafe(F.col(f"{right_prefix}{k}")) for k in left_keys]
 
 
-def pick_position(position: str | Column, cells: Sequence[str]) -> Column:
-    """The cell at a 1-based position among ``cells``; NULL when out of range."""
+def pick_position(position: str | Column, cells: Sequence[str | None]) -> Column:
+    """The cell at a 1-based position among ``cells``; NULL when out of range.
+
+    A ``None`` entry stands for a cell known to be unused; leaving it out of
+    the expression lets the scan skip that column.
+    """
     pos = col(position)
     expr = None
     for i, c in enumerate(cells, start=1):
-        expr = F.when(pos == i, F.col(c)) if expr is None else expr.when(pos == i, F.col(c))
+        value = F.lit(None).cast("string") if c is None else F.col(c)
+        expr = F.when(pos == i, value) if expr is None else expr.when(pos == i, value)
     return expr

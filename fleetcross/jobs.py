@@ -34,7 +34,8 @@ def ingest_fuel_register(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_type_register(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.ingest_type_register(tables.type_rows(spark, folder))
+    rows = tables.type_rows(spark, folder)
+    return ingest.ingest_type_register(rows, cells=sheets.role_cells(rows))
 
 
 def scan_workbooks_positional(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,8 +188,9 @@ def assemble_fleet(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fleet_by_type_and_fuel(spark: SparkSession, folder: str) -> DataFrame:
+    rows = tables.type_rows(spark, folder)
     return fleet_plan.fleet_by_type_and_fuel(
-        tables.fuel_rows(spark, folder), tables.type_rows(spark, folder)
+        tables.fuel_rows(spark, folder), rows, sheets.role_cells(rows)
     )
 
 

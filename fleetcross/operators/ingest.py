@@ -33,14 +33,16 @@ def ingest_fuel_register(fuel_rows: DataFrame) -> DataFrame:
     )
 
 
-def ingest_type_register(type_rows: DataFrame, strict: bool = True) -> DataFrame:
+def ingest_type_register(
+    type_rows: DataFrame, strict: bool = True, cells: tuple[str | None, ...] = sheets.TYPE_CELLS
+) -> DataFrame:
     """Type counts per (year, state, vehicle_type) for the ten modelled types.
 
     A group holding an unreadable count has a NULL total. NULL keys form
     their own groups. The type filter runs before the sum; it only removes
     whole groups, so the totals are the same as filtering afterwards.
     """
-    conformed = sheets.conform_type_table(type_rows, strict=strict)
+    conformed = sheets.conform_type_table(type_rows, strict=strict, cells=cells)
     return (
         conformed.where(F.col("vehicle_type").isin(list(vocab.MODELLED_TYPES)))
         .groupBy("year", "state", "vehicle_type")

@@ -34,12 +34,14 @@ from fleetcross.functions.columns import (
 )
 from fleetcross.operators.allocate import long_fleet
 from fleetcross.operators.ingest import ingest_fuel_register
-from fleetcross.sources.sheets import conform_type_table
+from fleetcross.sources.sheets import TYPE_CELLS, conform_type_table
 
 FUEL, TYPE = "F", "T"
 
 
-def register_lines(fuel_rows: DataFrame, type_rows: DataFrame) -> DataFrame:
+def register_lines(
+    fuel_rows: DataFrame, type_rows: DataFrame, type_cells: tuple[str | None, ...] | None = None
+) -> DataFrame:
     """Lines of both registers that can reach the estimate, as (year, state, kind, label, qty).
 
     Fuel lines need a year, a known state and a modelled label: the fuel
@@ -54,7 +56,8 @@ def register_lines(fuel_rows: DataFrame, type_rows: DataFrame) -> DataFrame:
         & F.col("label").isNotNull()
         & known_state("state")
     )
-    types = conform_type_table(type_rows, strict=True).select(
+    cells = type_cells if type_cells is not None else TYPE_CELLS
+    types = conform_type_table(type_rows, strict=True, cells=cells).select(
         "year", "state", F.lit(TYPE).alias("kind"), F.col("vehicle_type").alias("label"), "qty"
     ).where(F.col("label").isin(list(vocab.MODELLED_TYPES)) & known_state("state"))
     return fuel.unionByName(types)
@@ -159,9 +162,15 @@ def allocate_wide(cells: DataFrame) -> DataFrame:
     return wide.select("year", "state", *vocab.FLEET_COLUMNS)
 
 
-def fleet_by_type_and_fuel(fuel_rows: DataFrame, type_rows: DataFrame) -> DataFrame:
-    """Vehicles per (year, state, vehicle_type, fuel), 20 rows per cell with a car row."""
-    cells = with_factor(cell_table(register_lines(fuel_rows, type_rows)))
+def fleet_by_type_and_fuel(
+    fuel_rows: DataFrame, type_rows: DataFrame, type_cells: tuple[str | None, ...] | None = None
+) -> DataFrame:
+    """Vehicles per (year, state, vehicle_type, fuel), 20 rows per cell with a car row.
+
+    ``type_cells`` (from ``sources.sheets.role_cells``) lets the type scan skip
+    cells that hold no role in any workbook.
+    """
+    cells = with_factor(cell_table(register_lines(fuel_rows, type_rows, type_cells)))
     return long_fleet(allocate_wide(cells))
 
 

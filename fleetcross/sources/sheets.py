@@ -190,17 +190,41 @@ def resolved_rows(type_rows: DataFrame, strict: bool = True) -> DataFrame:
     return joined
 
 
-def conform_type_table(type_rows: DataFrame, strict: bool = True) -> DataFrame:
+def role_cells(type_rows: DataFrame) -> tuple[str | None, ...]:
+    """The cells that hold state, type or count in at least one workbook.
+
+    Unused positions come back as ``None``. This runs a small job over the
+    header rows only (``row_no = 1`` is pushed into the scan) and brings at
+    most five integers to the driver. Passing the result to
+    ``conform_type_table`` keeps cells that never hold a role, such as a long
+    remarks column, out of the main scan.
+    """
+    hm = header_map(type_rows)
+    used = (
+        hm.select(F.explode(F.array("state_col", "type_col", "qty_col")).alias("p"))
+        .where(F.col("p").isNotNull())
+        .distinct()
+        .collect()
+    )
+    positions = {r.p for r in used}
+    return tuple(c if i in positions else None for i, c in enumerate(TYPE_CELLS, start=1))
+
+
+def conform_type_table(
+    type_rows: DataFrame, strict: bool = True, cells: tuple[str | None, ...] = TYPE_CELLS
+) -> DataFrame:
     """Every type data row with year, state, vehicle_type and a numeric qty.
 
-    Columns: source_file, row_no, year, state, vehicle_type, qty.
+    Columns: source_file, row_no, year, state, vehicle_type, qty. ``cells``
+    may mark positions that hold no role in any workbook as ``None`` (see
+    ``role_cells``) so their column is not read.
     """
     r = resolved_rows(type_rows, strict=strict)
     return r.select(
         "source_file",
         "row_no",
         year_from_path("source_file").alias("year"),
-        cell(pick_position("state_col", TYPE_CELLS)).alias("state"),
-        cell(pick_position("type_col", TYPE_CELLS)).alias("vehicle_type"),
-        parse_decimal(pick_position("qty_col", TYPE_CELLS)).alias("qty"),
+        cell(pick_position("state_col", cells)).alias("state"),
+        cell(pick_position("type_col", cells)).alias("vehicle_type"),
+        parse_decimal(pick_position("qty_col", cells)).alias("qty"),
     )
