@@ -378,7 +378,8 @@ WORKBOOK_DELIVERY_AUDIT_SQL = f"""
 SELECT d.register, d.source_file, {_year('d.source_file')} AS year, d.deliveries,
        d.first_delivered_at, d.last_delivered_at, coalesce(n.data_rows, 0) AS data_rows
 FROM (SELECT register, source_file, count(*) AS deliveries,
-             min(delivered_at) AS first_delivered_at, max(delivered_at) AS last_delivered_at
+             min(timezone('UTC', delivered_at)) AS first_delivered_at,
+             max(timezone('UTC', delivered_at)) AS last_delivered_at
       FROM workbook_files GROUP BY ALL) d
 LEFT JOIN (
   SELECT 'frota-combustivel' AS register, source_file, count(*) AS data_rows
@@ -389,7 +390,8 @@ LEFT JOIN (
 ON d.register = n.register AND d.source_file = n.source_file"""
 
 LATE_DELIVERIES_SQL = f"""
-SELECT d.file_id, d.register, d.source_file, d.year, d.delivered_at, max(e.year) AS newest_year
+SELECT d.file_id, d.register, d.source_file, d.year, timezone('UTC', d.delivered_at) AS delivered_at,
+       max(e.year) AS newest_year
 FROM (SELECT *, {_year('source_file')} AS year FROM workbook_files) d
 JOIN (SELECT *, {_year('source_file')} AS year FROM workbook_files) e
   ON d.register = e.register AND e.delivered_at < d.delivered_at AND e.year > d.year

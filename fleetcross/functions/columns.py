@@ -117,10 +117,6 @@ def strict_sum_if(cond: Column, c: str | Column) -> Column:
     return F.when((n_rows > 0) & (n_rows == n_known), F.sum(F.when(cond, x)))
 
 
-def is_in(c: str | Column, values: Iterable[str]) -> Column:
-    return col(c).isin(list(values))
-
-
 def not_in_keep_null(c: str | Column, values: Iterable[str]) -> Column:
     """True unless the value is one of ``values``; NULL values are kept."""
     return ~F.coalesce(col(c).isin(list(values)), F.lit(False))
@@ -146,11 +142,6 @@ def strict_if(cond: Column, then: Column, otherwise: Column) -> Column:
     return F.when(cond, then).when(~cond, otherwise)
 
 
-def null_safe_keys(left_keys: Sequence[str], right_prefix: str) -> list[Column]:
-    """Join condition where keys match when equal or both NULL."""
-    return [F.col(k).eqNullSafe(F.col(f"{right_prefix}{k}")) for k in left_keys]
-
-
 def pick_position(position: str | Column, cells: Sequence[str | None]) -> Column:
     """The cell at a 1-based position among ``cells``; NULL when out of range.
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetcross.functions import vocab
 from fleetcross.operators import allocate, clean, ingest, reconcile, relational

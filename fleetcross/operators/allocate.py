@@ -235,20 +235,3 @@ def long_fleet(wide: DataFrame) -> DataFrame:
         F.split_part("type_fuel", F.lit("_"), F.lit(2)).alias("fuel"),
         F.col("qty").cast("double").alias("qty"),
     )
-
-
-__all__ = [
-    "allocate_cars",
-    "allocate_light_trucks",
-    "allocate_utility",
-    "assemble_fleet",
-    "assign_single_fuel",
-    "deduct_electric",
-    "electric_totals",
-    "join_composite_key",
-    "join_fan_out",
-    "light_vehicle_shares",
-    "long_fleet",
-    "pivot_multi",
-    "strict_conditional",
-]

@@ -21,9 +21,6 @@ from fleetcross.functions.columns import (
 )
 from fleetcross.sources import sheets
 
-FUEL_LINE_COLUMNS = ("year", "state", "municipality", "fuel", "qty", "source_file", "row_no")
-
-
 def ingest_fuel_register(fuel_rows: DataFrame) -> DataFrame:
     """Raw fuel table: one line per sheet row after the first, tagged with its year."""
     scanned = sheets.positional_scan(fuel_rows)
@@ -108,14 +105,3 @@ def type_municipality_lines(type_rows: DataFrame) -> DataFrame:
         cell(sheets.pick_position("type_col", sheets.TYPE_CELLS)).alias("vehicle_type"),
         parse_decimal(sheets.pick_position("qty_col", sheets.TYPE_CELLS)).alias("qty"),
     )
-
-
-__all__ = [
-    "FUEL_LINE_COLUMNS",
-    "ingest_fuel_register",
-    "ingest_type_register",
-    "lenient_numeric_cast",
-    "tag_year_from_path",
-    "type_municipality_lines",
-    "union_by_name",
-]
