@@ -99,8 +99,17 @@ _CTES: dict[str, tuple[tuple[str, ...], str]] = {
     CASE WHEN count(*) FILTER (WHERE starts_with(name, 'tipo')) = 1
          THEN min(position) FILTER (WHERE starts_with(name, 'tipo')) END AS type_col,
     CASE WHEN count(*) FILTER (WHERE starts_with(name, 'qtd')) = 1
-         THEN min(position) FILTER (WHERE starts_with(name, 'qtd')) END AS qty_col
+         THEN min(position) FILTER (WHERE starts_with(name, 'qtd')) END AS qty_col,
+    CASE WHEN count(*) FILTER (WHERE name = 'municipio') = 1
+         THEN min(position) FILTER (WHERE name = 'municipio') END AS municipality_col,
+    CASE WHEN count(*) FILTER (WHERE starts_with(name, 'municipio')) = 1
+         THEN min(position) FILTER (WHERE starts_with(name, 'municipio')) END AS municipality_like_col
   FROM header_cells GROUP BY source_file"""),
+    "type_data": (("header_map",), """
+  SELECT r.*, m.state_col, m.type_col, m.qty_col, m.municipality_col, m.municipality_like_col,
+         m.state_col IS NOT NULL AND m.type_col IS NOT NULL AND m.qty_col IS NOT NULL AS ok
+  FROM type_sheet_rows r LEFT JOIN header_map m ON r.source_file = m.source_file
+  WHERE r.row_no >= 2"""),
     "type_conformed": (("header_map",), f"""
   SELECT r.source_file, r.row_no, {_year('r.source_file')} AS year,
     {_cell("CASE m.state_col WHEN 1 THEN col1 WHEN 2 THEN col2 WHEN 3 THEN col3 WHEN 4 THEN col4 WHEN 5 THEN col5 END")} AS state,
@@ -399,6 +408,249 @@ WHERE d.year IS NOT NULL
 GROUP BY d.file_id, d.register, d.source_file, d.year, d.delivered_at"""
 
 
+
+def _pick(pos: str) -> str:
+    return (f"CASE {pos} WHEN 1 THEN col1 WHEN 2 THEN col2 WHEN 3 THEN col3 "
+            "WHEN 4 THEN col4 WHEN 5 THEN col5 END")
+
+
+_MODELLED_LABELS = (
+    "'ALCOOL', 'ALCOOL/GAS NATURAL COMBUSTIVEL', 'ALCOOL/GAS NATURAL VEICULAR', "
+    "'DIESEL/GAS NATURAL VEICULAR', 'GAS NATURAL VEICULAR', 'GASOLINA/ALCOOL/GAS NATURAL', "
+    "'GASOLINA/GAS NATURAL VEICULAR', 'ALCOOL/GASOLINA', 'DIESEL', 'DIESEL/GAS NATURAL COMBUSTIVEL', "
+    "'ELETRICO/FONTE EXTERNA', 'ELETRICO/FONTE INTERNA', 'GASOLINA/ALCOOL/ELETRICO', "
+    "'GASOLINA/ELETRICO', 'GASOL/GAS NATURAL COMBUSTIVEL', 'GASOLINA'"
+)
+
+REGISTER_GAP_REPORT_SQL = _with("fuel_totals", "type_counts") + f"""
+SELECT year, state,
+       CASE WHEN bool_or(side = 'F') THEN 'fuel_only' ELSE 'type_only' END AS side,
+       {_STRICT} AS vehicles
+FROM (SELECT year, state, 'F' AS side, qty FROM fuel_totals
+      UNION ALL SELECT year, state, 'T', qty FROM type_counts)
+GROUP BY year, state
+HAVING bool_or(side = 'F') <> bool_or(side = 'T')"""
+
+YEAR_VOID_REPORT_SQL = _with("fuel_totals", "type_counts", "factor") + """
+SELECT y.year, y.fuel_total, y.type_total, y.null_type_counts, f.factor,
+  CASE WHEN NOT y.has_fuel THEN 'no_fuel'
+       WHEN y.null_type_counts > 0 THEN 'null_type_count'
+       WHEN NOT y.has_type THEN 'no_types'
+       WHEN y.type_total = 0 THEN 'zero_types' END AS reason
+FROM (
+  SELECT year,
+    sum(qty) FILTER (WHERE side = 'F') AS fuel_total,
+    CASE WHEN count(*) FILTER (WHERE side = 'T') > 0
+          AND count(qty) FILTER (WHERE side = 'T') = count(*) FILTER (WHERE side = 'T')
+         THEN sum(qty) FILTER (WHERE side = 'T') END AS type_total,
+    count(*) FILTER (WHERE side = 'T' AND qty IS NULL) AS null_type_counts,
+    bool_or(side = 'F') AS has_fuel, bool_or(side = 'T') AS has_type
+  FROM (SELECT year, 'F' AS side, qty FROM fuel_totals
+        UNION ALL SELECT year, 'T', qty FROM type_counts)
+  GROUP BY year) y
+LEFT JOIN factor f ON y.year IS NOT DISTINCT FROM f.year"""
+
+QUARANTINE_BAD_FUEL_ROWS_SQL = _with("fuel_lines") + f"""
+SELECT source_file, row_no, reasons FROM (
+  SELECT source_file, row_no, list_filter([
+    CASE WHEN year IS NULL THEN 'no_year' END,
+    CASE WHEN state IS NULL THEN 'no_state' END,
+    CASE WHEN state IN ({_PLACEHOLDERS}) THEN 'placeholder_state' END,
+    CASE WHEN fuel IS NULL OR fuel NOT IN ({_MODELLED_LABELS}) THEN 'unknown_fuel' END,
+    CASE WHEN qty IS NULL THEN 'bad_count' END], lambda x: x IS NOT NULL) AS reasons
+  FROM fuel_lines)
+WHERE len(reasons) > 0"""
+
+QUARANTINE_BAD_TYPE_ROWS_SQL = _with("type_data") + f"""
+SELECT source_file, row_no, reasons FROM (
+  SELECT source_file, row_no, list_filter([
+    CASE WHEN NOT coalesce(ok, false) THEN 'no_header' END,
+    CASE WHEN {_year('source_file')} IS NULL THEN 'no_year' END,
+    CASE WHEN {_cell(_pick('state_col'))} IS NULL THEN 'no_state' END,
+    CASE WHEN {_cell(_pick('state_col'))} IN ({_PLACEHOLDERS}) THEN 'placeholder_state' END,
+    CASE WHEN {_cell(_pick('type_col'))} IS NULL
+           OR {_cell(_pick('type_col'))} NOT IN ({_MODELLED}) THEN 'unmodelled_type' END,
+    CASE WHEN {_num(_pick('qty_col'))} IS NULL THEN 'bad_count' END], lambda x: x IS NOT NULL) AS reasons
+  FROM type_data)
+WHERE len(reasons) > 0"""
+
+FUEL_LABEL_PROFILE_SQL = _with("fuel_lines") + f"""
+SELECT fuel, count(*) AS lines, count(DISTINCT source_file) AS workbooks,
+       count(DISTINCT year) AS years, coalesce(sum(qty), 0) AS vehicles,
+       count(*) FILTER (WHERE qty IS NULL) AS bad_counts, {_FUEL_CLASS} AS fuel_class
+FROM fuel_lines GROUP BY fuel"""
+
+DUPLICATE_SHEET_LINES_SQL = f"""
+SELECT 'combustivel' AS register, source_file, min(row_no) AS first_row, count(*) AS copies
+FROM fuel_sheet_rows WHERE row_no >= 2
+GROUP BY source_file, trim(col1, {_WS}), trim(col2, {_WS}), trim(col3, {_WS}), trim(col4, {_WS})
+HAVING count(*) >= 2
+UNION ALL
+SELECT 'tipo', source_file, min(row_no), count(*)
+FROM type_sheet_rows WHERE row_no >= 2
+GROUP BY source_file, trim(col1, {_WS}), trim(col2, {_WS}), trim(col3, {_WS}), trim(col4, {_WS}),
+         trim(col5, {_WS})
+HAVING count(*) >= 2"""
+
+HEADER_RESOLUTION_REPORT_SQL = _with("header_map") + """
+SELECT f.source_file, m.state_col, m.type_col, m.qty_col,
+       coalesce(m.state_col IS NOT NULL AND m.type_col IS NOT NULL AND m.qty_col IS NOT NULL, false) AS ok
+FROM (SELECT DISTINCT source_file FROM type_sheet_rows) f
+LEFT JOIN header_map m ON f.source_file = m.source_file"""
+
+JOIN_COMPOSITE_KEY_SQL = _with("corrected", "shares", "fuel_totals") + f"""
+SELECT c.year, c.state, c.vehicle_type, c.qty, s.share, e.qty AS electric
+FROM corrected c
+LEFT JOIN shares s ON {_eq('c', 's', ('year', 'state', 'vehicle_type'))}
+LEFT JOIN (SELECT * FROM fuel_totals WHERE fuel = 'Elétrico') e ON {_eq('c', 'e')}"""
+
+UNPIVOT_COLUMNS_SQL = _with("fuel_wide") + """
+SELECT year, state, fuel, qty FROM fuel_wide
+UNPIVOT INCLUDE NULLS (qty FOR fuel IN (alcool, gnv, flex, diesel, eletrico, gasolina))"""
+
+MUNICIPALITY_COUNT_BY_STATE_SQL = _with("fuel_lines", "type_data") + f"""
+SELECT register, year, state, count(DISTINCT municipality) AS municipalities
+FROM (
+  SELECT 'combustivel' AS register, year, state, municipality FROM fuel_lines
+  UNION ALL
+  SELECT 'tipo', {_year('source_file')}, {_cell(_pick('state_col'))},
+         {_cell(_pick('municipality_like_col'))}
+  FROM type_data WHERE municipality_like_col IS NOT NULL)
+WHERE municipality IS NOT NULL
+GROUP BY register, year, state"""
+
+UNION_BY_NAME_SQL = _with("fuel_lines", "type_data") + f"""
+SELECT 'combustivel' AS register, source_file, row_no, year, state, municipality,
+       NULL::VARCHAR AS vehicle_type, fuel, qty
+FROM fuel_lines
+UNION ALL
+SELECT 'tipo', source_file, row_no, {_year('source_file')}, {_cell(_pick('state_col'))},
+       {_cell(_pick('municipality_col'))}, {_cell(_pick('type_col'))}, NULL, {_num(_pick('qty_col'))}
+FROM type_data"""
+
+TYPE_MIX_BY_MUNICIPALITY_SQL = _with("type_data") + f"""
+SELECT year, state, municipality, vehicle_type, {_STRICT} AS qty FROM (
+  SELECT {_year('source_file')} AS year, {_cell(_pick('state_col'))} AS state,
+         {_cell(_pick('municipality_like_col'))} AS municipality,
+         {_cell(_pick('type_col'))} AS vehicle_type, {_num(_pick('qty_col'))} AS qty
+  FROM type_data WHERE municipality_like_col IS NOT NULL)
+WHERE state IS NULL OR state NOT IN ({_PLACEHOLDERS})
+GROUP BY ALL"""
+
+LENIENT_NUMERIC_CAST_SQL = _with("type_data") + f"""
+SELECT text, {_num('text')} AS value FROM (
+  SELECT col4 AS text FROM fuel_sheet_rows WHERE row_no >= 2
+  UNION SELECT {_pick('qty_col')} FROM type_data)
+WHERE text IS NOT NULL"""
+
+SCAN_WORKBOOKS_HEADER_SQL = _with("header_cells") + f"""
+SELECT d.source_file, d.row_no, coalesce(h.name, 'x' || d.position) AS "column",
+       {_cell('d.raw')} AS value
+FROM (
+  SELECT source_file, row_no, 1 AS position, col1 AS raw FROM type_sheet_rows WHERE row_no >= 2
+  UNION ALL SELECT source_file, row_no, 2, col2 FROM type_sheet_rows WHERE row_no >= 2
+  UNION ALL SELECT source_file, row_no, 3, col3 FROM type_sheet_rows WHERE row_no >= 2
+  UNION ALL SELECT source_file, row_no, 4, col4 FROM type_sheet_rows WHERE row_no >= 2
+  UNION ALL SELECT source_file, row_no, 5, col5 FROM type_sheet_rows WHERE row_no >= 2) d
+JOIN (SELECT source_file, max(position) AS width FROM header_cells GROUP BY source_file) w
+  ON d.source_file = w.source_file AND d.position <= w.width
+LEFT JOIN header_cells h ON d.source_file = h.source_file AND d.position = h.position
+WHERE d.raw IS NOT NULL"""
+
+SORT_ROWS_SQL = _with("fuel_lines") + """
+SELECT row_number() OVER (ORDER BY year ASC NULLS LAST, source_file, row_no) AS pos,
+       year, source_file, row_no
+FROM fuel_lines"""
+
+TOP_MUNICIPALITIES_BY_FLEET_SQL = _with("fuel_lines") + f"""
+SELECT year, state, rank, municipality, vehicles FROM (
+  SELECT year, state, municipality, vehicles,
+    CAST(row_number() OVER (PARTITION BY year, state
+                            ORDER BY vehicles DESC NULLS LAST, municipality) AS INTEGER) AS rank
+  FROM (
+    SELECT year, state, municipality, sum(qty) AS vehicles FROM (
+      SELECT year, state, municipality, {_FUEL_CLASS} AS fuel, {_STRICT} AS qty
+      FROM fuel_lines WHERE state IS NULL OR state NOT IN ({_PLACEHOLDERS})
+      GROUP BY ALL)
+    WHERE fuel IS NOT NULL AND year IS NOT NULL AND state IS NOT NULL AND municipality IS NOT NULL
+    GROUP BY year, state, municipality))
+WHERE rank <= 10"""
+
+STATE_FLEET_RANKING_SQL = _with("fleet") + """
+SELECT year, state, vehicles, missing,
+  CAST(rank() OVER (PARTITION BY year ORDER BY vehicles DESC) AS INTEGER) AS rank,
+  vehicles / NULLIF(sum(vehicles) OVER (PARTITION BY year), 0) AS share
+FROM (
+  SELECT year, state, coalesce(sum(qty), 0) AS vehicles,
+         count(*) FILTER (WHERE qty IS NULL) AS missing
+  FROM fleet WHERE year IS NOT NULL AND state IS NOT NULL GROUP BY year, state)"""
+
+FLEET_NATIONAL_ROLLUP_SQL = _with("fleet") + f"""
+SELECT CASE grouping(year, state, vehicle_type, fuel)
+         WHEN 0 THEN 'detail' WHEN 3 THEN 'state' WHEN 4 THEN 'type_fuel' WHEN 7 THEN 'year'
+       END AS level,
+       year, state, vehicle_type, fuel, {_STRICT} AS qty, coalesce(sum(qty), 0) AS known
+FROM fleet
+GROUP BY GROUPING SETS ((year, state, vehicle_type, fuel), (year, state),
+                        (year, vehicle_type, fuel), (year))"""
+
+NEGATIVE_ALLOCATION_REPORT_SQL = _with("fleet", "fuel_wide") + f"""
+SELECT f.year, f.state, f.vehicle_type, f.fuel, f.qty,
+       w.diesel, w.flex, w.alcool, w.gnv, w.eletrico
+FROM fleet f LEFT JOIN fuel_wide w ON {_eq('f', 'w')}
+WHERE f.qty < 0"""
+
+FLEET_BALANCE_CHECK_SQL = _with("fleet", "corrected") + f"""
+SELECT a.year, a.state, a.vehicle_type, a.allocated, c.qty AS corrected,
+       a.allocated - c.qty AS gap, a.allocated - c.qty = 0 AS balanced
+FROM (SELECT year, state, vehicle_type, {_STRICT} AS allocated FROM fleet
+      GROUP BY year, state, vehicle_type) a
+LEFT JOIN (SELECT year, state, lower(replace(vehicle_type, ' ', '')) AS vehicle_type, qty
+           FROM corrected) c
+  ON {_eq('a', 'c', ('year', 'state', 'vehicle_type'))}"""
+
+STAGING_ROUNDTRIP_SQL = _with("type_counts_raw", "fuel_totals") + """
+SELECT 'tipo' AS register, year, state, vehicle_type AS label, qty FROM type_counts_raw
+UNION ALL
+SELECT 'combustivel', year, state, fuel, qty FROM fuel_totals"""
+
+STREAM_FIRST_DELIVERIES_SQL = f"""
+SELECT register, source_file, arg_min(file_id, (delivered_at, file_id)) AS file_id,
+       timezone('UTC', min(delivered_at)) AS delivered_at, {_year('source_file')} AS year,
+       count(*) - 1 AS redeliveries
+FROM workbook_files GROUP BY register, source_file"""
+
+
+def _csv_text(value: str, kind: str) -> str:
+    if kind == "double":
+        text = (f"CASE WHEN {value} = floor({value}) THEN CAST(CAST({value} AS BIGINT) AS VARCHAR) "
+                f"ELSE CAST({value} AS VARCHAR) END")
+    elif kind == "string":
+        text = (f"CASE WHEN regexp_matches({value}, '[,\"\\r\\n]') "
+                f"THEN '\"' || replace({value}, '\"', '\"\"') || '\"' ELSE {value} END")
+    else:
+        text = f"CAST({value} AS VARCHAR)"
+    return f"coalesce({text}, 'NA')"
+
+
+EXPORT_FLEET_CSV_SQL = _with("fleet") + f"""
+SELECT 0::BIGINT AS line_no, 'year,state,vehicle_type,fuel,qty' AS text
+UNION ALL
+SELECT row_number() OVER (ORDER BY year NULLS LAST, state NULLS LAST, vehicle_type, fuel),
+       concat_ws(',', {_csv_text('year', 'int')}, {_csv_text('state', 'string')},
+                 {_csv_text('vehicle_type', 'string')}, {_csv_text('fuel', 'string')},
+                 {_csv_text('qty', 'double')})
+FROM fleet"""
+
+SINK_CSV_SQL = _with("type_counts_raw") + f"""
+SELECT 0::BIGINT AS line_no, 'year,state,vehicle_type,qty' AS text
+UNION ALL
+SELECT row_number() OVER (ORDER BY year NULLS LAST, state NULLS LAST, vehicle_type NULLS LAST),
+       concat_ws(',', {_csv_text('year', 'int')}, {_csv_text('state', 'string')},
+                 {_csv_text('vehicle_type', 'string')}, {_csv_text('qty', 'double')})
+FROM type_counts_raw"""
+
+
 # Query name -> SQL, for the queries whose result plain SQL states exactly.
 QUERIES: dict[str, str] = {
     "ingest_fuel_register": INGEST_FUEL_REGISTER_SQL,
@@ -435,4 +687,35 @@ QUERIES: dict[str, str] = {
     "join_fan_out": JOIN_FAN_OUT_SQL,
     "workbook_delivery_audit": WORKBOOK_DELIVERY_AUDIT_SQL,
     "late_deliveries": LATE_DELIVERIES_SQL,
+    "register_gap_report": REGISTER_GAP_REPORT_SQL,
+    "year_void_report": YEAR_VOID_REPORT_SQL,
+    "quarantine_bad_fuel_rows": QUARANTINE_BAD_FUEL_ROWS_SQL,
+    "quarantine_bad_type_rows": QUARANTINE_BAD_TYPE_ROWS_SQL,
+    "fuel_label_profile": FUEL_LABEL_PROFILE_SQL,
+    "duplicate_sheet_lines": DUPLICATE_SHEET_LINES_SQL,
+    "header_resolution_report": HEADER_RESOLUTION_REPORT_SQL,
+    "join_composite_key": JOIN_COMPOSITE_KEY_SQL,
+    "unpivot_columns": UNPIVOT_COLUMNS_SQL,
+    "municipality_count_by_state": MUNICIPALITY_COUNT_BY_STATE_SQL,
+    "union_by_name": UNION_BY_NAME_SQL,
+    "type_mix_by_municipality": TYPE_MIX_BY_MUNICIPALITY_SQL,
+    "lenient_numeric_cast": LENIENT_NUMERIC_CAST_SQL,
+    "scan_workbooks_header": SCAN_WORKBOOKS_HEADER_SQL,
+    "sort_rows": SORT_ROWS_SQL,
+    "top_municipalities_by_fleet": TOP_MUNICIPALITIES_BY_FLEET_SQL,
+    "state_fleet_ranking": STATE_FLEET_RANKING_SQL,
+    "fleet_national_rollup": FLEET_NATIONAL_ROLLUP_SQL,
+    "negative_allocation_report": NEGATIVE_ALLOCATION_REPORT_SQL,
+    "fleet_balance_check": FLEET_BALANCE_CHECK_SQL,
+    "staging_roundtrip": STAGING_ROUNDTRIP_SQL,
+    "export_fleet_csv": EXPORT_FLEET_CSV_SQL,
+    "sink_csv": SINK_CSV_SQL,
+    "stream_first_deliveries": STREAM_FIRST_DELIVERIES_SQL,
+    # Streams and incremental runs end with the batch result over every workbook
+    # (every workbook in the registers has a delivery).
+    "stream_fuel_totals": CLASSIFY_FUEL_TOTALS_SQL,
+    "stream_type_counts": DROP_UNKNOWN_STATES_SQL,
+    "stream_fleet_estimate": FLEET_BY_TYPE_AND_FUEL_SQL,
+    "incremental_register_ingest": INGEST_TYPE_REGISTER_SQL,
+    "incremental_fleet_refresh": FLEET_BY_TYPE_AND_FUEL_SQL,
 }
