@@ -13,10 +13,13 @@ import numpy as np
 import pandas as pd
 import pytest
 from compare import diff, duck
+from pyspark.sql import functions as F
 
 from fleetcross import duckdb_sql, jobs
 from fleetcross.functions import vocab
+from fleetcross.functions.columns import year_from_path
 from fleetcross.plans import raking
+from fleetcross.plans.fleet import fleet_by_type_and_fuel
 from fleetcross.plans.stages import Stages
 from fleetcross.sources import sinks
 
@@ -174,3 +177,19 @@ def test_raking_matches_a_plain_loop(spark, sample):
             qty, conv = by_pair[(t, f)]
             assert conv == converged
             assert math.isclose(qty, v, rel_tol=1e-9, abs_tol=1e-6)
+
+
+def test_years_are_independent(spark, sample):
+    s = Stages.read(spark, sample)
+    full = [tuple(r) for r in jobs.fleet_by_type_and_fuel(spark, sample).collect()]
+    year = sorted({r[0] for r in full if r[0] is not None})[len({r[0] for r in full}) // 2]
+    only = [rows.where(year_from_path("source_file") == year) for rows in (s.fuel_rows, s.type_rows)]
+    alone = [tuple(r) for r in fleet_by_type_and_fuel(*only).collect()]
+    assert alone and diff(alone, [r for r in full if r[0] == year]) == []
+
+
+def test_row_order_and_partitioning_do_not_matter(spark, sample):
+    s = Stages.read(spark, sample)
+    shuffled = [rows.repartition(5).orderBy(F.rand(7)) for rows in (s.fuel_rows, s.type_rows)]
+    want = [tuple(r) for r in fleet_by_type_and_fuel(s.fuel_rows, s.type_rows).collect()]
+    assert diff([tuple(r) for r in fleet_by_type_and_fuel(*shuffled).collect()], want) == []
