@@ -184,3 +184,31 @@ def fleet_from_tables(fuel_totals: DataFrame, type_counts: DataFrame) -> DataFra
         )
     )
     return long_fleet(allocate_wide(with_factor(cell_table(lines))))
+
+
+PARTIAL_KEYS = ["kind", "year", "state", "label"]
+
+
+def line_partials(lines: DataFrame, keys: list[str] = PARTIAL_KEYS) -> DataFrame:
+    """Mergeable partial sums of register lines: line count, readable counts, their sum."""
+    return lines.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.count("qty").alias("known"), F.sum("qty").alias("total")
+    )
+
+
+def totals_from_partials(partials: DataFrame, keys: list[str] = PARTIAL_KEYS) -> DataFrame:
+    """Strict totals from partial sums: unknown when any line of the group was unreadable."""
+    summed = partials.groupBy(*keys).agg(
+        F.sum("n").alias("n"), F.sum("known").alias("known"), F.sum("total").alias("total")
+    )
+    return summed.select(*keys, F.when(F.col("n") == F.col("known"), F.col("total")).alias("qty"))
+
+
+def fleet_from_totals(totals: DataFrame) -> DataFrame:
+    """The estimate from register totals (kind, year, state, label, qty).
+
+    NULL fuel totals are dropped first, as absent classes; the cell table's
+    strict sums then see one row per group, which equals the totals.
+    """
+    lines = totals.where((F.col("kind") == TYPE) | F.col("qty").isNotNull())
+    return long_fleet(allocate_wide(with_factor(cell_table(lines))))

@@ -8,15 +8,17 @@ State lives in two tables under a folder on shared storage:
 
 A run takes the next deliveries in (delivered_at, file_id) order whose names
 are not in the ledger, keeping the first delivery of each name (a later
-delivery of an ingested name changes nothing). Years never interact in the
-estimate, so the run recomputes every touched year from all workbooks of that
-year ingested so far and overwrites just those year partitions. Only then are
-the new names appended to the ledger.
-
-Recomputing a year from scratch, rather than adding to it, is what makes the
-job safe to stop anywhere and to rerun: a run that died before its ledger
-append is simply repeated, and a repeated run rewrites the same partitions
-with the same rows.
+delivery of an ingested name changes nothing). It reads only those
+workbooks' rows and stores their mergeable partial sums (lines, readable
+counts, sum) per (year, state, label), partitioned by year. Years never
+interact in the estimate, so the run then recomputes every touched year from
+the stored partials of all its workbooks and overwrites just those year
+partitions. Only then are the new names appended to the ledger.
+
+Recomputing a year from its partials, rather than adding to the output, is
+what makes the job safe to stop anywhere and to rerun: a run that died before
+its ledger append is repeated, overwrites its own partials folder, and
+rewrites the same partitions with the same rows.
 """
 
 from __future__ import annotations
@@ -28,11 +30,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetcross.functions import vocab
 from fleetcross.functions.columns import year_from_path
-from fleetcross.operators.ingest import ingest_type_register
-from fleetcross.operators.relational import left_join_null_safe
-from fleetcross.plans.fleet import fleet_by_type_and_fuel
+from fleetcross.plans import fleet as fleet_plan
 from fleetcross.sources import sinks
+from fleetcross.sources.sheets import conform_type_table
 from fleetcross.sources.tables import FUEL_REGISTER, TYPE_REGISTER
 
 LEDGER_SCHEMA = T.StructType([
@@ -77,17 +79,6 @@ def next_deliveries(
     return ordered.limit(limit) if limit else ordered
 
 
-def _touched_names(ledger: DataFrame, taken: DataFrame) -> DataFrame:
-    """All ingested names (old and new) whose year tag is a year touched by ``taken``."""
-    names = ledger.select("register", "source_file", "year").unionByName(
-        taken.select("register", "source_file", "year")
-    )
-    years = taken.select("year").distinct()
-    return left_join_null_safe(names, years.withColumn("__touched", F.lit(True)), ["year"]).where(
-        F.col("__touched")
-    ).drop("__touched")
-
-
 def _append_ledger(taken: DataFrame, state_dir: str) -> None:
     taken.select(*LEDGER_SCHEMA.fieldNames()).write.mode("append").parquet(
         os.path.join(state_dir, "ledger")
@@ -108,6 +99,42 @@ def _rows_of(rows: DataFrame, names: DataFrame, register: str) -> DataFrame:
     return rows.join(wanted, "source_file", "left_semi")
 
 
+def _year_filter(years: list) -> F.Column:
+    known = [y for y in years if y is not None]
+    cond = F.col("year").isin(known)
+    return cond | F.col("year").isNull() if len(known) < len(years) else cond
+
+
+def _store_partials(spark: SparkSession, taken: DataFrame, partials: DataFrame, state_dir: str):
+    """Write this run's partial sums and read back those of every touched year.
+
+    The run's folder is named by its first delivery: a repeated attempt of the
+    same run (same ledger, same pending list) overwrites it, and the next run
+    starts from a later delivery, so no workbook is counted in two folders.
+    Partials are partitioned by year, so only the touched years are read.
+    """
+    first = taken.orderBy("delivered_at", "file_id").first().file_id
+    root = os.path.join(state_dir, "partials")
+    partials.write.mode("overwrite").partitionBy("year").parquet(
+        os.path.join(root, f"run={first}")
+    )
+    # The touched years are a handful of values bounded by the calendar.
+    years = [r.year for r in taken.select("year").distinct().collect()]
+    stored = spark.read.schema(PARTIAL_SCHEMA).parquet(root)
+    return stored.where(_year_filter(years))
+
+
+PARTIAL_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("state", T.StringType()),
+    T.StructField("label", T.StringType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("known", T.LongType()),
+    T.StructField("total", T.DoubleType()),
+])
+
+
 def type_ingest_run(
     spark: SparkSession,
     files: DataFrame,
@@ -115,14 +142,26 @@ def type_ingest_run(
     state_dir: str,
     limit: int | None = None,
 ) -> int:
-    """One run of the incremental type ingest; returns how many workbooks it added."""
+    """One run of the incremental type ingest; returns how many workbooks it added.
+
+    Only the rows of the run's new workbooks are read; each touched year is
+    then recomputed from the stored partial sums of all its workbooks.
+    """
     ledger = read_ledger(spark, state_dir)
     taken = _freeze(spark, next_deliveries(files, [TYPE_REGISTER], ledger, limit), state_dir)
     n = taken.count()
     if n == 0:
         return 0
-    names = _touched_names(ledger, taken)
-    counts = ingest_type_register(_rows_of(type_rows, names, TYPE_REGISTER))
+    lines = conform_type_table(_rows_of(type_rows, taken, TYPE_REGISTER)).where(
+        F.col("vehicle_type").isin(list(vocab.MODELLED_TYPES))
+    ).select(
+        F.lit(fleet_plan.TYPE).alias("kind"), "year", "state",
+        F.col("vehicle_type").alias("label"), "qty",
+    )
+    touched = _store_partials(spark, taken, fleet_plan.line_partials(lines), state_dir)
+    counts = fleet_plan.totals_from_partials(touched).select(
+        "year", "state", F.col("label").alias("vehicle_type"), "qty"
+    )
     _overwrite_years(counts, os.path.join(state_dir, "type_counts"))
     _append_ledger(taken, state_dir)
     return n
@@ -144,10 +183,11 @@ def fleet_refresh_run(
     n = taken.count()
     if n == 0:
         return 0
-    names = _touched_names(ledger, taken)
-    fleet = fleet_by_type_and_fuel(
-        _rows_of(fuel_rows, names, FUEL_REGISTER), _rows_of(type_rows, names, TYPE_REGISTER)
+    lines = fleet_plan.register_lines(
+        _rows_of(fuel_rows, taken, FUEL_REGISTER), _rows_of(type_rows, taken, TYPE_REGISTER)
     )
+    touched = _store_partials(spark, taken, fleet_plan.line_partials(lines), state_dir)
+    fleet = fleet_plan.fleet_from_totals(fleet_plan.totals_from_partials(touched))
     _overwrite_years(fleet, os.path.join(state_dir, "fleet"))
     _append_ledger(taken, state_dir)
     return n

@@ -42,7 +42,6 @@ from fleetcross.functions.columns import (
     pick_position,
     year_from_path,
 )
-from fleetcross.operators.allocate import long_fleet
 from fleetcross.plans import fleet as fleet_plan
 from fleetcross.plans.quality import late_deliveries
 from fleetcross.sources import sheets, sinks
@@ -249,17 +248,11 @@ def batch_partials(resolved: DataFrame) -> DataFrame:
     )
     type_ok = (F.col("kind") == TYPE) & F.col("label").isin(list(vocab.MODELLED_TYPES))
     kept = lines.where((fuel_ok | type_ok) & known_state("state"))
-    return kept.groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("n"), F.count("qty").alias("known"), F.sum("qty").alias("total")
-    )
+    return fleet_plan.line_partials(kept)
 
 
-def totals_from_partials(partials: DataFrame) -> DataFrame:
-    """Strict totals per (kind, year, state, label) from the batches' partial sums."""
-    summed = partials.groupBy(*KEYS).agg(
-        F.sum("n").alias("n"), F.sum("known").alias("known"), F.sum("total").alias("total")
-    )
-    return summed.select(*KEYS, F.when(F.col("n") == F.col("known"), F.col("total")).alias("qty"))
+totals_from_partials = fleet_plan.totals_from_partials
+fleet_from_totals = fleet_plan.fleet_from_totals
 
 
 def type_counts_stream(
@@ -284,17 +277,6 @@ def read_type_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return totals.select("year", "state", F.col("label").alias("vehicle_type"), "qty")
 
 
-def fleet_from_totals(totals: DataFrame) -> DataFrame:
-    """The fleet estimate from register totals (kind, year, state, label, qty).
-
-    Fuel totals that are NULL are dropped first, as absent classes; the cell
-    table's strict sums then see one row per group, which equals the totals.
-    """
-    lines = totals.where((F.col("kind") == TYPE) | F.col("qty").isNotNull())
-    cells = fleet_plan.with_factor(fleet_plan.cell_table(lines))
-    return long_fleet(fleet_plan.allocate_wide(cells))
-
-
 def fleet_stream(
     spark: SparkSession, fuel_path: str, type_path: str, out_dir: str, checkpoint: str,
     files_per_batch: int | None = None,

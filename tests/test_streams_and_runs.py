@@ -14,9 +14,14 @@ import pytest
 from compare import diff
 from conftest import fuel_rows, type_rows
 
+from pyspark.sql import functions as F
+
+from fleetcross.operators.ingest import ingest_type_register
+from fleetcross.plans import fleet as fleet_plan
 from fleetcross.plans import incremental
 from fleetcross.plans.fleet import fleet_by_type_and_fuel
 from fleetcross.plans.stages import Stages
+from fleetcross.sources.sheets import conform_type_table
 from fleetcross.sources.tables import SCHEMAS
 from fleetcross.streaming import jobs as streams
 
@@ -134,14 +139,20 @@ def test_incremental_ingest_recovers_from_a_lost_ledger_append(spark, registers)
     _, types = registers
     files = _deliveries(spark)
     state = tempfile.mkdtemp(prefix="run-")
+    # A first attempt stores the partial sums of two workbooks, then stops
+    # before recording them in the ledger.
     ledger = incremental.read_ledger(spark, state)
-    taken = incremental.next_deliveries(files, ["frota-tipo"], ledger, 1)
-    # Simulate a run that wrote its year but stopped before recording the workbook.
-    from fleetcross.operators.ingest import ingest_type_register
-
-    names = taken.select("register", "source_file", "year")
-    rows = types.join(names.select("source_file"), "source_file", "left_semi")
-    incremental._overwrite_years(ingest_type_register(rows), os.path.join(state, "type_counts"))
+    taken = incremental._freeze(
+        spark, incremental.next_deliveries(files, ["frota-tipo"], ledger, 2), state
+    )
+    lines = conform_type_table(types.join(taken.select("source_file"), "source_file", "left_semi"))
+    partials = fleet_plan.line_partials(
+        lines.select(F.lit("T").alias("kind"), "year", "state",
+                     F.col("vehicle_type").alias("label"), "qty")
+    )
+    incremental._store_partials(spark, taken, partials, state)
+    # The restart runs one workbook at a time: the first overwrites the
+    # stopped attempt's folder instead of adding to it.
     incremental.run_until_current(incremental.type_ingest_run, spark, files, types, state, limit=1)
     want = ingest_type_register(types)
     assert diff(_rows(incremental.read_type_counts(spark, state)), _rows(want)) == []
