@@ -34,7 +34,7 @@ from fleetcross.functions import vocab
 from fleetcross.functions.columns import year_from_path
 from fleetcross.plans import fleet as fleet_plan
 from fleetcross.sources import sinks
-from fleetcross.sources.sheets import conform_type_table
+from fleetcross.sources.sheets import conform_type_table, role_cells
 from fleetcross.sources.tables import FUEL_REGISTER, TYPE_REGISTER
 
 LEDGER_SCHEMA = T.StructType([
@@ -152,7 +152,8 @@ def type_ingest_run(
     n = taken.count()
     if n == 0:
         return 0
-    lines = conform_type_table(_rows_of(type_rows, taken, TYPE_REGISTER)).where(
+    new_rows = _rows_of(type_rows, taken, TYPE_REGISTER)
+    lines = conform_type_table(new_rows, cells=role_cells(new_rows)).where(
         F.col("vehicle_type").isin(list(vocab.MODELLED_TYPES))
     ).select(
         F.lit(fleet_plan.TYPE).alias("kind"), "year", "state",

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetcross.operators import allocate, clean, ingest, reconcile
 from fleetcross.session import materialize
-from fleetcross.sources import tables
+from fleetcross.sources import sheets, tables
 
 
 @dataclass
@@ -39,7 +39,10 @@ class Stages:
 
     @cached_property
     def raw_type_counts(self) -> DataFrame:
-        return ingest.ingest_type_register(self.type_rows)
+        # A small header-row job finds the cells that hold a role in some
+        # workbook, so the main scan leaves the others (remarks) unread.
+        rows = self.type_rows
+        return ingest.ingest_type_register(rows, cells=sheets.role_cells(rows))
 
     @cached_property
     def raw_type_counts_stored(self) -> DataFrame:
