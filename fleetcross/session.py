@@ -53,26 +53,24 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "fleet
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    When neither is set and Spark runs in local mode, a fresh temporary folder
-    is created and registered; on a cluster that would be machine-local, so
-    the job stops and asks for the setting instead.
+    Read from ``spark.checkpoint.dir``, or else from the Spark context. When
+    neither is set and Spark runs in local mode, a fresh temporary folder is
+    given to the context; on a cluster that would be machine-local, so the job
+    stops and asks for the setting instead.
     """
+    context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
     if folder:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(folder)
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
         return folder
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder on storage shared by the cluster"
-        )
-    folder = tempfile.mkdtemp(prefix="fleetcross-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a folder on storage shared by the cluster"
+            )
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetcross-"))
+    return context.getCheckpointDir()
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
