@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcross.llm import minhash, mixing, packing, quality, secrets
+from fleetcross.llm import minhash, mixing, neighbours, packing, quality, secrets, wavelet
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +42,14 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix of all sources takes."""
     return mixing.mix_sources(_table(spark, folder, "documents"), ["doc_id"]).select("doc.doc_id", "size", "source_size", "target", "taken", "shards")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.9 or more."""
+    return neighbours.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, size and checksum of each document's token ids, read back from the files written."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return wavelet.read_tokens(wavelet.write_tokens(_table(spark, folder, "documents"), tokenizer, end_id=2))
