@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcross.llm import minhash, mixing, neighbours, packing, quality, secrets, wavelet
+from fleetcross.llm import minhash, mixing, neighbours, packing, quality, repeats, secrets, wavelet
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +53,10 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Place, size and checksum of each document's token ids, read back from the files written."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return wavelet.read_tokens(wavelet.write_tokens(_table(spark, folder, "documents"), tokenizer, end_id=2))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What the removal of repeated 50-byte strings leaves of each document."""
+    found = repeats.remove_repeats(_table(spark, folder, "documents"))
+    removed = F.col("n_bytes") - F.octet_length("kept_bytes")
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))
