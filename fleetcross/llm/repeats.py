@@ -9,14 +9,15 @@ the 16 bytes with the smallest hash among them: equal strings have equal
 minimizers and meet in one part. Neighbouring strings mostly share a
 minimizer and travel as one segment.
 
-1. Each chunk of documents names its minimizers; each part answers which ones
-   occur more than once. Others cannot belong to a repeat.
-2. Each chunk sends every distinct segment that is left once, as the
-   Burrows-Wheeler transform of its segments for each part. Each part merges
-   the transforms of all chunks by refining how they interleave: after h
-   rounds suffixes are in the order of their first h bytes, and the places
-   where prefixes begin to differ are known, without sorting a suffix again.
-3. Each chunk learns the smallest document of every string it sent, and
+1. Each chunk of documents names its segments by hash; each part answers which
+   of them have a minimizer that occurs more than once. Others cannot hold a
+   repeat. Of the chunks that hold the same segment, one is to send its text.
+2. Each chunk sends that text as Burrows-Wheeler transforms, one for each part.
+   Each part merges the transforms of all chunks by refining how they
+   interleave: after h rounds suffixes are in the order of their first h bytes,
+   and the places where prefixes begin to differ are known, without sorting a
+   suffix again.
+3. Each chunk learns the smallest document of every string it holds, and
    removes what smaller documents hold too.
 
 A passage that millions of documents share is one segment for each chunk.
@@ -103,27 +104,36 @@ def _table(rows: list[tuple], names: tuple[str, ...]) -> pa.Table:
     return pa.table({name: pa.array(column, kinds.get(name, pa.binary())) for name, column in zip(names, columns, strict=True)})
 
 
-def _name_minimizers(key: tuple, chunk: pa.Table, parts: int) -> pa.Table:
-    """The minimizers of a chunk for each part; those that occur more than once in it stand twice."""
-    found = [np.zeros(0, np.uint64)]
+def _name_segments(key: tuple, chunk: pa.Table, parts: int) -> pa.Table:
+    """Minimizer and hash of the segments of a chunk for each part; those that occur more than once in it stand twice."""
+    keys, hashes = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
     for _, data, offsets in _texts(chunk):
-        found.append(segments(data, offsets)[3])
-    keys, counts = np.unique(np.concatenate(found), return_counts=True)
-    keys = np.repeat(keys, np.minimum(counts, 2))
-    return _table([(part, key[0].as_py(), keys[rows].astype(np.uint32).tobytes()) for part, rows in _by_part(_parts(keys, parts))], ("part", "chunk", "keys"))
-
-
-def _repeated_minimizers(group: pa.Table) -> pa.Table:
-    """For each chunk, those of its minimizers that occur more than once anywhere."""
-    sent = [np.frombuffer(x, np.uint32) for x in group.column("keys").to_pylist()]
-    keys, counts = np.unique(np.concatenate(sent), return_counts=True)
-    keys, part = keys[counts > 1], group.column("part")[0].as_py()
-    rows = []
-    for chunk, own in zip(group.column("chunk").to_pylist(), sent, strict=True):
-        shared = np.unique(own[np.isin(own, keys)])
-        if len(shared):
-            rows.append((part, chunk, shared.tobytes()))
-    return _table(rows, ("part", "chunk", "keys"))
+        _, begin, count, minimizer = segments(data, offsets)
+        keys.append(minimizer)
+        hashes.append(span_hashes(data, begin, begin + count + LENGTH - 1))
+    hashes, first, counts = np.unique(np.concatenate(hashes), return_index=True, return_counts=True)
+    rows = np.repeat(np.arange(len(hashes)), np.minimum(counts, 2))
+    keys, hashes = np.concatenate(keys)[first[rows]], hashes[rows]
+    out = [(part, key[0].as_py(), keys[rows].astype(np.uint32).tobytes(), hashes[rows].tobytes()) for part, rows in _by_part(_parts(keys, parts))]
+    return _table(out, ("part", "chunk", "keys", "hashes"))
+
+
+def _wanted_segments(group: pa.Table) -> pa.Table:
+    """For each chunk, the segments whose minimizer occurs more than once anywhere: those that it is to send, and others."""
+    sent = [np.frombuffer(x, np.uint64) for x in group.column("hashes").to_pylist()]
+    _, key, counts = np.unique(np.frombuffer(b"".join(group.column("keys").to_pylist()), np.uint32), return_inverse=True, return_counts=True)
+    hashes, repeated = np.concatenate(sent), counts[key] > 1
+    own = np.zeros(len(hashes), bool)
+    own[np.unique(hashes, return_index=True)[1]] = True
+    part, rows, begin = group.column("part")[0].as_py(), [], 0
+    for chunk, mine in zip(group.column("chunk").to_pylist(), sent, strict=True):
+        here = slice(begin, begin + len(mine))
+        begin += len(mine)
+        if repeated[here].any():
+            send = mine[repeated[here] & own[here]]
+            other = np.setdiff1d(mine[repeated[here]], send)
+            rows.append((part, chunk, send.tobytes(), other.tobytes()))
+    return _table(rows, ("part", "chunk", "send", "other"))
 
 
 def transform(strings: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,38 +153,48 @@ def transform(strings: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.
     return np.where(at[rank] > 0, strings[owner[rank], at[rank] - 1], 0).astype(np.uint8), order
 
 
-def _send_segments(key: tuple, chunk: pa.Table, shared: pa.Table, parts: int) -> pa.Table:
-    """The distinct segments of a chunk whose minimizer repeats: for each part, their transform, hashes and smallest documents."""
-    if not shared.num_rows or not chunk.num_rows:
-        return _table([], ("part", "chunk", "bwt", "hashes", "docs"))
-    wanted = np.concatenate([np.frombuffer(x, np.uint32).astype(np.uint64) | np.uint64(part) << np.uint64(32) for part, x in zip(shared.column("part").to_pylist(), shared.column("keys").to_pylist(), strict=True)])
-    wanted.sort()
-    width, hashes, docs, places, texts = LENGTH + RUN, [], [], [], []
+def _send_segments(key: tuple, chunk: pa.Table, wanted: pa.Table) -> pa.Table:
+    """For each part, the transform of the segments that this chunk sends, and the smallest document here of all that it holds.
+
+    ``hashes`` and ``docs`` list the segments of the transform first, in its order.
+    """
+    names = ("part", "chunk", "bwt", "hashes", "docs")
+    if not wanted.num_rows or not chunk.num_rows:
+        return _table([], names)
+    known, sends, places = [], [], []
+    for part, *both in zip(*(wanted.column(c).to_pylist() for c in ("part", "send", "other")), strict=True):
+        for send, hashes in zip((True, False), both, strict=True):
+            known.append(np.frombuffer(hashes, np.uint64))
+            sends.append(np.full(len(known[-1]), send))
+            places.append(np.full(len(known[-1]), part))
+    known, sends, places = map(np.concatenate, (known, sends, places))
+    order = np.argsort(known)
+    known, sends, places = known[order], sends[order], places[order]
+    docs, seen = np.full(len(known), _NO_ID), np.zeros(len(known), bool)
+    texts, width = np.zeros((int(sends.sum()), LENGTH + RUN), np.uint8), LENGTH + RUN
+    row_of = np.cumsum(sends) - 1
     for ids, data, offsets in _texts(chunk):
-        text, begin, count, minimizer = segments(data, offsets)
-        part = _parts(minimizer, parts)
-        keys = minimizer & np.uint64(0xFFFFFFFF) | part.astype(np.uint64) << np.uint64(32)
-        keep = wanted[np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)] == keys
-        begin, end = begin[keep], begin[keep] + count[keep] + LENGTH - 1
-        order = np.argsort(ids[text[keep]], kind="stable")
-        _, first = np.unique(span_hashes(data, begin, end)[order], return_index=True)
-        rows = order[first]
-        begin, end = begin[rows], end[rows]
-        hashes.append(span_hashes(data, begin, end))
-        docs.append(ids[text[keep][rows]])
-        places.append(part[keep][rows])
-        cells = np.concatenate([data, np.zeros(width, np.uint8)])[begin[:, None] + np.arange(width)] + np.uint8(1)
-        cells[np.arange(width) >= (end - begin)[:, None]] = 0
-        texts.append(cells)
-    hashes, docs, places, texts = map(np.concatenate, (hashes, docs, places, texts))
-    order = np.argsort(docs, kind="stable")
-    first = order[np.unique(hashes[order], return_index=True)[1]]
+        text, begin, count, _ = segments(data, offsets)
+        end = begin + count + LENGTH - 1
+        hashes = span_hashes(data, begin, end)
+        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+        held = known[at] == hashes
+        at, begin, end = at[held], begin[held], end[held]
+        np.minimum.at(docs, at, ids[text[held]])
+        new, first = np.unique(at, return_index=True)
+        first = first[sends[new] & ~seen[new]]
+        seen[new] = True
+        cells = np.concatenate([data, np.zeros(width, np.uint8)])[begin[first][:, None] + np.arange(width)] + np.uint8(1)
+        cells[np.arange(width) >= (end - begin)[first][:, None]] = 0
+        texts[row_of[at[first]]] = cells
     out = []
-    for part, rows in _by_part(places[first]):
-        rows = first[rows]
-        bwt, order = transform(texts[rows], np.count_nonzero(texts[rows], 1))
-        out.append((part, key[0].as_py(), bwt.tobytes(), hashes[rows[order]].tobytes(), docs[rows[order]].tobytes()))
-    return _table(out, ("part", "chunk", "bwt", "hashes", "docs"))
+    for part, rows in _by_part(places):
+        send, other = rows[sends[rows]], rows[~sends[rows]]
+        own = texts[row_of[send]]
+        bwt, order = transform(own, np.count_nonzero(own, 1)) if len(send) else (np.zeros(0, np.uint8), send)
+        rows = np.concatenate([send[order], other]) if len(send) else other
+        out.append((part, key[0].as_py(), bwt.tobytes(), known[rows].tobytes(), docs[rows].tobytes()))
+    return _table(out, names)
 
 
 def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -202,38 +222,46 @@ def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndar
 
 
 def _smallest_documents(group: pa.Table) -> pa.Table:
-    """For each segment sent by each chunk, the smallest document of its strings, as runs of (segment, first string, document)."""
-    columns = {c: [np.frombuffer(x, kind) for x in group.column(c).to_pylist()] for c, kind in (("bwt", np.uint8), ("hashes", np.uint64), ("docs", np.int64))}
-    rows, differs, longer = merge(columns["bwt"], LENGTH)
-    last, docs = np.concatenate(columns["bwt"]), np.concatenate(columns["docs"])
-    begins = np.cumsum([0, *map(len, columns["bwt"])])
-    # End marks are the first rows of each transform; from there, longer suffixes lead through each segment.
-    at = np.concatenate([begin + np.arange(len(own)) for begin, own in zip(begins[:-1], columns["docs"], strict=True)])
+    """For each segment that a chunk holds, the smallest document of its strings, as runs of (segment, first string, document)."""
+    bwt, held, docs = ([np.frombuffer(x, kind) for x in group.column(c).to_pylist()] for c, kind in (("bwt", np.uint8), ("hashes", np.uint64), ("docs", np.int64)))
+    rows, differs, longer = merge(bwt, LENGTH)
+    last, begins = np.concatenate(bwt), np.cumsum([0, *map(len, bwt)])
+    # Each segment of a transform has one end mark.
+    counts = [np.count_nonzero(x == 0) for x in bwt]
+    hashes = np.concatenate([x[:n] for x, n in zip(held, counts, strict=True)])
+    by_hash = np.argsort(hashes)
+    which = [by_hash[np.searchsorted(hashes, x, sorter=by_hash)] for x in held]
+    least_doc = np.full(len(hashes), _NO_ID)
+    np.minimum.at(least_doc, np.concatenate(which), np.concatenate(docs))
+    # End marks are the first rows of a transform; from there, longer suffixes lead through each segment.
+    at = np.concatenate([begin + np.arange(n) for begin, n in zip(begins[:-1], counts, strict=True)])
     owner, length = np.full(len(last), -1, np.int32), np.zeros(len(last), np.int32)
-    who, size = np.arange(len(docs), dtype=np.int32), 0
-    sizes = np.zeros(len(docs), np.int32)
+    who, size = np.arange(len(hashes), dtype=np.int32), 0
+    sizes = np.zeros(len(hashes), np.int32)
     while len(who):
         owner[at], length[at] = who, size
         sizes[who] = size
         going = last[at] > 0
         at, who, size = longer[at[going]], who[going], size + 1
     whole = length >= LENGTH
-    values = np.where(whole, docs[owner], _NO_ID)[rows]
+    values = np.where(whole, least_doc[owner], _NO_ID)[rows]
     starts = np.flatnonzero(differs)
     least = np.empty(len(last), np.int64)
     least[rows] = np.repeat(np.minimum.reduceat(values, starts), np.diff(np.append(starts, len(last))))
     # Strings in the order of their segments, then runs of equal answers.
     rows = np.flatnonzero(whole)
     place = sizes[owner[rows]] - length[rows]
-    order = np.lexsort((place, owner[rows]))
+    order = np.argsort(owner[rows].astype(np.int64) * (LENGTH + RUN) + place)
     owner, place, least = owner[rows][order], place[order], least[rows][order]
     new = np.ones(len(owner), bool)
     new[1:] = (owner[1:] != owner[:-1]) | (least[1:] != least[:-1])
-    owner, place, least = owner[new], place[new], least[new]
-    bounds = np.searchsorted(owner, np.cumsum([0, *map(len, columns["docs"])]))
-    hashes, part, out = np.concatenate(columns["hashes"]), group.column("part")[0].as_py(), []
-    for chunk, a, b in zip(group.column("chunk").to_pylist(), bounds[:-1], bounds[1:], strict=True):
-        out.append((part, chunk, hashes[owner[a:b]].tobytes(), place[a:b].astype(np.uint8).tobytes(), least[a:b].tobytes()))
+    owner, place, least = owner[new], place[new].astype(np.uint8), least[new]
+    bounds = np.searchsorted(owner, np.arange(len(hashes) + 1))
+    part, out = group.column("part")[0].as_py(), []
+    for chunk, mine in zip(group.column("chunk").to_pylist(), which, strict=True):
+        many = bounds[mine + 1] - bounds[mine]
+        runs = np.arange(many.sum()) + np.repeat(bounds[mine] - np.cumsum(many) + many, many)
+        out.append((part, chunk, hashes[owner[runs]].tobytes(), place[runs].tobytes(), least[runs].tobytes()))
     return _table(out, ("part", "chunk", "hashes", "places", "docs"))
 
 
@@ -283,8 +311,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
     texts = docs.select(F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(chunks)).alias("chunk"), ids.alias("id"), "text")
     by_chunk = texts.groupBy("chunk")
-    named = by_chunk.applyInArrow(lambda k, t: _name_minimizers(k, t, parts), "part long, chunk long, keys binary")
-    shared = named.groupBy("part").applyInArrow(_repeated_minimizers, "part long, chunk long, keys binary")
-    sent = by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(lambda k, t, s: _send_segments(k, t, s, parts), "part long, chunk long, bwt binary, hashes binary, docs binary")
+    named = by_chunk.applyInArrow(lambda k, t: _name_segments(k, t, parts), "part long, chunk long, keys binary, hashes binary")
+    wanted = named.groupBy("part").applyInArrow(_wanted_segments, "part long, chunk long, send binary, other binary")
+    sent = by_chunk.cogroup(wanted.groupBy("chunk")).applyInArrow(_send_segments, "part long, chunk long, bwt binary, hashes binary, docs binary")
     answers = sent.groupBy("part").applyInArrow(_smallest_documents, "part long, chunk long, hashes binary, places binary, docs binary")
     return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(_remove, "doc_id long, n_bytes long, removed array<struct<start:bigint,end:bigint>>, kept_bytes binary")
