@@ -38,7 +38,7 @@ LENGTH = 50  # bytes of a repeated string
 GRAM = 16  # bytes of a minimizer
 RUN = 64  # strings that one segment covers at most
 CHUNK_BYTES = 12_000_000
-PART_BYTES = 3_000_000  # text for each part; about a fifth of it repeats
+PART_BYTES = 1_000_000  # text for each part; about a fifth of it repeats
 _STEP = np.uint64(0xD1342543DE82EF95)
 _NO_ID = np.iinfo(np.int64).max
 
@@ -145,11 +145,30 @@ def transform(strings: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.
     width = strings.shape[1]
     order = np.argsort(np.ascontiguousarray(strings).view(f"S{width}").ravel(), kind="stable")
     strings, lengths = strings[order], lengths[order]
-    padded = np.concatenate([strings, np.zeros_like(strings)], 1)
-    suffixes = np.lib.stride_tricks.sliding_window_view(padded, width, axis=1)
+    # Eight bytes at a time as one number; only suffixes that are still tied look further.
+    padded, heads = np.concatenate([strings, np.zeros((len(strings), 8), np.uint8)], 1), np.zeros(strings.shape, np.uint64)
+    for k in range(8):
+        heads = heads << np.uint64(8) | padded[:, k : k + width]
+    heads = np.append(heads.ravel(), np.zeros(width, np.uint64))
     owner = np.repeat(np.arange(len(lengths)), lengths + 1)
     at = np.arange(len(owner)) - np.repeat(np.cumsum(lengths + 1) - lengths - 1, lengths + 1)
-    rank = np.argsort(np.ascontiguousarray(suffixes[owner, at]).view(f"S{width}").ravel(), kind="stable")
+    place = owner * width + at
+    keys = heads[place]
+    rank = np.argsort(keys, kind="stable")
+    keys = keys[rank]
+    differs, depth, tied = np.ones(len(rank) + 1, bool), 8, np.arange(len(rank))
+    differs[1:-1] = keys[1:] != keys[:-1]
+    while True:
+        # A key that ends in 0 holds the end mark: such suffixes are equal and stay in the order of their strings.
+        tied = tied[~(differs[tied] & differs[tied + 1]) & (keys & np.uint64(255) > 0)]
+        if not len(tied):
+            break
+        group, rows = np.cumsum(differs)[tied], rank[tied]
+        keys = heads[place[rows] + depth]
+        order_in = np.lexsort((keys, group))
+        keys, rank[tied] = keys[order_in], rows[order_in]
+        differs[tied[1:]] |= keys[1:] != keys[:-1]
+        depth += 8
     return np.where(at[rank] > 0, strings[owner[rank], at[rank] - 1], 0).astype(np.uint8), order
 
 
@@ -198,26 +217,27 @@ def _send_segments(key: tuple, chunk: pa.Table, wanted: pa.Table) -> pa.Table:
 
 
 def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Interleave transforms so that suffixes are in the order of their first ``depth`` bytes.
+    """Interleave transforms so that suffixes are in the order of their first ``depth`` bytes, an even number.
 
     Returns the rows of the joined transforms in merged order, where a prefix
     of ``depth`` bytes begins to differ from the one before, and the step from
     each row to the suffix that is one byte longer. Each round moves suffixes
-    to where the byte before them belongs; it only counts bytes.
+    to where the two bytes before them belong; it only counts bytes.
     """
     begins = np.cumsum([0, *map(len, transforms)])
     last = np.concatenate(transforms)
-    longer = np.empty(len(last), np.int32)
+    longer = np.empty(len(last), np.int64)
     for begin, own in zip(begins[:-1], transforms, strict=True):
-        longer[begin + np.argsort(own, kind="stable")] = np.arange(begin, begin + len(own), dtype=np.int32)
-    rows, differs = np.arange(len(last), dtype=np.int32), np.zeros(len(last), bool)
+        longer[begin + np.argsort(own, kind="stable")] = np.arange(begin, begin + len(own))
+    pairs, longer_by_two = last | last[longer].astype(np.uint16) << np.uint16(8), longer[longer]
+    rows, differs = np.arange(len(last)), np.zeros(len(last), bool)
     differs[:1] = True
-    for _ in range(depth):
-        before = last[rows]
+    for _ in range(depth // 2):
+        before = pairs.take(rows)
         order = np.argsort(before, kind="stable")
-        group, before = np.cumsum(differs, dtype=np.int32)[order], before[order]
+        group, before = np.cumsum(differs, dtype=np.int32).take(order), before.take(order)
         differs[1:] = (group[1:] != group[:-1]) | (before[1:] != before[:-1])
-        rows = longer[rows[order]]
+        rows = longer_by_two.take(rows.take(order))
     return rows, differs, longer
 
 
