@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcross.llm import minhash, mixing, neighbours, packing, quality, repeats, secrets, wavelet
+from fleetcross.llm import language, minhash, mixing, neighbours, packing, quality, repeats, secrets, wavelet
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +60,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = repeats.remove_repeats(_table(spark, folder, "documents"))
     removed = F.col("n_bytes") - F.octet_length("kept_bytes")
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of all pages, learnt from the documents that have one."""
+    return language.identify_languages(_table(spark, folder, "pages"), *language.train(_table(spark, folder, "documents")))
