@@ -15,6 +15,8 @@ defaults where the two differ:
 
 from __future__ import annotations
 
+import unicodedata
+
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -30,11 +32,11 @@ _WHITE_SPACE = " \t\n\r\u000b\u000c"
 # fraction alone, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Accented Latin letters and the ASCII letter each one is transliterated to,
-# position by position.
-_ACCENTED = "ÀÁÂÃÄÅàáâãäåÈÉÊËèéêëÌÍÎÏìíîïÒÓÔÕÖØòóôõöøÙÚÛÜùúûüÇçÑñÝýÿ"
-_ASCII = "AAAAAAaaaaaaEEEEeeeeIIIIiiiiOOOOOOooooooUUUUuuuuCcNnYyy"
-assert len(_ACCENTED) == len(_ASCII)
+# Accented Latin letters (U+00C0 to U+024F) and their ASCII letters, position by
+# position: the first character of the decomposed form, and strokes that have none.
+_LETTERS = {chr(c): unicodedata.normalize("NFD", chr(c))[0] for c in range(0xC0, 0x250)}
+_LETTERS = {k: v for k, v in _LETTERS.items() if v.isascii()} | dict(zip("ØøĐđŁłı", "OoDdLli", strict=True))
+_ACCENTED, _ASCII = "".join(_LETTERS), "".join(_LETTERS.values())
 
 
 def col(c: str | Column) -> Column:

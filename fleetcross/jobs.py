@@ -238,15 +238,25 @@ def year_void_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.year_void_report(s.fuel_totals, s.type_counts, s.factor)
 
 
+def _estimate(s: Stages) -> DataFrame:
+    """The fleet estimate from the cleaned tables of ``s``, so that the registers are read once."""
+    return fleet_plan.fleet_from_tables(s.fuel_totals, s.type_counts)
+
+
+def electric_share_of_fleet(spark: SparkSession, folder: str) -> DataFrame:
+    s = _stages(spark, folder)
+    return reports.electric_share_of_fleet(_estimate(s), s.corrected)
+
+
 def fleet_balance_check(spark: SparkSession, folder: str) -> DataFrame:
     s = _stages(spark, folder)
-    return reports.fleet_balance_check(fleet_by_type_and_fuel(spark, folder), s.corrected)
+    return reports.fleet_balance_check(_estimate(s), s.corrected)
 
 
 def negative_allocation_report(spark: SparkSession, folder: str) -> DataFrame:
     s = _stages(spark, folder)
     return reports.negative_allocation_report(
-        fleet_by_type_and_fuel(spark, folder), relational.pivot_single(s.fuel_totals)
+        _estimate(s), relational.pivot_single(s.fuel_totals)
     )
 
 
@@ -331,17 +341,11 @@ def late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 # Incremental runs ------------------------------------------------------------------
 
-# Workbooks taken per run: small enough that a run is short and a stop loses
-# little, large enough that a day's deliveries need few runs.
-WORKBOOKS_PER_RUN = 16
-
-
 def incremental_register_ingest(spark: SparkSession, folder: str) -> DataFrame:
     state = run_dir(spark, "incremental_register_ingest")
     incremental.run_until_current(
         incremental.type_ingest_run,
         spark, tables.workbook_files(spark, folder), tables.type_rows(spark, folder), state,
-        limit=WORKBOOKS_PER_RUN,
     )
     return incremental.read_type_counts(spark, state)
 
@@ -352,7 +356,6 @@ def incremental_fleet_refresh(spark: SparkSession, folder: str) -> DataFrame:
         incremental.fleet_refresh_run,
         spark, tables.workbook_files(spark, folder), tables.fuel_rows(spark, folder),
         tables.type_rows(spark, folder), state,
-        limit=WORKBOOKS_PER_RUN,
     )
     return incremental.read_fleet(spark, state)
 

@@ -16,9 +16,10 @@ the stored partials of all its workbooks and overwrites just those year
 partitions. Only then are the new names appended to the ledger.
 
 Recomputing a year from its partials, rather than adding to the output, is
-what makes the job safe to stop anywhere and to rerun: a run that died before
-its ledger append is repeated, overwrites its own partials folder, and
-rewrites the same partitions with the same rows.
+what makes the job safe to stop anywhere and to rerun. Each run has an id, names
+its partials folder by it and writes it into its ledger rows; only folders of
+recorded runs, and the run's own, are read. What a run left that died before its
+ledger append is never counted, whichever deliveries the next run takes.
 """
 
 from __future__ import annotations
@@ -43,6 +44,7 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("year", T.IntegerType()),
     T.StructField("file_id", T.LongType()),
     T.StructField("delivered_at", T.TimestampType()),
+    T.StructField("run", T.StringType()),
 ])
 
 
@@ -105,23 +107,23 @@ def _year_filter(years: list) -> F.Column:
     return cond | F.col("year").isNull() if len(known) < len(years) else cond
 
 
-def _store_partials(spark: SparkSession, taken: DataFrame, partials: DataFrame, state_dir: str):
+def _store_partials(
+    spark: SparkSession, taken: DataFrame, partials: DataFrame, ledger: DataFrame, state_dir: str
+) -> DataFrame:
     """Write this run's partial sums and read back those of every touched year.
 
-    The run's folder is named by its first delivery: a repeated attempt of the
-    same run (same ledger, same pending list) overwrites it, and the next run
-    starts from a later delivery, so no workbook is counted in two folders.
-    Partials are partitioned by year, so only the touched years are read.
+    Only runs that the ledger records, and this one, are read. Partials are
+    partitioned by run and year, so only the touched years are opened.
     """
-    first = taken.orderBy("delivered_at", "file_id").first().file_id
+    run = taken.first().run
     root = os.path.join(state_dir, "partials")
-    partials.write.mode("overwrite").partitionBy("year").parquet(
-        os.path.join(root, f"run={first}")
-    )
+    partials.write.mode("overwrite").partitionBy("year").parquet(os.path.join(root, f"run={run}"))
     # The touched years are a handful of values bounded by the calendar.
     years = [r.year for r in taken.select("year").distinct().collect()]
-    stored = spark.read.schema(PARTIAL_SCHEMA).parquet(root)
-    return stored.where(_year_filter(years))
+    schema = T.StructType([*PARTIAL_SCHEMA.fields, T.StructField("run", T.StringType())])
+    stored = spark.read.schema(schema).parquet(root).where(_year_filter(years))
+    recorded = ledger.select("run").union(taken.select("run")).distinct()
+    return stored.join(recorded, "run", "left_semi").drop("run")
 
 
 PARTIAL_SCHEMA = T.StructType([
@@ -159,7 +161,7 @@ def type_ingest_run(
         F.lit(fleet_plan.TYPE).alias("kind"), "year", "state",
         F.col("vehicle_type").alias("label"), "qty",
     )
-    touched = _store_partials(spark, taken, fleet_plan.line_partials(lines), state_dir)
+    touched = _store_partials(spark, taken, fleet_plan.line_partials(lines), ledger, state_dir)
     counts = fleet_plan.totals_from_partials(touched).select(
         "year", "state", F.col("label").alias("vehicle_type"), "qty"
     )
@@ -187,7 +189,7 @@ def fleet_refresh_run(
     lines = fleet_plan.register_lines(
         _rows_of(fuel_rows, taken, FUEL_REGISTER), _rows_of(type_rows, taken, TYPE_REGISTER)
     )
-    touched = _store_partials(spark, taken, fleet_plan.line_partials(lines), state_dir)
+    touched = _store_partials(spark, taken, fleet_plan.line_partials(lines), ledger, state_dir)
     fleet = fleet_plan.fleet_from_totals(fleet_plan.totals_from_partials(touched))
     _overwrite_years(fleet, os.path.join(state_dir, "fleet"))
     _append_ledger(taken, state_dir)
@@ -200,8 +202,9 @@ def _freeze(spark: SparkSession, taken: DataFrame, state_dir: str) -> DataFrame:
     The choice depends on the ledger, which the run itself appends to; a
     written copy cuts that dependency (and the lineage) on shared storage.
     """
-    path = os.path.join(state_dir, "runs", uuid.uuid4().hex)
-    taken.select(*LEDGER_SCHEMA.fieldNames()).write.parquet(path)
+    run = uuid.uuid4().hex
+    path = os.path.join(state_dir, "runs", run)
+    taken.withColumn("run", F.lit(run)).select(*LEDGER_SCHEMA.fieldNames()).write.parquet(path)
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 

@@ -106,6 +106,14 @@ def fleet_balance_check(fleet: DataFrame, corrected: DataFrame) -> DataFrame:
     )
 
 
+def electric_share_of_fleet(fleet: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Electric vehicles of each light type over its corrected count; unknown where either is, or none are counted."""
+    electric = fleet.where(F.col("fuel") == "eletrico").select(*CELL, "vehicle_type", F.col("qty").alias("electric"))
+    counts = corrected.select(*CELL, F.lower("vehicle_type").alias("vehicle_type"), F.col("qty").alias("corrected"))
+    j = left_join_null_safe(electric, counts, [*CELL, "vehicle_type"])
+    return j.select(*CELL, "vehicle_type", "electric", "corrected", ratio(F.col("electric"), F.col("corrected")).alias("share"))
+
+
 def negative_allocation_report(fleet: DataFrame, fuel_wide: DataFrame) -> DataFrame:
     """Every negative fleet count with its cell's fuel totals."""
     negative = fleet.where(F.col("qty") < 0)

@@ -46,7 +46,8 @@ def header_names(header_row_cells: list[str] | tuple[str, ...] = TYPE_CELLS) ->
     """Normalised names of a header row's cells, computed inside the row.
 
     An array of (position, header, name) for the non-NULL cells, in position
-    order. A name already used by an earlier cell of the row gets '_2', '_3'.
+    order. A name already used by an earlier cell of the row gets the first free
+    of '_2', '_3' and so on.
     Everything happens within one row, so a header needs no grouping and the
     same expression serves batch scans and streams.
     """
@@ -64,17 +65,18 @@ def header_names(header_row_cells: list[str] | tuple[str, ...] = TYPE_CELLS) ->
         ),
     )
 
-    def named(c, i):
-        earlier = F.size(F.filter(F.slice(based, 1, i), lambda d: d["base"] == c["base"]))
-        return F.struct(
-            c["position"].alias("position"),
-            c["header"].alias("header"),
-            F.when(earlier == 0, c["base"])
-            .otherwise(F.concat(c["base"], F.lit("_"), (earlier + 1).cast("string")))
-            .alias("name"),
+    def named(used, c):
+        taken = F.transform(used, lambda d: d["name"])
+        free = F.transform(
+            F.sequence(F.lit(2), F.size(used) + 2), lambda k: F.concat(c["base"], F.lit("_"), k.cast("string"))
         )
+        name = F.when(F.array_contains(taken, c["base"]), F.filter(free, lambda x: ~F.array_contains(taken, x))[0])
+        return F.concat(used, F.array(F.struct(
+            c["position"].alias("position"), c["header"].alias("header"), F.coalesce(name, c["base"]).alias("name")
+        )))
 
-    return F.transform(based, named)
+    none = F.array().cast("array<struct<position:int,header:string,name:string>>")
+    return F.aggregate(based, none, named)
 
 
 def _only_position(names: F.Column, cond) -> F.Column:

@@ -290,7 +290,7 @@ def fleet_stream(
         path = _batch_path(partials_dir, batch_id)
         batch_partials(batch).write.mode("overwrite").partitionBy("year").parquet(path)
         # The touched years are a handful of values bounded by the calendar.
-        years = [r.year for r in session.read.parquet(path).select("year").distinct().collect()]
+        years = [r.year for r in session.read.schema(PARTIAL_SCHEMA).parquet(path).select("year").distinct().collect()]
         if not years:
             return
         known = [y for y in years if y is not None]

@@ -4,7 +4,6 @@ build sheet-row tables from small Python lists."""
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -15,11 +14,7 @@ from fleetcross.sources.tables import SCHEMAS
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=4, app="fleetcross-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="run-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
-    yield session
+    return session
 
 
 @pytest.fixture(scope="session")

@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetcross.functions.columns import (
     cell,
@@ -17,6 +18,8 @@ from fleetcross.functions.columns import (
     strict_sum,
     year_from_path,
 )
+from fleetcross.sources.sheets import header_names
+from fleetcross.sources.sinks import csv_value
 
 
 def _values(spark, values, ddl, expr):
@@ -92,3 +95,15 @@ def test_strict_if_null_condition(spark):
     df = spark.createDataFrame([(1.0,), (-1.0,), (None,)], "x double")
     got = [r[0] for r in df.select(strict_if(F.col("x") > 0, F.lit("a"), F.lit("b"))).collect()]
     assert got == ["a", "b", None]
+
+
+def test_csv_writes_whole_numbers_as_digits(spark):
+    rows = spark.createDataFrame([(1e18,), (5e20,), (-0.0,), (12.5,), (None,), (1e17,)], "x double")
+    text = [r[0] for r in rows.select(csv_value(F.col("x"), T.DoubleType())).collect()]
+    assert text == ["1000000000000000000", "500000000000000000000", "0", "12.5", "NA", "100000000000000000"]
+
+
+def test_header_names_are_unique_and_ascii(spark):
+    row = spark.createDataFrame([("A", "A", "A 2", "Š", "Ação")], "a string, b string, c string, d string, e string")
+    names = row.select(header_names(("a", "b", "c", "d", "e")).alias("n")).first().n
+    assert [x.name for x in names] == ["a", "a_2", "a_2_2", "s", "acao"]

@@ -193,3 +193,17 @@ def test_row_order_and_partitioning_do_not_matter(spark, sample):
     shuffled = [rows.repartition(5).orderBy(F.rand(7)) for rows in (s.fuel_rows, s.type_rows)]
     want = [tuple(r) for r in fleet_by_type_and_fuel(s.fuel_rows, s.type_rows).collect()]
     assert diff([tuple(r) for r in fleet_by_type_and_fuel(*shuffled).collect()], want) == []
+
+
+def test_electric_share_follows_the_electric_total(spark, sample):
+    """The share of every light type is the cell's electric total over its light vehicles, up to rounding."""
+    electric = {(r.year, r.state): r.qty for r in jobs.classify_fuel_totals(spark, sample).where("fuel = 'Elétrico'").collect()}
+    rows = jobs.electric_share_of_fleet(spark, sample).collect()
+    light = {}
+    for r in rows:
+        light.setdefault((r.year, r.state), []).append(r.corrected)
+    assert rows and all(len(x) == 4 for x in light.values())
+    for r in rows:
+        own = light[r.year, r.state]
+        if r.share is not None and None not in own:
+            assert abs(r.share - electric.get((r.year, r.state), 0) / sum(own)) <= 0.5 / r.corrected + 1e-9

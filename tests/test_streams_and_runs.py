@@ -135,7 +135,8 @@ def test_incremental_runs_do_not_depend_on_run_size(spark, registers, limit):
     assert diff(_rows(got), _rows(fleet_by_type_and_fuel(fuel, types))) == []
 
 
-def test_incremental_ingest_recovers_from_a_lost_ledger_append(spark, registers):
+@pytest.mark.parametrize("limit", [None, 1])
+def test_incremental_ingest_recovers_from_a_lost_ledger_append(spark, registers, limit):
     _, types = registers
     files = _deliveries(spark)
     state = tempfile.mkdtemp(prefix="run-")
@@ -150,9 +151,12 @@ def test_incremental_ingest_recovers_from_a_lost_ledger_append(spark, registers)
         lines.select(F.lit("T").alias("kind"), "year", "state",
                      F.col("vehicle_type").alias("label"), "qty")
     )
-    incremental._store_partials(spark, taken, partials, state)
-    # The restart runs one workbook at a time: the first overwrites the
-    # stopped attempt's folder instead of adding to it.
-    incremental.run_until_current(incremental.type_ingest_run, spark, files, types, state, limit=1)
+    incremental._store_partials(spark, taken, partials, ledger, state)
+    # Before the restart, a delivery arrives that comes first of all.
+    late = files.agg(F.min("delivered_at").alias("at")).select(F.col("at") - F.expr("INTERVAL 1 DAY")).first()[0]
+    name = "frota-tipo/frota_tipo_2020_lote000_03.xlsx"
+    files = files.union(spark.createDataFrame([(99, name, "frota-tipo", late, 1, "s", None)], files.schema))
+    types = types.union(type_rows(spark, {name: (("UF", "TIPO", "QTD"), [("AA", "ONIBUS", 1000)])}))
+    incremental.run_until_current(incremental.type_ingest_run, spark, files, types, state, limit=limit)
     want = ingest_type_register(types)
     assert diff(_rows(incremental.read_type_counts(spark, state)), _rows(want)) == []
