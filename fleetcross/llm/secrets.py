@@ -29,7 +29,8 @@ COMPLEMENTS = {"key": ("access",), "short": ("access", "hex"), "endpoint": CLEAR
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_KEY = re.compile(r"(?<![A-Za-z0-9+/=])(?=[^a-z]*[a-z])(?=[^A-Z]*[A-Z])(?=[^0-9]*[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
+_KEY = re.compile(r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
+_MIXED = tuple(map(re.compile, ("[a-z]", "[A-Z]", "[0-9]")))  # a key has some of each
 _ENDPOINT = re.compile(r"""(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|s3)://[^\s"'<>]+|\b(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.:-]+""")
 # Every clear part holds one of these; texts without them are not searched.
 _ANY = r"AKIA|[0-9a-f]{16}|(?i:password|passwd|secret|token|api_?key)"
@@ -48,7 +49,7 @@ def parts(text: str) -> list[tuple[int, int, int]]:
     if all(kind >= len(CLEAR) for kind, *_ in found):
         return []
     found = [x for x in found if x[0] != 4 or x[2] - x[1] > 10]
-    found += [(3, *m.span()) for m in _KEY.finditer(text)] + [(5, *m.span()) for m in _ENDPOINT.finditer(text)]
+    found += [(3, *m.span()) for m in _KEY.finditer(text) if all(x.search(m[0]) for x in _MIXED)] + [(5, *m.span()) for m in _ENDPOINT.finditer(text)]
     return sorted(found, key=lambda x: (x[1], x[0]))
 
 
