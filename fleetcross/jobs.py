@@ -1,9 +1,10 @@
 """Every job as a function of (spark, folder).
 
 ``folder`` holds the register tables (``fuel_sheet_rows``, ``type_sheet_rows``,
-``workbook_files``) as Parquet. Each function returns a lazy DataFrame; jobs
-whose purpose is to store something (staging, incremental ingest, streams)
-write under the session's shared folder and return what they read back.
+``workbook_files``) as Parquet. Most functions return a lazy DataFrame. Those
+that use a cleaned table several times store it first, so they run jobs when
+called; staging, incremental ingest and streams write under the session's
+shared folder and return what they read back.
 """
 
 from __future__ import annotations
