@@ -230,14 +230,19 @@ def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndar
     for begin, own in zip(begins[:-1], transforms, strict=True):
         longer[begin + np.argsort(own, kind="stable")] = np.arange(begin, begin + len(own))
     pairs, longer_by_two = last | last[longer].astype(np.uint16) << np.uint16(8), longer[longer]
+    # One look-up gives both the two bytes before a suffix and the suffix that they start.
+    both = longer_by_two << 16 | pairs
+    # Every round ends in the same order of pairs, so they begin to differ at the same places.
+    in_order = np.sort(pairs, kind="stable")
+    new_pair = in_order[1:] != in_order[:-1]
     rows, differs = np.arange(len(last)), np.zeros(len(last), bool)
     differs[:1] = True
     for _ in range(depth // 2):
-        before = pairs.take(rows)
-        order = np.argsort(before, kind="stable")
-        group, before = np.cumsum(differs, dtype=np.int32).take(order), before.take(order)
-        differs[1:] = (group[1:] != group[:-1]) | (before[1:] != before[:-1])
-        rows = longer_by_two.take(rows.take(order))
+        found = both.take(rows)
+        order = np.argsort(found.astype(np.uint16), kind="stable")
+        group = np.cumsum(differs, dtype=np.int32).take(order)
+        differs[1:] = (group[1:] != group[:-1]) | new_pair
+        rows = found.take(order) >> 16
     return rows, differs, longer
 
 
