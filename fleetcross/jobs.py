@@ -3,7 +3,8 @@
 ``folder`` holds the register tables (``fuel_sheet_rows``, ``type_sheet_rows``,
 ``workbook_files``) as Parquet. Most functions return a lazy DataFrame. Those
 that use a cleaned table several times store it first, so they run jobs when
-called; staging, incremental ingest and streams write under the session's
+called; ingest, the fleet, exports, quarantine, staging, incremental runs and
+streams write under the session's
 shared folder and return what they read back.
 """
 
@@ -18,7 +19,7 @@ from fleetcross.operators import allocate, clean, ingest, reconcile, relational
 from fleetcross.plans import fleet as fleet_plan
 from fleetcross.plans import incremental, quality, raking, reports
 from fleetcross.plans.stages import Stages
-from fleetcross.session import materialize, run_dir
+from fleetcross.session import run_dir
 from fleetcross.streaming import jobs as streams
 from fleetcross.sources import sheets, sinks, tables
 
@@ -30,12 +31,14 @@ def _stages(spark: SparkSession, folder: str) -> Stages:
 # Ingest and scans -----------------------------------------------------------
 
 def ingest_fuel_register(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.ingest_fuel_register(tables.fuel_rows(spark, folder))
+    lines = ingest.ingest_fuel_register(tables.fuel_rows(spark, folder))
+    return sinks.store_lines(lines, run_dir(spark, "fuel_register"))
 
 
 def ingest_type_register(spark: SparkSession, folder: str) -> DataFrame:
     rows = tables.type_rows(spark, folder)
-    return ingest.ingest_type_register(rows, cells=sheets.role_cells(rows))
+    counts = ingest.ingest_type_register(rows, cells=sheets.role_cells(rows))
+    return sinks.store_table(counts, run_dir(spark, "type_register"), "type_counts", ["vehicle_type"])
 
 
 def scan_workbooks_positional(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,20 +190,22 @@ def assemble_fleet(spark: SparkSession, folder: str) -> DataFrame:
     return _stages(spark, folder).fleet
 
 
-def fleet_by_type_and_fuel(spark: SparkSession, folder: str) -> DataFrame:
+def _fleet(spark: SparkSession, folder: str) -> DataFrame:
     rows = tables.type_rows(spark, folder)
     return fleet_plan.fleet_by_type_and_fuel(
         tables.fuel_rows(spark, folder), rows, sheets.role_cells(rows)
     )
 
 
+def fleet_by_type_and_fuel(spark: SparkSession, folder: str) -> DataFrame:
+    return sinks.store_table(_fleet(spark, folder), run_dir(spark, "fleet"), "fleet", ["vehicle_type", "fuel"])
+
+
 # Sinks ---------------------------------------------------------------------------
 
 def export_fleet_csv(spark: SparkSession, folder: str) -> DataFrame:
-    # The fleet has 20 rows per cell; stored once, numbering reads it twice cheaply.
-    fleet = materialize(fleet_by_type_and_fuel(spark, folder))
     return sinks.csv_lines(
-        fleet,
+        fleet_by_type_and_fuel(spark, folder),
         ["year", "state", "vehicle_type", "fuel", "qty"],
         outer=["year", "state"],
         inner=["vehicle_type", "fuel"],
@@ -208,9 +213,8 @@ def export_fleet_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_csv(spark: SparkSession, folder: str) -> DataFrame:
-    counts = materialize(ingest_type_register(spark, folder))
     return sinks.csv_lines(
-        counts, ["year", "state", "vehicle_type", "qty"],
+        ingest_type_register(spark, folder), ["year", "state", "vehicle_type", "qty"],
         outer=["year", "state"], inner=["vehicle_type"],
     )
 
@@ -299,21 +303,23 @@ def type_register_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_fleet_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.state_fleet_ranking(fleet_by_type_and_fuel(spark, folder))
+    return reports.state_fleet_ranking(_fleet(spark, folder))
 
 
 def fleet_national_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.fleet_national_rollup(fleet_by_type_and_fuel(spark, folder))
+    return reports.fleet_national_rollup(_fleet(spark, folder))
 
 
 # Data quality ----------------------------------------------------------------------
 
 def quarantine_bad_fuel_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quarantine_bad_fuel_rows(_stages(spark, folder).fuel_lines)
+    bad = quality.quarantine_bad_fuel_rows(_stages(spark, folder).fuel_lines)
+    return sinks.store_quarantine(bad, run_dir(spark, "quarantine_fuel"))
 
 
 def quarantine_bad_type_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quarantine_bad_type_rows(tables.type_rows(spark, folder))
+    bad = quality.quarantine_bad_type_rows(tables.type_rows(spark, folder))
+    return sinks.store_quarantine(bad, run_dir(spark, "quarantine_type"))
 
 
 def duplicate_sheet_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,10 +93,10 @@ def global_positions(
 
     The order is split into groups of equal ``outer`` keys. Rows are numbered
     inside their group by a window partitioned on the group, which also gives
-    each row its group's size; one row per group then feeds a running sum of
-    sizes that yields each group's offset. Only one row per group meets in
-    one place, never the rows themselves, so ``outer`` should be a key whose
-    groups are bounded (a workbook, a cell). Both uses of the numbered rows
+    each row its group's size. Sizes add up within each value of the first
+    ``outer`` key, and one row per such value (a year) gives where it starts,
+    so neither the rows nor the groups meet in one task. ``outer`` should be a
+    key whose groups are bounded (a workbook, a cell). Both uses of the numbered rows
     sit above the same shuffle, which Spark reuses instead of recomputing
     the input.
     """
@@ -106,12 +106,14 @@ def global_positions(
     numbered = df.withColumns(
         {"__local": F.row_number().over(within), "__n": F.count(F.lit(1)).over(group)}
     )
-    running = Window.orderBy(*[_asc(c) for c in outer]).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    offsets = numbered.where(F.col("__local") == 1).select(
-        *outer, (F.sum("__n").over(running) - F.col("__n")).alias("__offset")
-    )
+    first = outer[0]
+    groups = numbered.where(F.col("__local") == 1)
+    earlier = (Window.unboundedPreceding, -1)
+    totals = groups.groupBy(first).agg(F.sum("__n").alias("__total"))
+    starts = totals.select(first, F.sum("__total").over(Window.orderBy(_asc(first)).rowsBetween(*earlier)).alias("__start"))
+    inside = Window.partitionBy(first).orderBy(*[_asc(c) for c in outer]).rowsBetween(*earlier)
+    offsets = left_join_null_safe(groups.select(*outer, F.sum("__n").over(inside).alias("__before")), starts, [first])
+    offsets = offsets.select(*outer, (F.coalesce("__start", F.lit(0)) + F.coalesce("__before", F.lit(0))).alias("__offset"))
     joined = left_join_null_safe(numbered, offsets, outer)
     return joined.withColumn(name, (F.col("__offset") + F.col("__local")).cast("bigint")).drop(
         "__local", "__n", "__offset"

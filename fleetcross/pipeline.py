@@ -14,18 +14,15 @@ INPUT_FOLDER holds ``fuel_sheet_rows``, ``type_sheet_rows`` (and optionally
 * ``fleet/``        the fleet estimate, partitioned by year;
 * ``fleet_csv/``    one CSV file of the fleet estimate, in key order.
 
-Every write overwrites what an earlier run left in the same place. The
-estimate is computed from the stored staging tables, so a rerun after a
-failure in a late step can start from them.
+Name a new folder for each run: results of an earlier run are never replaced,
+and a write over them fails. The estimate is computed from the stored tables.
 """
 
 from __future__ import annotations
 
 import argparse
-import os
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from fleetcross.operators import clean, ingest
 from fleetcross.plans import fleet as fleet_plan
@@ -35,51 +32,16 @@ from fleetcross.sources import sinks, tables
 
 
 def run(spark: SparkSession, input_folder: str, output_folder: str) -> None:
-    def out(name: str) -> str:
-        return os.path.join(output_folder, name)
-
     fuel_rows = tables.fuel_rows(spark, input_folder)
     type_rows = tables.type_rows(spark, input_folder)
 
-    lines = ingest.ingest_fuel_register(fuel_rows)
-    sinks.write_partitioned(lines, out("fuel_lines"))
-    stored_lines = sinks.read_partitioned(spark, out("fuel_lines"), sinks.FUEL_LINES_SCHEMA)
-    (
-        stored_lines.orderBy(
-            F.col("year").asc_nulls_last(), F.col("source_file"), F.col("row_no")
-        )
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("nullValue", "NA")
-        .csv(out("fuel_lines_csv"))
-    )
-
-    counts = ingest.ingest_type_register(type_rows)
-    sinks.write_partitioned(counts, out("type_counts"))
-    stored_counts = sinks.read_partitioned(spark, out("type_counts"), sinks.TYPE_COUNTS_SCHEMA)
-    sinks.write_csv_file(
-        sinks.csv_lines(stored_counts, ["year", "state", "vehicle_type", "qty"],
-                        outer=["year", "state"], inner=["vehicle_type"]),
-        out("type_counts_csv"),
-    )
-
-    quality.quarantine_bad_fuel_rows(stored_lines).write.mode("overwrite").parquet(
-        out("quarantine_fuel")
-    )
-    quality.quarantine_bad_type_rows(type_rows).write.mode("overwrite").parquet(
-        out("quarantine_type")
-    )
-
-    fuel_totals = clean.classify_fuel_totals(stored_lines)
-    type_counts = clean.drop_unknown_states(stored_counts)
-    fleet = fleet_plan.fleet_from_tables(fuel_totals, type_counts)
-    sinks.write_partitioned(fleet, out("fleet"))
-    stored_fleet = sinks.read_partitioned(spark, out("fleet"), sinks.FLEET_SCHEMA)
-    sinks.write_csv_file(
-        sinks.csv_lines(stored_fleet, ["year", "state", "vehicle_type", "fuel", "qty"],
-                        outer=["year", "state"], inner=["vehicle_type", "fuel"]),
-        out("fleet_csv"),
-    )
+    lines = sinks.store_lines(ingest.ingest_fuel_register(fuel_rows), output_folder)
+    counts = sinks.store_table(ingest.ingest_type_register(type_rows), output_folder, "type_counts", ["vehicle_type"])
+    sinks.store_quarantine(quality.quarantine_bad_fuel_rows(lines), f"{output_folder}/quarantine_fuel")
+    sinks.store_quarantine(quality.quarantine_bad_type_rows(type_rows), f"{output_folder}/quarantine_type")
+
+    fleet = fleet_plan.fleet_from_tables(clean.classify_fuel_totals(lines), clean.drop_unknown_states(counts))
+    sinks.store_table(fleet, output_folder, "fleet", ["vehicle_type", "fuel"])
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -3,14 +3,12 @@
 All inputs are the small per-cell tables (fuel totals, type counts, factor,
 fleet) except the municipality reports, which read fuel lines. Those group by
 (year, state, municipality) first, with partial aggregation before the
-shuffle; the top-k report then ranks in two rounds (inside hash buckets of the
-municipality, then over the buckets' winners) so a state holding a third of
-all municipalities never lands whole in one task.
+shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcross.functions import vocab
@@ -156,46 +154,12 @@ def municipal_fleet(mix: DataFrame) -> DataFrame:
     return kept.groupBy("year", "state", "municipality").agg(F.sum("qty").alias("vehicles"))
 
 
-def top_k_per_group(
-    df: DataFrame,
-    group: list[str],
-    order: list[Column],
-    k: int,
-    spread_by: str,
-    buckets: int = 64,
-    rank_name: str = "rank",
-) -> DataFrame:
-    """The first ``k`` rows of each group in ``order``, exactly, in two rounds.
-
-    Round one ranks inside (group, hash bucket of ``spread_by``) and keeps k
-    rows per bucket; round two ranks those candidates per group. The global
-    top k of a group is always among its buckets' top k, so the result is
-    exact, and no task ever holds more than one bucket of a hot group.
-    """
-    bucket = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets))
-    local = Window.partitionBy(*group, "__bucket").orderBy(*order)
-    candidates = (
-        df.withColumn("__bucket", bucket)
-        .withColumn("__local", F.row_number().over(local))
-        .where(F.col("__local") <= k)
-        .drop("__bucket", "__local")
-    )
-    final = Window.partitionBy(*group).orderBy(*order)
-    return candidates.withColumn(rank_name, F.row_number().over(final)).where(
-        F.col(rank_name) <= k
-    )
-
-
 def top_municipalities_by_fleet(mix: DataFrame, k: int = 10) -> DataFrame:
     """The k municipalities with most vehicles in each (year, state)."""
     fleet = municipal_fleet(mix)
-    ranked = top_k_per_group(
-        fleet,
-        ["year", "state"],
-        [F.col("vehicles").desc_nulls_last(), F.col("municipality").asc()],
-        k,
-        spread_by="municipality",
-    )
+    # Spark keeps only the first k rows of each group before the shuffle.
+    order = Window.partitionBy("year", "state").orderBy(F.col("vehicles").desc_nulls_last(), "municipality")
+    ranked = fleet.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("year", "state", F.col("rank").cast("int"), "municipality", "vehicles")
 
 
