@@ -19,7 +19,7 @@ from fleetcross.operators import allocate, clean, ingest, reconcile, relational
 from fleetcross.plans import fleet as fleet_plan
 from fleetcross.plans import incremental, quality, raking, reports
 from fleetcross.plans.stages import Stages
-from fleetcross.session import run_dir
+from fleetcross.session import run_dir, state_dir
 from fleetcross.streaming import jobs as streams
 from fleetcross.sources import sheets, sinks, tables
 
@@ -339,7 +339,7 @@ def workbook_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_dir(spark, "late_deliveries")
+    out = state_dir(spark, "late_deliveries", folder)
     streams.land_deliveries_stream(
         spark, tables.stream_path(folder, tables.WORKBOOK_FILES), out, os.path.join(out, "checkpoint")
     )
@@ -349,7 +349,7 @@ def late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 # Incremental runs ------------------------------------------------------------------
 
 def incremental_register_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    state = run_dir(spark, "incremental_register_ingest")
+    state = state_dir(spark, "incremental_register_ingest", folder)
     incremental.run_until_current(
         incremental.type_ingest_run,
         spark, tables.workbook_files(spark, folder), tables.type_rows(spark, folder), state,
@@ -358,7 +358,7 @@ def incremental_register_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_fleet_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    state = run_dir(spark, "incremental_fleet_refresh")
+    state = state_dir(spark, "incremental_fleet_refresh", folder)
     incremental.run_until_current(
         incremental.fleet_refresh_run,
         spark, tables.workbook_files(spark, folder), tables.fuel_rows(spark, folder),
@@ -370,7 +370,7 @@ def incremental_fleet_refresh(spark: SparkSession, folder: str) -> DataFrame:
 # Streams ---------------------------------------------------------------------------------
 
 def stream_fuel_totals(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_dir(spark, "stream_fuel_totals")
+    out = state_dir(spark, "stream_fuel_totals", folder)
     streams.fuel_totals_stream(
         spark, tables.stream_path(folder, tables.FUEL_SHEET_ROWS), out, os.path.join(out, "checkpoint")
     )
@@ -378,7 +378,7 @@ def stream_fuel_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_type_counts(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_dir(spark, "stream_type_counts")
+    out = state_dir(spark, "stream_type_counts", folder)
     streams.type_counts_stream(
         spark, tables.stream_path(folder, tables.TYPE_SHEET_ROWS), out, os.path.join(out, "checkpoint")
     )
@@ -386,7 +386,7 @@ def stream_type_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_fleet_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_dir(spark, "stream_fleet_estimate")
+    out = state_dir(spark, "stream_fleet_estimate", folder)
     streams.fleet_stream(
         spark,
         tables.stream_path(folder, tables.FUEL_SHEET_ROWS),
@@ -398,7 +398,7 @@ def stream_fleet_estimate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_first_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_dir(spark, "stream_first_deliveries")
+    out = state_dir(spark, "stream_first_deliveries", folder)
     streams.first_deliveries_stream(
         spark, tables.stream_path(folder, tables.WORKBOOK_FILES), out, os.path.join(out, "checkpoint")
     )

@@ -39,16 +39,9 @@ from fleetcross.sources.sheets import TYPE_CELLS, conform_type_table
 FUEL, TYPE = "F", "T"
 
 
-def register_lines(
-    fuel_rows: DataFrame, type_rows: DataFrame, type_cells: tuple[str | None, ...] | None = None
-) -> DataFrame:
-    """Lines of both registers that can reach the estimate, as (year, state, kind, label, qty).
-
-    Fuel lines need a year, a known state and a modelled label: the fuel
-    totals drop every other group. Type lines need a modelled type and a
-    state that is not a placeholder (a NULL state is kept).
-    """
-    fuel = ingest_fuel_register(fuel_rows).select(
+def fuel_register_lines(fuel_rows: DataFrame) -> DataFrame:
+    """Fuel lines that can reach the estimate: those with a year, a known state and a modelled label."""
+    return ingest_fuel_register(fuel_rows).select(
         "year", "state", F.lit(FUEL).alias("kind"), fuel_class("fuel").alias("label"), "qty"
     ).where(
         F.col("year").isNotNull()
@@ -56,11 +49,22 @@ def register_lines(
         & F.col("label").isNotNull()
         & known_state("state")
     )
-    cells = type_cells if type_cells is not None else TYPE_CELLS
-    types = conform_type_table(type_rows, strict=True, cells=cells).select(
+
+
+def type_register_lines(conformed: DataFrame) -> DataFrame:
+    """Type lines that can reach the estimate: a modelled type, and no placeholder state (a NULL state is kept)."""
+    return conformed.select(
         "year", "state", F.lit(TYPE).alias("kind"), F.col("vehicle_type").alias("label"), "qty"
     ).where(F.col("label").isin(list(vocab.MODELLED_TYPES)) & known_state("state"))
-    return fuel.unionByName(types)
+
+
+def register_lines(
+    fuel_rows: DataFrame, type_rows: DataFrame, type_cells: tuple[str | None, ...] | None = None
+) -> DataFrame:
+    """Lines of both registers that can reach the estimate, as (year, state, kind, label, qty)."""
+    cells = type_cells if type_cells is not None else TYPE_CELLS
+    types = type_register_lines(conform_type_table(type_rows, strict=True, cells=cells))
+    return fuel_register_lines(fuel_rows).unionByName(types)
 
 
 def _fuel(c: str) -> str:

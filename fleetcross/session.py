@@ -9,6 +9,7 @@ temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -78,6 +79,19 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "fleetcross", job, uuid.uuid4().hex)
 
 
+def state_dir(spark: SparkSession, job: str, inputs: str) -> str:
+    """The folder where ``job`` keeps its state over the tables in ``inputs``.
+
+    With the setting ``spark.fleetcross.state.dir``, a folder on shared storage,
+    every call for the same inputs gets the same folder and goes on where the
+    last one stopped. Without it, each call starts anew.
+    """
+    folder = spark.conf.get("spark.fleetcross.state.dir", None)
+    if not folder:
+        return run_dir(spark, job)
+    return os.path.join(folder, job, hashlib.sha256(inputs.encode()).hexdigest()[:16])
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write a small intermediate table to the shared checkpoint folder and read it back.
 

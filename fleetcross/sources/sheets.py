@@ -176,9 +176,13 @@ def resolved_rows(type_rows: DataFrame, strict: bool = True) -> DataFrame:
     With ``strict`` a data row whose workbook header does not resolve fails
     the job with an error naming the workbook.
     """
-    hm = header_map(type_rows).withColumnRenamed("source_file", "h_source_file")
-    data = type_rows.where(F.col("row_no") >= 2)
-    joined = data.join(hm, data.source_file == hm.h_source_file, "left").drop("h_source_file")
+    return with_roles(type_rows.where(F.col("row_no") >= 2), header_map(type_rows), strict)
+
+
+def with_roles(data: DataFrame, headers: DataFrame, strict: bool = True) -> DataFrame:
+    """Data rows with the role positions that ``headers`` (a ``header_map``) gives their workbook."""
+    hm = headers.withColumnRenamed("source_file", "h_source_file")
+    joined = data.join(hm, F.col("source_file") == F.col("h_source_file"), "left").drop("h_source_file")
     if strict:
         # A filter, not a column, so that column pruning cannot drop the check.
         joined = joined.where(
@@ -221,8 +225,12 @@ def conform_type_table(
     may mark positions that hold no role in any workbook as ``None`` (see
     ``role_cells``) so their column is not read.
     """
-    r = resolved_rows(type_rows, strict=strict)
-    return r.select(
+    return conformed(resolved_rows(type_rows, strict=strict), cells)
+
+
+def conformed(resolved: DataFrame, cells: tuple[str | None, ...] = TYPE_CELLS) -> DataFrame:
+    """The columns of ``conform_type_table`` from rows that have their role positions."""
+    return resolved.select(
         "source_file",
         "row_no",
         year_from_path("source_file").alias("year"),

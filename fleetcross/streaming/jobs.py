@@ -1,67 +1,46 @@
 """Streaming jobs over the register tables and the delivery log.
 
-Every job writes through ``foreachBatch`` into folders keyed by the batch id,
-overwriting that batch's folder, so a batch replayed after a restart replaces
-its own output instead of adding to it. With the stream's checkpoint (offsets
-and operator state) this gives each row exactly one effect across stops and
-restarts.
-
-* Fuel totals use Spark's streaming aggregation: per (year, state, class) it
-  keeps the line count, the count of readable counts and their sum, and emits
-  changed groups each batch (update mode). The table's value per group is the
-  latest emitted one, and the strict rule (one unreadable count voids the
-  total) is applied on read.
-* Type rows need their workbook's header, which may arrive after the data.
-  A per-workbook state (``applyInPandasWithState``) keeps the header's role
-  positions and holds data rows only until the header is known; a workbook's
-  held rows are bounded by the workbook. Resolved rows leave as partial sums
-  per batch, and the table is the sum over batches.
-* The fleet stream adds, after each batch, a recomputation of every touched
-  year from the partial sums (a year's factor ties its states together) and
-  overwrites those year partitions.
+Each batch merges its own sums into the table that the batch before left, and
+writes the result to a folder named by the batch id. A batch replayed after a
+restart starts from the same earlier table and replaces its own folder, so each
+row counts exactly once. These tables have one row per group (year, state and
+label, or workbook), however many lines have arrived.
+
+* Type rows need their workbook's header, which may arrive after the data. Rows
+  without one are stored as waiting. Each batch joins its new rows to all known
+  headers, and the rows that wait to the headers that just arrived.
+* The fleet stream then recomputes every year that the batch touched (a year's
+  factor ties its states together) and overwrites those year partitions.
 """
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from fleetcross.functions import vocab
-from fleetcross.functions.columns import (
-    cell,
-    fuel_class,
-    known_state,
-    parse_decimal,
-    pick_position,
-    year_from_path,
-)
+
+from fleetcross.functions.columns import year_from_path
 from fleetcross.plans import fleet as fleet_plan
 from fleetcross.plans.quality import late_deliveries
 from fleetcross.sources import sheets, sinks
 from fleetcross.sources.tables import SCHEMAS
 
 FUEL, TYPE = fleet_plan.FUEL, fleet_plan.TYPE
-KEYS = ["kind", "year", "state", "label"]
 
-PARTIAL_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("year", T.IntegerType()),
-    T.StructField("state", T.StringType()),
-    T.StructField("label", T.StringType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("known", T.LongType()),
-    T.StructField("total", T.DoubleType()),
-])
+# ``changed_in`` is the last batch that added to the group.
+SUMS = "kind string, year int, state string, label string, n long, known long, total double, changed_in long"
+HEADERS = (
+    "source_file string, state_col int, type_col int, qty_col int, municipality_col int, "
+    "municipality_like_col int, ok boolean"
+)
+TYPE_ROWS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["type_sheet_rows"])
+FIRST_DELIVERIES = "register string, source_file string, first struct<delivered_at:timestamp,file_id:bigint>, deliveries long"
 
 
-def table_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None):
+def table_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of a register table's files under ``path`` (a folder or glob)."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
@@ -69,190 +48,94 @@ def table_stream(spark: SparkSession, path: str, name: str, files_per_batch: int
     return reader.parquet(path)
 
 
+def _run(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand everything that has arrived to ``write``, batch by batch."""
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+# Tables with a folder for each batch -----------------------------------------------------
+
 def _batch_path(folder: str, batch_id: int) -> str:
     return os.path.join(folder, f"batch_id={batch_id}")
 
 
-def _run(query_writer, checkpoint: str) -> None:
-    q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+def _start_table(spark: SparkSession, folder: str, schema: str) -> None:
+    """Give the first batch an empty table to start from."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(_batch_path(folder, -1))
+
+
+def _earlier_rows(spark: SparkSession, folder: str, schema: str, batch_id: int) -> DataFrame:
+    """What all batches before ``batch_id`` wrote."""
+    rows = spark.read.schema(f"{schema}, batch_id long").parquet(folder)
+    return rows.where(F.col("batch_id") < batch_id).drop("batch_id")
+
 
+def _latest(spark: SparkSession, folder: str, schema: str, before: int | None = None) -> DataFrame:
+    """The table as the last batch left it, or the last one before batch ``before``."""
+    files = spark.read.schema(schema).parquet(folder).inputFiles()
+    ids = {int(re.search(r"batch_id=(-?\d+)/", f)[1]) for f in files}
+    return spark.read.schema(schema).parquet(_batch_path(folder, max(i for i in ids if before is None or i < before)))
 
-# Fuel totals: built-in streaming aggregation -----------------------------------------
+
+def _merge_sums(lines: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Add the register lines of a batch to the sums so far; returns the stored result."""
+    spark = lines.sparkSession
+    new = fleet_plan.line_partials(lines).withColumn("changed_in", F.lit(batch_id).cast("long"))
+    merged = _latest(spark, folder, SUMS, batch_id).unionByName(new).groupBy(*fleet_plan.PARTIAL_KEYS).agg(
+        *[F.sum(c).alias(c) for c in ("n", "known", "total")], F.max("changed_in").alias("changed_in")
+    )
+    merged.write.mode("overwrite").parquet(_batch_path(folder, batch_id))
+    return spark.read.schema(SUMS).parquet(_batch_path(folder, batch_id))
+
+
+# Fuel totals -------------------------------------------------------------------------------
 
 def fuel_totals_stream(
     spark: SparkSession, fuel_path: str, out_dir: str, checkpoint: str,
     files_per_batch: int | None = None,
 ) -> None:
     """Keep fuel-class totals per (year, state) current from a stream of fuel sheet rows."""
-    rows = table_stream(spark, fuel_path, "fuel_sheet_rows", files_per_batch)
-    lines = rows.where(F.col("row_no") >= 2).select(
-        year_from_path("source_file").alias("year"),
-        cell("col1").alias("state"),
-        fuel_class(cell("col3")).alias("fuel"),
-        parse_decimal("col4").alias("qty"),
-    ).where(
-        F.col("year").isNotNull() & F.col("state").isNotNull()
-        & F.col("fuel").isNotNull() & known_state("state")
-    )
-    groups = lines.groupBy("year", "state", "fuel").agg(
-        F.count(F.lit(1)).alias("n"), F.count("qty").alias("known"), F.sum("qty").alias("total")
-    )
-    updates = os.path.join(out_dir, "updates")
+    sums = os.path.join(out_dir, "sums")
+    _start_table(spark, sums, SUMS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(updates, batch_id))
+        _merge_sums(fleet_plan.fuel_register_lines(batch), sums, batch_id)
 
-    _run(groups.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    _run(table_stream(spark, fuel_path, "fuel_sheet_rows", files_per_batch), write, checkpoint)
 
 
 def read_fuel_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest value of every group, with the strict rule and the NULL drop applied."""
-    updates = spark.read.parquet(os.path.join(out_dir, "updates"))
-    latest = updates.groupBy("year", "state", "fuel").agg(
-        F.max_by(F.struct("n", "known", "total"), "batch_id").alias("v")
-    )
-    qty = F.when(F.col("v.n") == F.col("v.known"), F.col("v.total"))
-    return latest.select("year", "state", "fuel", qty.alias("qty")).where(F.col("qty").isNotNull())
-
-
-# Per-workbook header state -------------------------------------------------------------
-
-_HELD_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("source_file", T.StringType()),
-    T.StructField("row_no", T.IntegerType()),
-    *[T.StructField(c, T.StringType()) for c in sheets.TYPE_CELLS],
-    T.StructField("state_col", T.IntegerType()),
-    T.StructField("label_col", T.IntegerType()),
-    T.StructField("qty_col", T.IntegerType()),
-    T.StructField("ok", T.BooleanType()),
-])
-_STATE_SCHEMA = T.StructType([
-    T.StructField("known", T.BooleanType()),
-    T.StructField("state_col", T.IntegerType()),
-    T.StructField("label_col", T.IntegerType()),
-    T.StructField("qty_col", T.IntegerType()),
-    T.StructField("ok", T.BooleanType()),
-    T.StructField("held", T.StringType()),
-])
-_CELLS = list(sheets.TYPE_CELLS)
-
-
-def _resolve_workbook(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Attach the workbook's role positions to its data rows, holding rows until known.
-
-    Fuel workbooks are positional and known at once; a type workbook is known
-    when its header row (row 1, already resolved to positions) has arrived.
-    """
-    kind, source_file = key
-    frame = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        known, state_col, label_col, qty_col, ok, held = state.get
-        held_rows = json.loads(held) if held else []
-    else:
-        known, state_col, label_col, qty_col, ok, held_rows = False, None, None, None, None, []
-    if kind == FUEL:
-        known, state_col, label_col, qty_col, ok = True, 1, 3, 4, True
-    header = frame[frame["row_no"] == 1]
-    if not known and len(header):
-        h = header.iloc[0]
-        known = True
-        state_col, label_col, qty_col, ok = (
-            None if pd.isna(h["h_state_col"]) else int(h["h_state_col"]),
-            None if pd.isna(h["h_type_col"]) else int(h["h_type_col"]),
-            None if pd.isna(h["h_qty_col"]) else int(h["h_qty_col"]),
-            bool(h["h_ok"]),
-        )
-    data = frame[frame["row_no"] >= 2]
-    cols = ["row_no", *_CELLS]
-    rows = [[None if pd.isna(v) else v for v in r] for r in data[cols].itertuples(index=False)]
-    rows = [[int(r[0]), *r[1:]] for r in rows]
-    if not known:
-        state.update((False, None, None, None, None, json.dumps(held_rows + rows)))
-        return
-    state.update((True, state_col, label_col, qty_col, ok, None))
-    out = held_rows + rows
-    if out:
-        result = pd.DataFrame(out, columns=cols)
-        result.insert(0, "source_file", source_file)
-        result.insert(0, "kind", kind)
-        result["state_col"], result["label_col"] = state_col, label_col
-        result["qty_col"], result["ok"] = qty_col, ok
-        yield result[[f.name for f in _HELD_SCHEMA.fields]]
-
-
-def resolved_stream(
-    spark: SparkSession, fuel_path: str | None, type_path: str | None,
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """Data rows of both registers with their workbook's role positions attached."""
-    parts = []
-    if type_path:
-        types = table_stream(spark, type_path, "type_sheet_rows", files_per_batch)
-        roles = sheets.header_roles(sheets.header_names())
-        is_header = F.col("row_no") == 1
-        parts.append(types.select(
-            F.lit(TYPE).alias("kind"), "source_file", "row_no", *_CELLS,
-            F.when(is_header, roles["state_col"]).alias("h_state_col"),
-            F.when(is_header, roles["type_col"]).alias("h_type_col"),
-            F.when(is_header, roles["qty_col"]).alias("h_qty_col"),
-            F.when(
-                is_header,
-                roles["state_col"].isNotNull() & roles["type_col"].isNotNull()
-                & roles["qty_col"].isNotNull(),
-            ).alias("h_ok"),
-        ))
-    if fuel_path:
-        fuels = table_stream(spark, fuel_path, "fuel_sheet_rows", files_per_batch)
-        parts.append(fuels.select(
-            F.lit(FUEL).alias("kind"), "source_file", "row_no", *sheets.FUEL_CELLS,
-            F.lit(None).cast("string").alias("col5"),
-            *[F.lit(None).cast(t).alias(n) for n, t in
-              [("h_state_col", "int"), ("h_type_col", "int"), ("h_qty_col", "int"), ("h_ok", "boolean")]],
-        ))
-    stream = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return stream.groupBy("kind", "source_file").applyInPandasWithState(
-        _resolve_workbook, _HELD_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    """The current totals; a group with an unreadable count has none."""
+    totals = fleet_plan.totals_from_partials(_latest(spark, os.path.join(out_dir, "sums"), SUMS))
+    return totals.select("year", "state", F.col("label").alias("fuel"), "qty").where(F.col("qty").isNotNull())
 
 
-def batch_partials(resolved: DataFrame) -> DataFrame:
-    """Partial sums per (kind, year, state, label) of a batch of resolved rows.
+# Type counts -------------------------------------------------------------------------------
 
-    Type rows from a workbook whose header does not resolve stop the batch
-    with an error naming the workbook, as the batch ingest does.
-    """
-    checked = resolved.where(
-        F.when(F.col("ok"), F.lit(True)).otherwise(
-            F.raise_error(F.concat(
-                F.lit("type workbook header does not resolve state, type and count: "),
-                F.col("source_file"),
-            )).cast("boolean")
-        )
-    )
-    raw_label = cell(pick_position("label_col", _CELLS))
-    label = F.when(F.col("kind") == FUEL, fuel_class(raw_label)).otherwise(raw_label)
-    lines = checked.select(
-        "kind",
-        year_from_path("source_file").alias("year"),
-        cell(pick_position("state_col", _CELLS)).alias("state"),
-        label.alias("label"),
-        parse_decimal(pick_position("qty_col", _CELLS)).alias("qty"),
-    )
-    fuel_ok = (
-        (F.col("kind") == FUEL) & F.col("year").isNotNull() & F.col("state").isNotNull()
-        & F.col("label").isNotNull()
-    )
-    type_ok = (F.col("kind") == TYPE) & F.col("label").isin(list(vocab.MODELLED_TYPES))
-    kept = lines.where((fuel_ok | type_ok) & known_state("state"))
-    return fleet_plan.line_partials(kept)
+def _start_waiting(spark: SparkSession, out_dir: str) -> None:
+    _start_table(spark, os.path.join(out_dir, "headers"), HEADERS)
+    _start_table(spark, os.path.join(out_dir, "waiting"), TYPE_ROWS)
 
 
-totals_from_partials = fleet_plan.totals_from_partials
-fleet_from_totals = fleet_plan.fleet_from_totals
+def _readable_type_lines(batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """Type lines whose header is known since this batch: its own, and earlier ones that waited.
+
+    A workbook whose header does not resolve stops the batch with an error
+    that names it, as the batch ingest does.
+    """
+    spark = batch.sparkSession
+    headers, waiting = os.path.join(out_dir, "headers"), os.path.join(out_dir, "waiting")
+    known = _earlier_rows(spark, headers, HEADERS, batch_id)
+    arrived = sheets.header_map(batch).dropDuplicates(["source_file"]).join(known, "source_file", "left_anti")
+    arrived.write.mode("overwrite").parquet(_batch_path(headers, batch_id))
+    arrived = spark.read.schema(HEADERS).parquet(_batch_path(headers, batch_id))
+    known = known.unionByName(arrived)
+    data = batch.where(F.col("row_no") >= 2)
+    data.join(known, "source_file", "left_anti").write.mode("overwrite").parquet(_batch_path(waiting, batch_id))
+    freed = _earlier_rows(spark, waiting, TYPE_ROWS, batch_id).join(arrived, "source_file", "left_semi")
+    rows = data.join(known, "source_file", "left_semi").unionByName(freed)
+    return fleet_plan.type_register_lines(sheets.conformed(sheets.with_roles(rows, known)))
 
 
 def type_counts_stream(
@@ -260,58 +143,50 @@ def type_counts_stream(
     files_per_batch: int | None = None,
 ) -> None:
     """Keep type counts current from a stream of type sheet rows."""
-    partials_dir = os.path.join(out_dir, "partials")
+    sums = os.path.join(out_dir, "sums")
+    _start_table(spark, sums, SUMS)
+    _start_waiting(spark, out_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch_partials(batch).write.mode("overwrite").parquet(_batch_path(partials_dir, batch_id))
+        _merge_sums(_readable_type_lines(batch, out_dir, batch_id), sums, batch_id)
 
-    _run(
-        resolved_stream(spark, None, type_path, files_per_batch).writeStream.foreachBatch(write),
-        checkpoint,
-    )
+    _run(table_stream(spark, type_path, "type_sheet_rows", files_per_batch), write, checkpoint)
 
 
 def read_type_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    partials = spark.read.schema(PARTIAL_SCHEMA).parquet(os.path.join(out_dir, "partials"))
-    totals = totals_from_partials(partials)
+    """The current type counts."""
+    totals = fleet_plan.totals_from_partials(_latest(spark, os.path.join(out_dir, "sums"), SUMS))
     return totals.select("year", "state", F.col("label").alias("vehicle_type"), "qty")
 
 
+# Fleet ---------------------------------------------------------------------------------------
+
 def fleet_stream(
     spark: SparkSession, fuel_path: str, type_path: str, out_dir: str, checkpoint: str,
     files_per_batch: int | None = None,
 ) -> None:
     """Keep the fleet table current as rows of both registers arrive."""
-    partials_dir = os.path.join(out_dir, "partials")
-    fleet_dir = os.path.join(out_dir, "fleet")
+    sums = os.path.join(out_dir, "sums")
+    _start_table(spark, sums, SUMS)
+    _start_waiting(spark, out_dir)
+    fuels = table_stream(spark, fuel_path, "fuel_sheet_rows", files_per_batch).withColumn("kind", F.lit(FUEL))
+    types = table_stream(spark, type_path, "type_sheet_rows", files_per_batch).withColumn("kind", F.lit(TYPE))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        path = _batch_path(partials_dir, batch_id)
-        batch_partials(batch).write.mode("overwrite").partitionBy("year").parquet(path)
-        # The touched years are a handful of values bounded by the calendar.
-        years = [r.year for r in session.read.schema(PARTIAL_SCHEMA).parquet(path).select("year").distinct().collect()]
-        if not years:
-            return
-        known = [y for y in years if y is not None]
-        in_touched = F.col("year").isin(known)
-        if len(known) < len(years):
-            in_touched = in_touched | F.col("year").isNull()
-        # Partials are partitioned by year, so only the touched years are read.
-        every = session.read.schema(PARTIAL_SCHEMA).parquet(partials_dir).where(in_touched)
-        fleet = fleet_from_totals(totals_from_partials(every))
+        fuel_lines = fleet_plan.fuel_register_lines(batch.where(F.col("kind") == FUEL))
+        type_rows = batch.where(F.col("kind") == TYPE).drop("kind")
+        lines = fuel_lines.unionByName(_readable_type_lines(type_rows, out_dir, batch_id))
+        last_change = F.max("changed_in").over(Window.partitionBy("year"))
+        touched = _merge_sums(lines, sums, batch_id).withColumn("last_change", last_change).where(F.col("last_change") == batch_id)
+        fleet = fleet_plan.fleet_from_totals(fleet_plan.totals_from_partials(touched))
         (
             fleet.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("year")
-            .parquet(fleet_dir)
+            .parquet(os.path.join(out_dir, "fleet"))
         )
 
-    _run(
-        resolved_stream(spark, fuel_path, type_path, files_per_batch)
-        .writeStream.foreachBatch(write),
-        checkpoint,
-    )
+    _run(fuels.unionByName(types, allowMissingColumns=True), write, checkpoint)
 
 
 def read_fleet(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -322,30 +197,27 @@ def read_fleet(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def first_deliveries_stream(spark: SparkSession, files_path: str, out_dir: str, checkpoint: str) -> None:
     """Keep the first delivery of each workbook name current from the delivery log."""
-    files = table_stream(spark, files_path, "workbook_files")
-    groups = files.groupBy("register", "source_file").agg(
-        F.min(F.struct("delivered_at", "file_id")).alias("first"),
-        F.count(F.lit(1)).alias("deliveries"),
-    )
-    updates = os.path.join(out_dir, "updates")
+    first = os.path.join(out_dir, "first")
+    _start_table(spark, first, FIRST_DELIVERIES)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(updates, batch_id))
+        new = batch.select(
+            "register", "source_file", F.struct("delivered_at", "file_id").alias("first"), F.lit(1).cast("long").alias("deliveries")
+        )
+        merged = _latest(batch.sparkSession, first, FIRST_DELIVERIES, batch_id).unionByName(new)
+        merged = merged.groupBy("register", "source_file").agg(F.min("first").alias("first"), F.sum("deliveries").alias("deliveries"))
+        merged.write.mode("overwrite").parquet(_batch_path(first, batch_id))
 
-    _run(groups.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    _run(table_stream(spark, files_path, "workbook_files"), write, checkpoint)
 
 
 def read_first_deliveries(spark: SparkSession, out_dir: str) -> DataFrame:
-    updates = spark.read.parquet(os.path.join(out_dir, "updates"))
-    latest = updates.groupBy("register", "source_file").agg(
-        F.max_by(F.struct("first", "deliveries"), "batch_id").alias("v")
-    )
-    return latest.select(
+    return _latest(spark, os.path.join(out_dir, "first"), FIRST_DELIVERIES).select(
         "register", "source_file",
-        F.col("v.first.file_id").alias("file_id"),
-        F.col("v.first.delivered_at").alias("delivered_at"),
+        F.col("first.file_id").alias("file_id"),
+        F.col("first.delivered_at").alias("delivered_at"),
         year_from_path("source_file").alias("year"),
-        (F.col("v.deliveries") - 1).alias("redeliveries"),
+        (F.col("deliveries") - 1).alias("redeliveries"),
     )
 
 
@@ -357,7 +229,7 @@ def land_deliveries_stream(spark: SparkSession, files_path: str, out_dir: str, c
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(landed, batch_id))
 
-    _run(files.writeStream.foreachBatch(write), checkpoint)
+    _run(files, write, checkpoint)
 
 
 def read_late_deliveries(spark: SparkSession, out_dir: str) -> DataFrame:

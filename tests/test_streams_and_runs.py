@@ -8,6 +8,7 @@ after its data rows.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -16,6 +17,7 @@ from conftest import fuel_rows, type_rows
 
 from pyspark.sql import functions as F
 
+from fleetcross import jobs
 from fleetcross.operators.ingest import ingest_type_register
 from fleetcross.plans import fleet as fleet_plan
 from fleetcross.plans import incremental
@@ -106,6 +108,34 @@ def test_fuel_stream_equals_batch(spark, registers):
     assert diff(_rows(streams.read_fuel_totals(spark, out)), _rows(want)) == []
 
 
+def test_replayed_batch_changes_nothing(spark, registers):
+    base, _, type_glob = _stream_inputs(spark, registers)
+    out, ck = os.path.join(base, "out"), os.path.join(base, "ck")
+    streams.type_counts_stream(spark, type_glob, out, ck, files_per_batch=1)
+    # Without the mark that the last batch is done, the next run plays it again.
+    last = max((x for x in os.listdir(os.path.join(ck, "commits")) if x.isdigit()), key=int)
+    done = [last, f".{last}.crc"]
+    shutil.copytree(ck, ck + "2", ignore=lambda folder, _: done if folder.endswith("commits") else [])
+    streams.type_counts_stream(spark, type_glob, out, ck + "2", files_per_batch=1)
+    assert diff(_rows(streams.read_type_counts(spark, out)), _rows(Stages(*registers).type_counts)) == []
+
+
+def test_registered_stream_goes_on_where_it_stopped(spark, registers):
+    _, types = registers
+    folder = tempfile.mkdtemp(prefix="run-")
+    table = os.path.join(folder, "type_sheet_rows.parquet")
+    spark.conf.set("spark.fleetcross.state.dir", tempfile.mkdtemp(prefix="run-"))
+    try:
+        types.where(types.source_file == TYPE_FILE_A).coalesce(1).write.parquet(table)
+        first = _rows(jobs.stream_type_counts(spark, folder))
+        types.where(types.source_file == TYPE_FILE_B).coalesce(1).write.mode("append").parquet(table)
+        second = _rows(jobs.stream_type_counts(spark, folder))
+    finally:
+        spark.conf.unset("spark.fleetcross.state.dir")
+    assert 0 < len(first) < len(second)
+    assert diff(second, _rows(Stages(*registers).type_counts)) == []
+
+
 def _deliveries(spark):
     import datetime as dt
 
