@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcross.llm.components import connected_components
 from fleetcross.llm.tables import stored
 
 _MARKS = re.compile(r"^(?:\x20?>)+\x20?")
@@ -58,6 +57,22 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def first_messages(replies: DataFrame) -> DataFrame:
+    """(message_id, thread_id): where the chain of each message in ``replies(message_id, reply_to)`` begins.
+
+    Each message answers one earlier message at most. Every round doubles how
+    far back a message sees, so a thread of n messages takes about log2(n)
+    rounds, each with one row for each reply.
+    """
+    seen = replies.select("message_id", F.col("reply_to").alias("thread_id"))
+    while True:
+        further = seen.select(F.col("message_id").alias("thread_id"), F.col("thread_id").alias("before"))
+        joined = seen.join(further, "thread_id", "left")
+        seen = stored(joined.select("message_id", F.coalesce("before", "thread_id").alias("thread_id"), F.col("before").isNotNull().alias("moved")), "threads")
+        if seen.where("moved").isEmpty():
+            return seen.drop("moved")
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Threads of ``messages(message_id, text)``, whose ids rise with time.
 
@@ -75,6 +90,5 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     said = parsed.where("message_id is not null").select("message_id", F.explode("said").alias("hash")).groupBy("hash").agg(F.min("message_id").alias("source"))
     quotes = parsed.select("message_id", F.inline("quoted")).join(said, "hash").where("source < message_id")
     replies = stored(quotes.groupBy("message_id").agg(F.min(F.struct("level", (-F.col("source")).alias("back"))).alias("best")).select("message_id", (-F.col("best.back")).alias("reply_to")), "replies")
-    threads = connected_components(replies.select(F.col("message_id").alias("u"), F.col("reply_to").alias("v"))).select(F.col("node").alias("message_id"), F.col("component").alias("thread_id"))
-    rows = parsed.select("message_id", "text").join(replies, "message_id", "left").join(threads, "message_id", "left")
+    rows = parsed.select("message_id", "text").join(replies, "message_id", "left").join(first_messages(replies), "message_id", "left")
     return rows.select(F.coalesce("thread_id", "message_id").alias("thread_id"), "message_id", "reply_to", "text")
