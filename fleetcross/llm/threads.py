@@ -62,15 +62,18 @@ def first_messages(replies: DataFrame) -> DataFrame:
 
     Each message answers one earlier message at most. Every round doubles how
     far back a message sees, so a thread of n messages takes about log2(n)
-    rounds, each with one row for each reply.
+    rounds. Messages that see the beginning take no further part, so one long
+    thread does not make the short ones go through all its rounds.
     """
-    seen = replies.select("message_id", F.col("reply_to").alias("thread_id"))
+    seeking = replies.select("message_id", F.col("reply_to").alias("thread_id"))
+    done = seeking.limit(0)
     while True:
-        further = seen.select(F.col("message_id").alias("thread_id"), F.col("thread_id").alias("before"))
-        joined = seen.join(further, "thread_id", "left")
+        further = done.union(seeking).select(F.col("message_id").alias("thread_id"), F.col("thread_id").alias("before"))
+        joined = seeking.join(further, "thread_id", "left")
         seen = stored(joined.select("message_id", F.coalesce("before", "thread_id").alias("thread_id"), F.col("before").isNotNull().alias("moved")), "threads")
-        if seen.where("moved").isEmpty():
-            return seen.drop("moved")
+        done, seeking = done.union(seen.where("not moved").drop("moved")), seen.where("moved").drop("moved")
+        if seeking.isEmpty():
+            return done
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
