@@ -33,7 +33,7 @@ CHARACTER_CLASSES = ("[a-z]+", "[A-Z]+", "[^\\x00-\\x7F]+", "[.,;:!?'\"()-]+", "
 MIN_CHARACTERS = 100  # for the character classes
 MIN_JUDGED_WORDS = 60  # for the common words
 MAX_CHARACTER_DISTANCE = 0.35
-MAX_WORD_DISTANCE = 0.6
+MAX_WORD_DISTANCE = 0.22  # two in a thousand texts of prose are further away; a text without common words is at about 0.27
 
 
 def words_of(text: Column) -> Column:
