@@ -30,7 +30,7 @@ COMMON_WORDS = {
 # Characters that a class takes from what the classes before it left; the rest is the last class.
 CHARACTER_CLASSES = ("[a-z]+", "[A-Z]+", "[^\\x00-\\x7F]+", "[.,;:!?'\"()-]+", "[0-9]+")
 
-MIN_CHARACTERS = 100  # for the character classes
+MIN_CHARACTERS = 200  # for the character classes; in shorter texts one telephone number weighs too much
 MIN_JUDGED_WORDS = 60  # for the common words
 MAX_CHARACTER_DISTANCE = 0.35
 MAX_WORD_DISTANCE = 0.22  # two in a thousand texts of prose are further away; a text without common words is at about 0.27
@@ -97,7 +97,7 @@ def _total(counts: Column) -> Column:
 
 
 def language_references(rows: DataFrame) -> DataFrame:
-    """Both histograms summed over all documents of each language: at most one row per word list and one more."""
+    """Both histograms summed over all documents of each language, and of those without one: a row for each."""
     sizes = {"characters": len(CHARACTER_CLASSES) + 1, "usual_words": 1 + max(len(x.split()) for x in COMMON_WORDS.values())}
     sums = [F.array(*(F.sum(F.get(name, F.lit(i)).cast("double")) for i in range(n))).alias(f"all_{name}") for name, n in sizes.items()]
     return rows.groupBy("language").agg(*sums)
@@ -123,20 +123,25 @@ def quality_rules(docs: DataFrame, columns: list[str] | None = None) -> DataFram
     ``base_failed``: under 20 words, or over 30 % of the words in repeated
     eight-word windows. ``kept``: neither that nor a histogram far from its
     language. A null or empty text has no words and fails. A language without
-    a word list, or none, is judged by its characters, together with all
-    others of that kind. Rows are judged one by one, so repeated rows get
-    equal verdicts. Texts are read once: their counts are stored, summed by
-    language, and compared with the sums.
+    a word list is judged by its characters alone. So is a text without a
+    language, by those of the language that it is nearest to. Rows are judged
+    one by one, so repeated rows get equal verdicts. Texts are read once:
+    their counts are stored, summed by language, and compared with the sums.
     """
-    language = F.when(F.col("lang").isin(*COMMON_WORDS), F.col("lang")).otherwise("other")
-    rows = docs.select(F.struct(*(columns or docs.columns)).alias("doc"), "text", language.alias("language"), words_of(F.col("text")).alias("words"))
+    rows = docs.select(F.struct(*(columns or docs.columns)).alias("doc"), "text", F.col("lang").alias("language"), words_of(F.col("text")).alias("words"))
     rows = with_histograms(with_counts(rows.withColumn("letters", F.array_join("words", ""))))
     rows = stored(rows.select("doc", "language", "characters", "usual_words", *COUNTS), "quality")
-    # One row for each word list and one for the rest: a few rows at any size.
-    rows = rows.join(F.broadcast(language_references(rows)), "language")
+    # One row for each language: a few rows at any size.
+    references = stored(language_references(rows), "languages")
+    named = references.where("language is not null").agg(F.collect_list("all_characters").alias("named"))
+    references = references.withColumnRenamed("language", "of").crossJoin(F.broadcast(named))
+    rows = rows.join(F.broadcast(references), F.col("language").eqNullSafe(F.col("of")))
+    nearest = F.array_min(F.transform("named", lambda x: divergence(F.col("characters"), x)))
+    # Where no text has a language, all are compared with each other.
+    distance = F.when(F.col("language").isNull() & (F.size("named") > 0), nearest).otherwise(divergence(F.col("characters"), F.col("all_characters")))
     rows = rows.withColumns(
         {
-            "character_distance": F.when(F.col("word_chars") >= MIN_CHARACTERS, divergence(F.col("characters"), F.col("all_characters"))),
+            "character_distance": F.when(F.col("word_chars") >= MIN_CHARACTERS, distance),
             "word_distance": F.when(F.col("n_words") >= MIN_JUDGED_WORDS, divergence(F.col("usual_words"), F.col("all_usual_words"))),
         }
     )
