@@ -24,7 +24,7 @@ SCOPE = 400  # characters between parts of one credential
 CLEAR = ("assign", "access", "hex")
 KINDS = (*CLEAR, "key", "short", "endpoint")
 # What completes each weak part.
-COMPLEMENTS = {"key": ("access",), "short": ("access", "hex"), "endpoint": CLEAR}
+COMPLEMENTS = {"key": ("access", "endpoint"), "short": ("access", "hex", "endpoint"), "endpoint": (*CLEAR, "key", "short")}
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -32,25 +32,36 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _KEY = re.compile(r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
 _MIXED = tuple(map(re.compile, ("[a-z]", "[A-Z]", "[0-9]")))  # a key has some of each
 _ENDPOINT = re.compile(r"""(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|s3)://[^\s"'<>]+|\b(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.:-]+""")
-# Every clear part holds one of these; texts without them are not searched.
-_ANY = r"AKIA|[0-9a-f]{16}|(?i:password|passwd|secret|token|api_?key)"
+# Every part but an endpoint holds one of these; texts without them are not searched.
+_ANY = r"AKIA|[0-9a-f]{16}|[A-Za-z0-9+/]{40}|(?i:password|passwd|secret|token|api_?key)"
 
-_FOUND = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64())]))
-_SCHEMA = "array<struct<kind:int,start:bigint,end:bigint>>"
+_FOUND = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64()), ("shared", pa.bool_())]))
+_SCHEMA = "array<struct<kind:int,start:bigint,end:bigint,shared:boolean>>"
 
 
-def parts(text: str) -> list[tuple[int, int, int]]:
-    """(kind, start, end) of all clear and weak parts of one text, in code points; none without a clear part."""
+def parts(text: str) -> list[tuple[int, int, int, bool]]:
+    """(kind, start, end, shared) of all parts of one text, in code points; none where no part could complete another.
+
+    ``shared`` tells that the part overlaps an endpoint, like a long path in a link.
+    """
     found = []
     for m in _ASSIGN.finditer(text):
         found.append((0 if len(m[2]) >= 12 else 4, *m.span()))
     found += [(1, *m.span()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 18]
     found += [(2, *m.span()) for m in _HEX.finditer(text)]
-    if all(kind >= len(CLEAR) for kind, *_ in found):
-        return []
     found = [x for x in found if x[0] != 4 or x[2] - x[1] > 10]
-    found += [(3, *m.span()) for m in _KEY.finditer(text) if all(x.search(m[0]) for x in _MIXED)] + [(5, *m.span()) for m in _ENDPOINT.finditer(text)]
-    return sorted(found, key=lambda x: (x[1], x[0]))
+    found += [(3, *m.span()) for m in _KEY.finditer(text) if all(x.search(m[0]) for x in _MIXED)]
+    if not found:
+        return []
+    endpoints = [m.span() for m in _ENDPOINT.finditer(text)]
+    if not endpoints and all(kind >= len(CLEAR) for kind, *_ in found):
+        return []
+    rows, at = [(5, *x, False) for x in endpoints], 0
+    for kind, start, end in sorted(found, key=lambda x: x[1]):
+        while at < len(endpoints) and endpoints[at][1] <= start:
+            at += 1
+        rows.append((kind, start, end, at < len(endpoints) and endpoints[at][0] < end))
+    return sorted(rows, key=lambda x: (x[1], x[0]))
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +69,7 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = batch.column("text")
         likely = pc.fill_null(pc.match_substring_regex(texts, _ANY), False).to_pylist()
         found = [parts(texts[i].as_py()) if some else [] for i, some in enumerate(likely)]
-        rows = pa.array([[dict(zip(("kind", "start", "end"), x, strict=True)) for x in row] for row in found], _FOUND)
+        rows = pa.array([[dict(zip(("kind", "start", "end", "shared"), x, strict=True)) for x in row] for row in found], _FOUND)
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("content"), rows], ["id", "content", "parts"])
 
 
@@ -66,22 +77,26 @@ def _linked(found: DataFrame) -> DataFrame:
     """``id, content, weak``: the weak parts with a complementary part at most ``SCOPE`` characters away.
 
     Both sides meet in cells of ``SCOPE`` characters, a weak part in the cells
-    that its scope touches.
+    that its scope touches. A weak part that overlaps an endpoint belongs to a link,
+    so no endpoint completes it, nor does it complete one.
     """
     each = found.where(F.exists("parts", lambda x: x["kind"] >= len(CLEAR))).select("id", "content", F.explode("parts").alias("part"))
-    each = each.select("id", "content", "part", *(F.col("part")[c].alias(c) for c in ("kind", "start", "end")))
-    clear = each.where(F.col("kind") < len(CLEAR)).select(
+    each = each.select("id", "content", "part", *(F.col("part")[c].alias(c) for c in ("kind", "start", "end", "shared")))
+    others = each.select(
         "id", "content", F.explode(F.sequence(F.floor(F.col("start") / SCOPE), F.floor(F.col("end") / SCOPE))).alias("cell"),
-        F.col("kind").alias("by"), F.col("start").alias("a"), F.col("end").alias("b"),
+        F.col("kind").alias("by"), F.col("start").alias("a"), F.col("end").alias("b"), F.col("shared").alias("by_shared"),
     )
     cells = F.sequence(F.floor((F.col("start") - SCOPE) / SCOPE), F.floor((F.col("end") + SCOPE) / SCOPE))
     weak = each.where(F.col("kind") >= len(CLEAR)).withColumn("cell", F.explode(cells))
     completes = F.lit(False)
-    for kind, others in COMPLEMENTS.items():
-        completes |= (F.col("kind") == KINDS.index(kind)) & F.col("by").isin([KINDS.index(x) for x in others])
+    for kind, by in COMPLEMENTS.items():
+        completes |= (F.col("kind") == KINDS.index(kind)) & F.col("by").isin([KINDS.index(x) for x in by])
+    # Clear parts in a link still complete an endpoint.
+    endpoint, weak_by = KINDS.index("endpoint"), F.col("by") >= len(CLEAR)
+    completes &= ~(weak_by & ((F.col("by") == endpoint) & F.col("shared") | (F.col("kind") == endpoint) & F.col("by_shared")))
     apart = (F.col("a") <= F.col("end") + SCOPE) & (F.col("b") >= F.col("start") - SCOPE)
     own = (F.col("a") < F.col("end")) & (F.col("b") > F.col("start"))  # the same characters complete nothing
-    return weak.join(clear, ["id", "content", "cell"]).where(completes & apart & ~own).groupBy("id", "content").agg(F.collect_set("part").alias("weak"))
+    return weak.join(others, ["id", "content", "cell"]).where(completes & apart & ~own).groupBy("id", "content").agg(F.collect_set("part").alias("weak"))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
