@@ -15,6 +15,7 @@ from fleetcross.llm.packing import pack_by_length
 from fleetcross.llm.quality import quality_rules
 from fleetcross.llm.secrets import redact_secrets
 from fleetcross.llm.tables import stored
+from fleetcross.llm.tokens import token_counts, tokenizer_file
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,8 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give each document its padded batch; a byte is a token, and each document has an end token."""
-    return pack_by_length(docs, F.octet_length("text") + 1).select("doc.*", "length", "padded_length", "batch", "place")
+    """Give each document its padded batch by its tokens; each document has an end token."""
+    return pack_by_length(token_counts(docs, tokenizer_file()), F.col("n_tokens") + 1).select("doc.doc.*", "length", "padded_length", "batch", "place")
 
 
 STAGES = [

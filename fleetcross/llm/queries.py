@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcross.llm import language, minhash, mixing, neighbours, packing, quality, repeats, secrets, wavelet
+from fleetcross.llm import language, minhash, mixing, neighbours, packing, quality, repeats, secrets, tokens, wavelet
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,10 +23,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def length_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Padded batches of all documents; a byte is a token, and each document has an end token."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    packed = packing.pack_by_length(docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("n")), F.col("n"))
-    return packed.select("doc.doc_id", "length", "padded_length", "batch", "place")
+    """Padded batches of all documents by their tokens; each document has an end token."""
+    docs = tokens.token_counts(_table(spark, folder, "documents").select("doc_id", "text"), tokens.tokenizer_file(), ["doc_id"])
+    return packing.pack_by_length(docs, F.col("n_tokens") + 1).select("doc.doc.doc_id", "length", "padded_length", "batch", "place")
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,8 +48,7 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Place, size and checksum of each document's token ids, read back from the files written."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return wavelet.read_tokens(wavelet.write_tokens(_table(spark, folder, "documents"), tokenizer, end_id=2))
+    return wavelet.read_tokens(wavelet.write_tokens(_table(spark, folder, "documents"), tokens.tokenizer_file(), end_id=2))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

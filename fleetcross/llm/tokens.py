@@ -7,13 +7,18 @@ piece is encoded once, and the ids are put together again.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from fleetcross.llm.textblocks import span_hashes, text_bytes
+from fleetcross.llm.tables import stored
+from fleetcross.llm.textblocks import slices, span_hashes, text_bytes
 
 # First bytes of what may follow a blank at a cut: visible ASCII, and two-byte letters that are no white space.
 _STARTS = np.zeros(256, bool)
@@ -94,3 +99,25 @@ class Encoder:
 def encoder(path: str) -> Encoder:
     """The encoder of this process for a tokenizer file."""
     return Encoder(path)
+
+
+def tokenizer_file() -> str:
+    """The tokenizer of production settings, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def _count(batches: Iterator[pa.RecordBatch], tokenizer: str, columns: list[str]) -> Iterator[pa.RecordBatch]:
+    for batch in (part for whole in batches for part in slices(whole, "text")):
+        _, first = encoder(tokenizer).encode(batch.column("text"))
+        doc = pa.StructArray.from_arrays([batch.column(x) for x in columns], fields=[batch.schema.field(x) for x in columns])
+        yield pa.RecordBatch.from_arrays([doc, pa.array(np.diff(first), pa.int64())], ["doc", "n_tokens"])
+
+
+def token_counts(docs: DataFrame, tokenizer: str, columns: list[str] | None = None) -> DataFrame:
+    """Each row's ``columns`` (all by default) as the struct ``doc``, with ``n_tokens`` of its ``text``; a null text has none.
+
+    The counts are stored, so that later steps do not encode the texts again.
+    """
+    columns = columns or docs.columns
+    schema = StructType([StructField("doc", docs.select(columns).schema), StructField("n_tokens", LongType())])
+    return stored(docs.mapInArrow(lambda b: _count(b, tokenizer, columns), schema), "token_counts")
