@@ -1,4 +1,4 @@
-"""Connected components of a link table by alternating large-star and small-star steps."""
+"""Connected components of a link table by alternating large-star and small-star steps, and ends of chains."""
 
 from __future__ import annotations
 
@@ -40,3 +40,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = stored(_small_star(_large_star(links)).where("u != v").distinct(), "links")
     stars = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return stars.union(stars.select(F.col("component").alias("node"), "component").distinct())
+
+
+def chain_ends(links: DataFrame) -> DataFrame:
+    """(node, end): where the chain that starts at each node of ``links(node, next)`` ends.
+
+    Each node has one next node at most, and no chain returns to itself.
+    Every round doubles how far a node sees, so a chain of n nodes takes about
+    log2(n) rounds. Nodes that see the end take no further part, so one long
+    chain does not make the short ones go through all its rounds.
+    """
+    seeking = links.select("node", F.col("next").alias("end"))
+    done = seeking.limit(0)
+    while True:
+        further = done.union(seeking).select(F.col("node").alias("end"), F.col("end").alias("beyond"))
+        joined = seeking.join(further, "end", "left")
+        seen = stored(joined.select("node", F.coalesce("beyond", "end").alias("end"), F.col("beyond").isNotNull().alias("moved")), "chains")
+        done, seeking = done.union(seen.where("not moved").drop("moved")), seen.where("moved").drop("moved")
+        if seeking.isEmpty():
+            return done

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetcross.llm.components import chain_ends
 from fleetcross.llm.tables import stored
 
 _MARKS = re.compile(r"^(?:\x20?>)+\x20?")
@@ -91,25 +92,6 @@ def quoted_messages(said: DataFrame) -> DataFrame:
     return found.where("level > 0 and source is not null").select("message_id", "level", "source")
 
 
-def first_messages(replies: DataFrame) -> DataFrame:
-    """(message_id, thread_id): where the chain of each message in ``replies(message_id, reply_to)`` begins.
-
-    Each message answers one earlier message at most. Every round doubles how
-    far back a message sees, so a thread of n messages takes about log2(n)
-    rounds. Messages that see the beginning take no further part, so one long
-    thread does not make the short ones go through all its rounds.
-    """
-    seeking = replies.select("message_id", F.col("reply_to").alias("thread_id"))
-    done = seeking.limit(0)
-    while True:
-        further = done.union(seeking).select(F.col("message_id").alias("thread_id"), F.col("thread_id").alias("before"))
-        joined = seeking.join(further, "thread_id", "left")
-        seen = stored(joined.select("message_id", F.coalesce("before", "thread_id").alias("thread_id"), F.col("before").isNotNull().alias("moved")), "threads")
-        done, seeking = done.union(seen.where("not moved").drop("moved")), seen.where("moved").drop("moved")
-        if seeking.isEmpty():
-            return done
-
-
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Threads of ``messages(message_id, text)``, whose ids rise with time.
 
@@ -126,5 +108,6 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     ), "messages")
     quotes = quoted_messages(parsed.where("message_id is not null").select("message_id", F.inline("passages")))
     replies = stored(quotes.groupBy("message_id").agg(F.min(F.struct("level", (-F.col("source")).alias("back"))).alias("best")).select("message_id", (-F.col("best.back")).alias("reply_to")), "replies")
-    rows = parsed.select("message_id", "text").join(replies, "message_id", "left").join(first_messages(replies), "message_id", "left")
+    threads = chain_ends(replies.toDF("node", "next")).toDF("message_id", "thread_id")
+    rows = parsed.select("message_id", "text").join(replies, "message_id", "left").join(threads, "message_id", "left")
     return rows.select(F.coalesce("thread_id", "message_id").alias("thread_id"), "message_id", "reply_to", "text")
