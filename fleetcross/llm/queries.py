@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcross.llm import language, minhash, mixing, neighbours, packing, quality, repeats, secrets, tokens, wavelet
+from fleetcross.llm import language, minhash, mixing, neighbours, packing, personal, quality, repeats, secrets, tokens, wavelet
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +61,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of all pages, learnt from the documents that have one."""
     return language.identify_languages(_table(spark, folder, "pages"), *language.train(_table(spark, folder, "documents")))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in all documents."""
+    found = personal.find_personal_data(_table(spark, folder, "documents"))
+    names = F.array(*map(F.lit, personal.KINDS))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.get(names, x["label"] - 1), x["start"].cast("string"), x["end"].cast("string"))), ",")
+
+    labels = F.col("certain.label")
+    counts = [(F.size(labels) - F.size(F.array_remove(labels, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(personal.KINDS[:4], 1)]
+    return found.select("doc_id", *counts, F.sha2(written(F.col("certain")), 256).alias("base_sha256"), written(F.array_sort(F.concat("certain", "linked"))).alias("spans"))
