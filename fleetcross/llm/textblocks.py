@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 21
+BLOCK_BYTES = 128  # of a span that is hashed at once
 
 # White space between words: blank, tab, line feed, vertical tab, form feed, return.
 _IS_SPACE = np.zeros(256, dtype=bool)
@@ -91,11 +92,29 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
-    """A 64-bit hash of each byte span; equal spans have equal hashes wherever they stand."""
+    """A 64-bit hash of each byte span; equal spans have equal hashes wherever they stand.
+
+    Sums of bytes times powers of one base tell short spans apart, but not all
+    long ones, so those are hashed block by block.
+    """
     up, down = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * up[:-1], out=sums[1:])
-    return _mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+    def block(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return _mixed((sums[last] - sums[first]) * down[first] + (last - first).astype(np.uint64))
+
+    longer = np.flatnonzero(ends - starts > BLOCK_BYTES)
+    if not len(longer):
+        return block(starts, ends)
+    at = np.minimum(ends, starts + BLOCK_BYTES)
+    total, at = block(starts, at), at[longer]
+    while len(longer):
+        end = np.minimum(ends[longer], at + BLOCK_BYTES)
+        total[longer] = _mixed(total[longer] * _BASE + block(at, end))
+        going = end < ends[longer]
+        longer, at = longer[going], end[going]
+    return total
 
 
 def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
