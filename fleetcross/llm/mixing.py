@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcross.llm.quality import words_of
-from fleetcross.llm.tables import stored, with_running_total
+from fleetcross.llm.tables import named, stored, with_running_total
 
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
@@ -125,7 +125,7 @@ def mix_sources(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     order = F.xxhash64(F.lit(SEED), "doc_id", F.length("text"))
     name = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
     rows = docs.select(
-        F.struct(*(columns or docs.columns)).alias("doc"), name.alias("name"), F.col("source").alias("of"), order.alias("order"), F.size(words_of(F.col("text"))).cast("long").alias("size")
+        F.struct(*named(columns or docs.columns)).alias("doc"), name.alias("name"), F.col("source").alias("of"), order.alias("order"), F.size(words_of(F.col("text"))).cast("long").alias("size")
     )
     sizes = stored(rows.groupBy("name").agg(F.first("of").alias("source"), F.sum("size").alias("source_size")), "sources")
     targets = stored(source_targets(sizes), "targets")

@@ -8,14 +8,21 @@ token budget allows.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from fleetcross.llm.tables import with_running_total
+from fleetcross.llm.tables import broadcast_up_to, stored
 
 BUCKETS = 32
 BUDGET = 1 << 20
+MOST_OFFSETS = 4_000_000  # rows of 24 bytes that are broadcast; with more, rows are joined by shuffling
 STEPS = 6  # lengths are binned to 2**STEPS steps in each power of two, so a padded text grows by under 2 %
 
 
@@ -48,24 +55,54 @@ def best_bounds(bounds: np.ndarray, counts: np.ndarray, buckets: int) -> list[in
     return chosen[::-1]
 
 
+def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the partition and the number of rows with the same bound that come before in it."""
+    part, seen = TaskContext.get().partitionId(), Counter()
+    for batch in batches:
+        bounds, which, counts = np.unique(batch.column("bound").to_numpy(), return_inverse=True, return_counts=True)
+        order, number = np.argsort(which, kind="stable"), np.empty(len(which), np.int64)
+        before = np.array([seen[x] for x in bounds.tolist()], np.int64)
+        number[order] = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts - before, counts)
+        seen.update(dict(zip(bounds.tolist(), counts.tolist(), strict=True)))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(which), part)), pa.array(number)], [*batch.schema.names, "part", "number"])
+
+
+def _offsets(counts: DataFrame) -> DataFrame:
+    """``part, bound, before``: how many rows of a padded length come before those of ``counts(part, bound, padded_length, n)``."""
+    here = Window.partitionBy("part", "padded_length")
+    inside = F.sum("n").over(here.orderBy("bound").rowsBetween(Window.unboundedPreceding, -1))
+    parts = counts.groupBy("padded_length", "part").agg(F.sum("n").alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("padded_length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.select("padded_length", "part", F.coalesce(earlier, F.lit(0)).alias("earlier"))
+    counts = counts.select("part", "bound", "padded_length", F.coalesce(inside, F.lit(0)).alias("inside"))
+    return counts.join(parts, ["padded_length", "part"]).select("part", "bound", (F.col("earlier") + F.col("inside")).alias("before"))
+
+
 def pack_by_length(docs: DataFrame, length: Column, buckets: int = BUCKETS, budget: int = BUDGET) -> DataFrame:
     """Each row of ``docs`` as the struct ``doc`` with ``length, padded_length, batch, place``.
 
     Rows of one (padded_length, batch) are a batch: padded, they take at most
     ``budget`` tokens, unless a single text is longer; such a text is a batch
-    of its own. A null length counts as 0 and 0 is padded to 0. The histogram
-    that reaches the driver has at most 64 bins for each power of two.
+    of its own. A null length counts as 0 and 0 is padded to 0. Repeated rows
+    and rows of equal length get places of their own. The histogram that
+    reaches the driver has at most 64 bins for each power of two.
+
+    Rows are stored once, numbered within their partition; a table of how many
+    rows of each bound a partition holds then gives each row its place.
     """
     rows = docs.select(F.struct("*").alias("doc"), F.coalesce(length, F.lit(0)).cast("long").alias("length"))
     rows = rows.withColumn("bound", binned("length"))
-    histogram = sorted(rows.groupBy("bound").count().collect())
-    if not histogram:
-        return rows.select("doc", "length", F.col("bound").alias("padded_length"), F.lit(0).cast("long").alias("batch"), F.lit(0).cast("long").alias("place"))
-    bounds = best_bounds(np.array([r[0] for r in histogram]), np.array([r[1] for r in histogram]), buckets)
+    schema = StructType([*rows.schema.fields, StructField("part", LongType()), StructField("number", LongType())])
+    rows = stored(rows.mapInArrow(_number, schema), "lengths")
+    counts = stored(rows.groupBy("part", "bound").agg(F.count("*").alias("n")), "length_counts")
+    histogram = sorted(counts.groupBy("bound").agg(F.sum("n")).collect())
+    bounds = best_bounds(np.array([r[0] for r in histogram]), np.array([r[1] for r in histogram]), buckets) if histogram else [0]
     padded = F.lit(bounds[-1])
     for bound in reversed(bounds[:-1]):
         padded = F.when(F.col("bound") <= bound, F.lit(bound)).otherwise(padded)
-    rows = rows.select("doc", "length", padded.cast("long").alias("padded_length"), F.xxhash64("doc").alias("order"), F.lit(1).alias("one"))
-    rows = with_running_total(rows, "padded_length", "order", "one", "number")
+    padded = padded.cast("long").alias("padded_length")
+    offsets = stored(_offsets(counts.select("part", "bound", padded, "n")), "length_offsets")
+    rows = rows.join(broadcast_up_to(MOST_OFFSETS, offsets), ["part", "bound"])
     room = F.greatest(F.lit(1), F.floor(F.lit(budget) / F.greatest("padded_length", F.lit(1))))
+    rows = rows.select("doc", "length", padded, (F.col("number") + F.col("before")).alias("number"))
     return rows.select("doc", "length", "padded_length", F.floor(F.col("number") / room).alias("batch"), (F.col("number") % room).alias("place"))

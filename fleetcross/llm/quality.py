@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetcross.llm.tables import stored
+from fleetcross.llm.tables import named, stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 MIN_WORDS = 20
@@ -128,13 +128,13 @@ def quality_rules(docs: DataFrame, columns: list[str] | None = None) -> DataFram
     one by one, so repeated rows get equal verdicts. Texts are read once:
     their counts are stored, summed by language, and compared with the sums.
     """
-    rows = docs.select(F.struct(*(columns or docs.columns)).alias("doc"), "text", F.col("lang").alias("language"), words_of(F.col("text")).alias("words"))
+    rows = docs.select(F.struct(*named(columns or docs.columns)).alias("doc"), "text", F.col("lang").alias("language"), words_of(F.col("text")).alias("words"))
     rows = with_histograms(with_counts(rows.withColumn("letters", F.array_join("words", ""))))
     rows = stored(rows.select("doc", "language", "characters", "usual_words", *COUNTS), "quality")
     # One row for each language: a few rows at any size.
     references = stored(language_references(rows), "languages")
-    named = references.where("language is not null").agg(F.collect_list("all_characters").alias("named"))
-    references = references.withColumnRenamed("language", "of").crossJoin(F.broadcast(named))
+    pools = references.where("language is not null").agg(F.collect_list("all_characters").alias("named"))
+    references = references.withColumnRenamed("language", "of").crossJoin(F.broadcast(pools))
     rows = rows.join(F.broadcast(references), F.col("language").eqNullSafe(F.col("of")))
     nearest = F.array_min(F.transform("named", lambda x: divergence(F.col("characters"), x)))
     # Where no text has a language, all are compared with each other.

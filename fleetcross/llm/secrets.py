@@ -16,10 +16,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetcross.llm.tables import broadcast_up_to, stored
 from fleetcross.llm.textblocks import slices
 
+KEY = ["id", "no_id", "content"]  # of a row: its doc_id, whether that is null, and a hash of the text
 SCOPE = 400  # characters between parts of one credential
 CLEAR = ("assign", "access", "hex")
 KINDS = (*CLEAR, "key", "short", "endpoint")
@@ -70,20 +72,20 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         likely = pc.fill_null(pc.match_substring_regex(texts, _ANY), False).to_pylist()
         found = [parts(texts[i].as_py()) if some else [] for i, some in enumerate(likely)]
         rows = pa.array([[dict(zip(("kind", "start", "end", "shared"), x, strict=True)) for x in row] for row in found], _FOUND)
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("content"), rows], ["id", "content", "parts"])
+        yield pa.RecordBatch.from_arrays([*map(batch.column, KEY), rows], [*KEY, "parts"])
 
 
 def _linked(found: DataFrame) -> DataFrame:
-    """``id, content, weak``: the weak parts with a complementary part at most ``SCOPE`` characters away.
+    """``weak`` by ``KEY``: the weak parts with a complementary part at most ``SCOPE`` characters away.
 
     Both sides meet in cells of ``SCOPE`` characters, a weak part in the cells
     that its scope touches. A weak part that overlaps an endpoint belongs to a link,
     so no endpoint completes it, nor does it complete one.
     """
-    each = found.where(F.exists("parts", lambda x: x["kind"] >= len(CLEAR))).select("id", "content", F.explode("parts").alias("part"))
-    each = each.select("id", "content", "part", *(F.col("part")[c].alias(c) for c in ("kind", "start", "end", "shared")))
+    each = found.where(F.exists("parts", lambda x: x["kind"] >= len(CLEAR))).select(*KEY, F.explode("parts").alias("part"))
+    each = each.select(*KEY, "part", *(F.col("part")[c].alias(c) for c in ("kind", "start", "end", "shared")))
     others = each.select(
-        "id", "content", F.explode(F.sequence(F.floor(F.col("start") / SCOPE), F.floor(F.col("end") / SCOPE))).alias("cell"),
+        *KEY, F.explode(F.sequence(F.floor(F.col("start") / SCOPE), F.floor(F.col("end") / SCOPE))).alias("cell"),
         F.col("kind").alias("by"), F.col("start").alias("a"), F.col("end").alias("b"), F.col("shared").alias("by_shared"),
     )
     cells = F.sequence(F.floor((F.col("start") - SCOPE) / SCOPE), F.floor((F.col("end") + SCOPE) / SCOPE))
@@ -96,7 +98,11 @@ def _linked(found: DataFrame) -> DataFrame:
     completes &= ~(weak_by & ((F.col("by") == endpoint) & F.col("shared") | (F.col("kind") == endpoint) & F.col("by_shared")))
     apart = (F.col("a") <= F.col("end") + SCOPE) & (F.col("b") >= F.col("start") - SCOPE)
     own = (F.col("a") < F.col("end")) & (F.col("b") > F.col("start"))  # the same characters complete nothing
-    return weak.join(others, ["id", "content", "cell"]).where(completes & apart & ~own).groupBy("id", "content").agg(F.collect_set("part").alias("weak"))
+    return weak.join(others, [*KEY, "cell"]).where(completes & apart & ~own).groupBy(*KEY).agg(F.collect_set("part").alias("weak"))
+
+
+def _key() -> list[Column]:
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), F.col("doc_id").isNull().alias("no_id"), F.xxhash64("text").alias("content")]
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -107,8 +113,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     points, the end exclusive. A null or empty text has none. ``content`` is
     a hash of the text, which tells rows apart that share a doc_id.
     """
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"), F.xxhash64("text").alias("content"), "text")
-    found = stored(texts.mapInArrow(_search, f"id long, content long, parts {_SCHEMA}"), "secrets")
+    found = stored(docs.select(*_key(), "text").mapInArrow(_search, f"id long, no_id boolean, content long, parts {_SCHEMA}"), "secrets")
 
     def ordered(spans: Column) -> Column:
         by_start = F.array_sort(F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end"))))
@@ -116,8 +121,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     clear = F.filter("parts", lambda x: x["kind"] < len(CLEAR))
     every = F.concat(clear, F.coalesce("weak", F.array().cast(_SCHEMA)))
-    rows = found.join(_linked(found), ["id", "content"], "left")
-    return rows.select(F.nullif("id", F.lit(-1)).alias("doc_id"), "content", ordered(clear).alias("clear"), ordered(every).alias("all_parts"))
+    rows = found.join(_linked(found), KEY, "left")
+    return rows.select(F.when(~F.col("no_id"), F.col("id")).alias("doc_id"), "content", ordered(clear).alias("clear"), ordered(every).alias("all_parts"))
 
 
 def spans_text(spans: str) -> Column:
@@ -143,12 +148,14 @@ def _redact(batches: Iterator[pa.RecordBatch], mark: str) -> Iterator[pa.RecordB
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every credential replaced by ``mark``; all rows and columns stay."""
-    found = find_secrets(docs).where(F.size("all_parts") > 0).select(F.coalesce("doc_id", F.lit(-1)).alias("id"), "content", F.col("all_parts").alias("spans")).dropDuplicates(["id", "content"])
-    rows = docs.select(F.struct("*").alias("doc"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"), F.xxhash64("text").alias("content"))
-    rows = rows.join(broadcast_up_to(200_000, stored(found, "redactions")), ["id", "content"], "left")
+    """``docs`` with every credential replaced by ``mark``; all rows and columns stay.
+
+    A null or empty text stays as it is, and repeated rows are redacted alike.
+    """
+    found = find_secrets(docs).where(F.size("all_parts") > 0).select("doc_id", "content", F.col("all_parts").alias("spans"))
+    found = found.select(*_key()[:2], "content", "spans").dropDuplicates(KEY)
+    rows = docs.select(F.struct("*").alias("doc"), *_key()).join(broadcast_up_to(200_000, stored(found, "redactions")), KEY, "left")
     clean = rows.where("spans is null").select("doc.*")
-    held = rows.where("spans is not null").select("doc", F.col("doc.text").alias("text"), "spans").mapInArrow(
-        lambda b: _redact(b, mark), f"doc {docs.select(F.struct('*').alias('doc')).schema['doc'].dataType.simpleString()}, text string"
-    )
+    held = rows.where("spans is not null").select("doc", F.col("doc.text").alias("text"), "spans")
+    held = held.mapInArrow(lambda b: _redact(b, mark), StructType(held.schema.fields[:2]))
     return clean.unionByName(held.select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*"))

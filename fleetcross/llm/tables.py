@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcross.session import run_dir
@@ -21,6 +21,33 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def named(columns: list[str]) -> list[Column]:
+    """The columns of these names, whatever characters a name holds."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in columns]
+
+
+def free_names(wanted: list[str], taken: list[str]) -> list[str]:
+    """``wanted`` names, each with as many underscores after it as it takes to differ from those ``taken``."""
+    used, free = {name.lower() for name in taken}, []
+    for name in wanted:
+        while name.lower() in used:
+            name += "_"
+        free.append(name)
+        used.add(name.lower())
+    return free
+
+
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``id, doc``: each row of ``docs`` as a struct with an id that no other row has.
+
+    That is its doc_id if all rows have one of their own; otherwise rows get
+    new ids and are stored with them, so that every later step sees the same.
+    """
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("doc"))
+    every, distinct = rows.agg(F.count("*"), F.count_distinct("id")).first()
+    return rows if every == distinct else stored(rows.withColumn("id", F.monotonically_increasing_id()), "row_ids")
+
+
 def broadcast_up_to(rows: int, df: DataFrame) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``rows`` rows; larger tables are joined by shuffling."""
     return F.broadcast(df) if df.count() <= rows else df

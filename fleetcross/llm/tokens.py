@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from fleetcross.llm.tables import stored
+from fleetcross.llm.tables import named
 from fleetcross.llm.textblocks import slices, span_hashes, text_bytes
 
 # First bytes of what may follow a blank at a cut: visible ASCII, and two-byte letters that are no white space.
@@ -114,10 +114,7 @@ def _count(batches: Iterator[pa.RecordBatch], tokenizer: str, columns: list[str]
 
 
 def token_counts(docs: DataFrame, tokenizer: str, columns: list[str] | None = None) -> DataFrame:
-    """Each row's ``columns`` (all by default) as the struct ``doc``, with ``n_tokens`` of its ``text``; a null text has none.
-
-    The counts are stored, so that later steps do not encode the texts again.
-    """
+    """Each row's ``columns`` (all by default) as the struct ``doc``, with ``n_tokens`` of its ``text``; a null text has none."""
     columns = columns or docs.columns
-    schema = StructType([StructField("doc", docs.select(columns).schema), StructField("n_tokens", LongType())])
-    return stored(docs.mapInArrow(lambda b: _count(b, tokenizer, columns), schema), "token_counts")
+    schema = StructType([StructField("doc", docs.select(named(columns)).schema), StructField("n_tokens", LongType())])
+    return docs.mapInArrow(lambda b: _count(b, tokenizer, columns), schema)
