@@ -106,10 +106,10 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _count(batches: Iterator[pa.RecordBatch], tokenizer: str, columns: list[str]) -> Iterator[pa.RecordBatch]:
-    for batch in (part for whole in batches for part in slices(whole, "text")):
-        _, first = encoder(tokenizer).encode(batch.column("text"))
-        doc = pa.StructArray.from_arrays([batch.column(x) for x in columns], fields=[batch.schema.field(x) for x in columns])
+def _count(batches: Iterator[pa.RecordBatch], tokenizer: str, text: str, columns: list[str]) -> Iterator[pa.RecordBatch]:
+    for batch in (part for whole in batches for part in slices(whole, text)):
+        _, first = encoder(tokenizer).encode(batch.column(text))
+        doc = pa.StructArray.from_arrays(batch.columns[: len(columns)], names=columns)
         yield pa.RecordBatch.from_arrays([doc, pa.array(np.diff(first), pa.int64())], ["doc", "n_tokens"])
 
 
@@ -117,4 +117,7 @@ def token_counts(docs: DataFrame, tokenizer: str, columns: list[str] | None = No
     """Each row's ``columns`` (all by default) as the struct ``doc``, with ``n_tokens`` of its ``text``; a null text has none."""
     columns = columns or docs.columns
     schema = StructType([StructField("doc", docs.select(named(columns)).schema), StructField("n_tokens", LongType())])
-    return docs.mapInArrow(lambda b: _count(b, tokenizer, columns), schema)
+    # Numbered names, as Spark hands no column with a dot in its name to Python.
+    rows = [x.alias(f"c{i}") for i, x in enumerate(named([*columns, *({"text"} - set(columns))]))]
+    text = f"c{[*columns, 'text'].index('text')}"
+    return docs.select(rows).mapInArrow(lambda b: _count(b, tokenizer, text, columns), schema)
