@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetcross.llm.tables import broadcast_up_to, stored
+from fleetcross.llm.tokens import token_counts
 
 BUCKETS = 32
 BUDGET = 1 << 20
@@ -26,10 +27,10 @@ MOST_OFFSETS = 4_000_000  # rows of 24 bytes that are broadcast; with more, rows
 STEPS = 6  # lengths are binned to 2**STEPS steps in each power of two, so a padded text grows by under 2 %
 
 
-def binned(length: str) -> Column:
-    """The smallest bin bound that holds ``length``; lengths up to ``2**(STEPS + 1)`` are their own bound."""
-    step = F.expr(f"shiftleft(1L, greatest(0, cast(floor(log2(greatest({length}, 1))) as int) - {STEPS}))")
-    return (F.ceil(F.col(length) / step) * step).cast("long")
+def binned(lengths: np.ndarray) -> np.ndarray:
+    """The smallest bin bound that holds each length; lengths up to ``2**(STEPS + 1)`` are their own bound."""
+    step = np.int64(1) << np.maximum(0, np.frexp(np.maximum(lengths, 1))[1].astype(np.int64) - 1 - STEPS)
+    return -(-lengths // step) * step
 
 
 def best_bounds(bounds: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
@@ -55,16 +56,21 @@ def best_bounds(bounds: np.ndarray, counts: np.ndarray, buckets: int) -> list[in
     return chosen[::-1]
 
 
-def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the partition and the number of rows with the same bound that come before in it."""
+_NUMBERS = [StructField(name, LongType()) for name in ("length", "bound", "part", "number")]
+
+
+def _number(batches: Iterator[pa.RecordBatch], more: int = 0) -> Iterator[pa.RecordBatch]:
+    """Rows of (doc, length) with ``more`` added to each length, its bound, the partition, and how many rows with that bound come before in it."""
     part, seen = TaskContext.get().partitionId(), Counter()
     for batch in batches:
-        bounds, which, counts = np.unique(batch.column("bound").to_numpy(), return_inverse=True, return_counts=True)
+        lengths = batch.column(1).to_numpy() + more
+        bounds, which, counts = np.unique(binned(lengths), return_inverse=True, return_counts=True)
         order, number = np.argsort(which, kind="stable"), np.empty(len(which), np.int64)
         before = np.array([seen[x] for x in bounds.tolist()], np.int64)
         number[order] = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts - before, counts)
         seen.update(dict(zip(bounds.tolist(), counts.tolist(), strict=True)))
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(which), part)), pa.array(number)], [*batch.schema.names, "part", "number"])
+        columns = [lengths, bounds[which], np.full(len(which), part), number]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], ["doc", *(x.name for x in _NUMBERS)])
 
 
 def _offsets(counts: DataFrame) -> DataFrame:
@@ -86,14 +92,23 @@ def pack_by_length(docs: DataFrame, length: Column, buckets: int = BUCKETS, budg
     of its own. A null length counts as 0 and 0 is padded to 0. Repeated rows
     and rows of equal length get places of their own. The histogram that
     reaches the driver has at most 64 bins for each power of two.
-
-    Rows are stored once, numbered within their partition; a table of how many
-    rows of each bound a partition holds then gives each row its place.
     """
     rows = docs.select(F.struct("*").alias("doc"), F.coalesce(length, F.lit(0)).cast("long").alias("length"))
-    rows = rows.withColumn("bound", binned("length"))
-    schema = StructType([*rows.schema.fields, StructField("part", LongType()), StructField("number", LongType())])
-    rows = stored(rows.mapInArrow(_number, schema), "lengths")
+    return _packed(rows.mapInArrow(_number, StructType([rows.schema["doc"], *_NUMBERS])), buckets, budget)
+
+
+def pack_by_tokens(docs: DataFrame, tokenizer: str, columns: list[str] | None = None, ends: int = 1, buckets: int = BUCKETS, budget: int = BUDGET) -> DataFrame:
+    """Like ``pack_by_length`` with the tokens of ``text`` and ``ends`` end tokens as the length; ``doc`` holds ``columns``, all by default."""
+    return _packed(token_counts(docs, tokenizer, columns, lambda batches: _number(batches, ends), _NUMBERS), buckets, budget)
+
+
+def _packed(rows: DataFrame, buckets: int, budget: int) -> DataFrame:
+    """Batches of numbered ``rows``.
+
+    They are stored once; a table of how many rows of each bound a partition
+    holds then gives each row its place.
+    """
+    rows = stored(rows, "lengths")
     counts = stored(rows.groupBy("part", "bound").agg(F.count("*").alias("n")), "length_counts")
     histogram = sorted(counts.groupBy("bound").agg(F.sum("n")).collect())
     bounds = best_bounds(np.array([r[0] for r in histogram]), np.array([r[1] for r in histogram]), buckets) if histogram else [0]

@@ -24,8 +24,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def length_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Padded batches of all documents by their tokens; each document has an end token."""
-    docs = tokens.token_counts(_table(spark, folder, "documents").select("doc_id", "text"), tokens.tokenizer_file(), ["doc_id"])
-    return packing.pack_by_length(docs, F.col("n_tokens") + 1).select("doc.doc.doc_id", "length", "padded_length", "batch", "place")
+    packed = packing.pack_by_tokens(_table(spark, folder, "documents"), tokens.tokenizer_file(), ["doc_id"])
+    return packed.select("doc.doc_id", "length", "padded_length", "batch", "place")
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

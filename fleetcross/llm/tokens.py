@@ -8,7 +8,7 @@ piece is encoded once, and the ids are put together again.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -113,11 +113,21 @@ def _count(batches: Iterator[pa.RecordBatch], tokenizer: str, text: str, columns
         yield pa.RecordBatch.from_arrays([doc, pa.array(np.diff(first), pa.int64())], ["doc", "n_tokens"])
 
 
-def token_counts(docs: DataFrame, tokenizer: str, columns: list[str] | None = None) -> DataFrame:
-    """Each row's ``columns`` (all by default) as the struct ``doc``, with ``n_tokens`` of its ``text``; a null text has none."""
+def token_counts(
+    docs: DataFrame,
+    tokenizer: str,
+    columns: list[str] | None = None,
+    then: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
+    fields: Sequence[StructField] = (StructField("n_tokens", LongType()),),
+) -> DataFrame:
+    """Each row's ``columns`` (all by default) as the struct ``doc``, with ``n_tokens`` of its ``text``; a null text has none.
+
+    A task may work on with these rows at once: ``then`` maps them to rows of
+    ``doc`` and ``fields``.
+    """
     columns = columns or docs.columns
-    schema = StructType([StructField("doc", docs.select(named(columns)).schema), StructField("n_tokens", LongType())])
+    schema = StructType([StructField("doc", docs.select(named(columns)).schema), *fields])
     # Numbered names, as Spark hands no column with a dot in its name to Python.
     rows = [x.alias(f"c{i}") for i, x in enumerate(named([*columns, *({"text"} - set(columns))]))]
     text = f"c{[*columns, 'text'].index('text')}"
-    return docs.select(rows).mapInArrow(lambda b: _count(b, tokenizer, text, columns), schema)
+    return docs.select(rows).mapInArrow(lambda b: then(_count(b, tokenizer, text, columns)), schema)
