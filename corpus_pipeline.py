@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from fleetcross.llm.minhash import near_duplicates
 from fleetcross.llm.mixing import mixed_documents
-from fleetcross.llm.packing import pack_by_length
+from fleetcross.llm.packing import pack_by_tokens
 from fleetcross.llm.quality import quality_rules
 from fleetcross.llm.secrets import redact_secrets
 from fleetcross.llm.tables import free_names, stored, with_row_ids
-from fleetcross.llm.tokens import token_counts, tokenizer_file
+from fleetcross.llm.tokens import tokenizer_file
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,8 +47,8 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     ``docs`` has a column of that name, the new one ends in an underscore.
     """
     added = ["length", "padded_length", "batch", "place"]
-    packed = pack_by_length(token_counts(docs, tokenizer_file()), F.col("n_tokens") + 1)
-    return packed.select("doc.doc.*", *(F.col(old).alias(new) for old, new in zip(added, free_names(added, docs.columns), strict=True)))
+    packed = pack_by_tokens(docs, tokenizer_file())
+    return packed.select("doc.*", *(F.col(old).alias(new) for old, new in zip(added, free_names(added, docs.columns), strict=True)))
 
 
 STAGES = [
