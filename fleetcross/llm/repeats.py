@@ -10,8 +10,9 @@ minimizers and meet in one part. Neighbouring strings mostly share a
 minimizer and travel as one segment.
 
 1. Each chunk of documents names its segments by hash; each part answers which
-   of them have a minimizer that occurs more than once. Others cannot hold a
-   repeat. Of the chunks that hold the same segment, one is to send its text.
+   of them occur more than once or share their minimizer with another segment.
+   Others cannot hold a repeat. Only for those that share it strings have to be
+   compared: of the chunks that hold such a segment, one is to send its text.
 2. Each chunk sends that text as Burrows-Wheeler transforms, one for each part.
    Each part merges the transforms of all chunks by refining how they
    interleave: after h rounds suffixes are in the order of their first h bytes,
@@ -20,7 +21,10 @@ minimizer and travel as one segment.
 3. Each chunk learns the smallest document of every string it holds, and
    removes what smaller documents hold too.
 
-A passage that millions of documents share is one segment for each chunk.
+A passage that millions of documents share is one segment for each chunk. A
+phrase that stands between other words each time would give one part a segment
+for each document, so very frequent grams are minimizers only of strings that
+hold no other.
 """
 
 from __future__ import annotations
@@ -39,17 +43,27 @@ GRAM = 16  # bytes of a minimizer
 RUN = 64  # strings that one segment covers at most
 CHUNK_BYTES = 12_000_000
 PART_BYTES = 1_000_000  # text for each part; about a fifth of it repeats
+COUNTED = 64  # one in so many documents tells which grams are frequent
+MOST_SEGMENTS = 20_000  # of one minimizer in all documents; above that, its gram is a frequent one
+MOST_FREQUENT = 100_000  # frequent grams that are told apart; results do not depend on them
 _STEP = np.uint64(0xD1342543DE82EF95)
 _NO_ID = np.iinfo(np.int64).max
+_NO_GRAMS = np.zeros(0, np.uint64)
 
 
-def _minimizers(data: np.ndarray) -> np.ndarray:
-    """The smallest hash of the 16-byte grams in each string of 50 bytes."""
+def _minimizers(data: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The smallest hash of the 16-byte grams in each string of 50 bytes; the sorted ``frequent`` ones count as larger than all others."""
     hashes, size = BYTE_VALUES[data], 1
     while size < GRAM:
         hashes = hashes[:-size] * _STEP + (hashes[size:] ^ hashes[size:] >> np.uint64(29))
         size *= 2
-    least, size, grams = _mixed(hashes), 1, LENGTH - GRAM + 1
+    least, size, grams = _mixed(hashes) >> np.uint64(1), 1, LENGTH - GRAM + 1
+    if len(frequent):
+        likely = np.zeros(1 << 16, bool)
+        likely[frequent & np.uint64(0xFFFF)] = True
+        at = np.flatnonzero(likely[least & np.uint64(0xFFFF)])
+        at = at[frequent[np.minimum(np.searchsorted(frequent, least[at]), len(frequent) - 1)] == least[at]]
+        least[at] |= np.uint64(1 << 63)
     while size < grams:
         step = min(size, grams - size)
         least = np.minimum(least[:-step], least[step:])
@@ -57,11 +71,11 @@ def _minimizers(data: np.ndarray) -> np.ndarray:
     return least
 
 
-def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def segments(data: np.ndarray, offsets: np.ndarray, frequent: np.ndarray = _NO_GRAMS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(text, start, strings, minimizer) of the runs of strings in each text that share a minimizer."""
     if len(data) < LENGTH:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
-    least = _minimizers(data)
+    least = _minimizers(data, frequent)
     ends = np.zeros(len(data) + 1, bool)
     ends[offsets[1:]] = True
     # A string lies within one text if no text ends inside it.
@@ -78,10 +92,28 @@ def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
         number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         begin, count = np.repeat(begin, pieces) + number * RUN, np.repeat(count, pieces) - number * RUN
         count = np.minimum(count, RUN)
-    return np.searchsorted(offsets, begin, "right") - 1, begin, count, _mixed(least[begin])
+    return np.searchsorted(offsets, begin, "right") - 1, begin, count, least[begin]
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in (part for whole in batches for part in slices(whole, "text")):
+        grams, counts = np.unique(segments(*text_bytes(batch.column("text")))[3], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts, pa.int64())], ["gram", "n"])
+
+
+def frequent_grams(docs: DataFrame, most: int = MOST_SEGMENTS) -> np.ndarray:
+    """The minimizers with more than ``most`` segments in all ``docs``, by a count over one document in ``COUNTED``.
+
+    They only spread the work; the result is the same with any of them.
+    """
+    some = docs.where(F.pmod(F.xxhash64("text"), F.lit(COUNTED)) == 0).select("text")
+    counts = some.mapInArrow(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    rows = counts.where(F.col("n") * COUNTED > most).orderBy(F.desc("n"), "gram").limit(MOST_FREQUENT).collect()
+    return np.sort(np.array([row["gram"] for row in rows], np.int64).view(np.uint64))
 
 
 def _parts(keys: np.ndarray, parts: int) -> np.ndarray:
+    keys = _mixed(keys)
     return ((keys >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
 
 
@@ -104,11 +136,11 @@ def _table(rows: list[tuple], names: tuple[str, ...]) -> pa.Table:
     return pa.table({name: pa.array(column, kinds.get(name, pa.binary())) for name, column in zip(names, columns, strict=True)})
 
 
-def _name_segments(key: tuple, chunk: pa.Table, parts: int) -> pa.Table:
+def _name_segments(key: tuple, chunk: pa.Table, parts: int, frequent: np.ndarray) -> pa.Table:
     """Minimizer and hash of the segments of a chunk for each part; those that occur more than once in it stand twice."""
     keys, hashes = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
     for _, data, offsets in _texts(chunk):
-        _, begin, count, minimizer = segments(data, offsets)
+        _, begin, count, minimizer = segments(data, offsets, frequent)
         keys.append(minimizer)
         hashes.append(span_hashes(data, begin, begin + count + LENGTH - 1))
     hashes, first, counts = np.unique(np.concatenate(hashes), return_index=True, return_counts=True)
@@ -119,19 +151,21 @@ def _name_segments(key: tuple, chunk: pa.Table, parts: int) -> pa.Table:
 
 
 def _wanted_segments(group: pa.Table) -> pa.Table:
-    """For each chunk, the segments whose minimizer occurs more than once anywhere: those that it is to send, and others."""
+    """For each chunk, the segments that it is to send, and others that repeat or share their minimizer."""
     sent = [np.frombuffer(x, np.uint64) for x in group.column("hashes").to_pylist()]
-    _, key, counts = np.unique(np.frombuffer(b"".join(group.column("keys").to_pylist()), np.uint32), return_inverse=True, return_counts=True)
-    hashes, repeated = np.concatenate(sent), counts[key] > 1
-    own = np.zeros(len(hashes), bool)
-    own[np.unique(hashes, return_index=True)[1]] = True
+    hashes, first, which, times = np.unique(np.concatenate(sent), return_index=True, return_inverse=True, return_counts=True)
+    keys = np.frombuffer(b"".join(group.column("keys").to_pylist()), np.uint32)[first]
+    _, key, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    shared = counts[key] > 1
+    wanted, own = (shared | (times > 1))[which], np.zeros(len(which), bool)
+    own[first[shared]] = True
     part, rows, begin = group.column("part")[0].as_py(), [], 0
     for chunk, mine in zip(group.column("chunk").to_pylist(), sent, strict=True):
         here = slice(begin, begin + len(mine))
         begin += len(mine)
-        if repeated[here].any():
-            send = mine[repeated[here] & own[here]]
-            other = np.setdiff1d(mine[repeated[here]], send)
+        if wanted[here].any():
+            send = mine[own[here]]
+            other = np.setdiff1d(mine[wanted[here]], send)
             rows.append((part, chunk, send.tobytes(), other.tobytes()))
     return _table(rows, ("part", "chunk", "send", "other"))
 
@@ -172,7 +206,7 @@ def transform(strings: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.
     return np.where(at[rank] > 0, strings[owner[rank], at[rank] - 1], 0).astype(np.uint8), order
 
 
-def _send_segments(key: tuple, chunk: pa.Table, wanted: pa.Table) -> pa.Table:
+def _send_segments(key: tuple, chunk: pa.Table, wanted: pa.Table, frequent: np.ndarray) -> pa.Table:
     """For each part, the transform of the segments that this chunk sends, and the smallest document here of all that it holds.
 
     ``hashes`` and ``docs`` list the segments of the transform first, in its order.
@@ -193,7 +227,7 @@ def _send_segments(key: tuple, chunk: pa.Table, wanted: pa.Table) -> pa.Table:
     texts, width = np.zeros((int(sends.sum()), LENGTH + RUN), np.uint8), LENGTH + RUN
     row_of = np.cumsum(sends) - 1
     for ids, data, offsets in _texts(chunk):
-        text, begin, count, _ = segments(data, offsets)
+        text, begin, count, _ = segments(data, offsets, frequent)
         end = begin + count + LENGTH - 1
         hashes = span_hashes(data, begin, end)
         at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
@@ -246,23 +280,15 @@ def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndar
     return rows, differs, longer
 
 
-def _smallest_documents(group: pa.Table) -> pa.Table:
-    """For each segment that a chunk holds, the smallest document of its strings, as runs of (segment, first string, document)."""
-    bwt, held, docs = ([np.frombuffer(x, kind) for x in group.column(c).to_pylist()] for c, kind in (("bwt", np.uint8), ("hashes", np.uint64), ("docs", np.int64)))
+def _least_by_string(bwt: list[np.ndarray], least_doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of (segment, first string, smallest document) over the segments of the transforms, whose own smallest documents are given."""
     rows, differs, longer = merge(bwt, LENGTH)
     last, begins = np.concatenate(bwt), np.cumsum([0, *map(len, bwt)])
-    # Each segment of a transform has one end mark.
-    counts = [np.count_nonzero(x == 0) for x in bwt]
-    hashes = np.concatenate([x[:n] for x, n in zip(held, counts, strict=True)])
-    by_hash = np.argsort(hashes)
-    which = [by_hash[np.searchsorted(hashes, x, sorter=by_hash)] for x in held]
-    least_doc = np.full(len(hashes), _NO_ID)
-    np.minimum.at(least_doc, np.concatenate(which), np.concatenate(docs))
-    # End marks are the first rows of a transform; from there, longer suffixes lead through each segment.
-    at = np.concatenate([begin + np.arange(n) for begin, n in zip(begins[:-1], counts, strict=True)])
+    # Each segment of a transform has one end mark; end marks are its first rows. From there, longer suffixes lead through each segment.
+    at = np.concatenate([begin + np.arange(np.count_nonzero(x == 0)) for begin, x in zip(begins[:-1], bwt, strict=True)])
     owner, length = np.full(len(last), -1, np.int32), np.zeros(len(last), np.int32)
-    who, size = np.arange(len(hashes), dtype=np.int32), 0
-    sizes = np.zeros(len(hashes), np.int32)
+    who, size = np.arange(len(least_doc), dtype=np.int32), 0
+    sizes = np.zeros(len(least_doc), np.int32)
     while len(who):
         owner[at], length[at] = who, size
         sizes[who] = size
@@ -280,8 +306,26 @@ def _smallest_documents(group: pa.Table) -> pa.Table:
     owner, place, least = owner[rows][order], place[order], least[rows][order]
     new = np.ones(len(owner), bool)
     new[1:] = (owner[1:] != owner[:-1]) | (least[1:] != least[:-1])
-    owner, place, least = owner[new], place[new].astype(np.uint8), least[new]
-    bounds = np.searchsorted(owner, np.arange(len(hashes) + 1))
+    return owner[new], place[new], least[new]
+
+
+def _smallest_documents(group: pa.Table) -> pa.Table:
+    """For each segment that a chunk holds, the smallest document of its strings, as runs of (segment, first string, document)."""
+    bwt, held, docs = ([np.frombuffer(x, kind) for x in group.column(c).to_pylist()] for c, kind in (("bwt", np.uint8), ("hashes", np.uint64), ("docs", np.int64)))
+    hashes, which = np.unique(np.concatenate(held), return_inverse=True)
+    least_doc = np.full(len(hashes), _NO_ID)
+    np.minimum.at(least_doc, which, np.concatenate(docs))
+    which = np.split(which, np.cumsum([len(x) for x in held])[:-1])
+    compared = np.concatenate([mine[: np.count_nonzero(x == 0)] for mine, x in zip(which, bwt, strict=True)])
+    alone = np.setdiff1d(np.arange(len(hashes)), compared)
+    # A segment that shares no minimizer repeats as a whole or not at all.
+    owner, place, least = alone, np.zeros(len(alone), np.int64), least_doc[alone]
+    if len(compared):
+        found = _least_by_string([x for x in bwt if len(x)], least_doc[compared])
+        owner, place, least = (np.concatenate(x) for x in zip((owner, place, least), (compared[found[0]], *found[1:]), strict=True))
+        order = np.argsort(owner, kind="stable")
+        owner, place, least = owner[order], place[order], least[order]
+    place, bounds = place.astype(np.uint8), np.searchsorted(owner, np.arange(len(hashes) + 1))
     part, out = group.column("part")[0].as_py(), []
     for chunk, mine in zip(group.column("chunk").to_pylist(), which, strict=True):
         many = bounds[mine + 1] - bounds[mine]
@@ -293,14 +337,14 @@ def _smallest_documents(group: pa.Table) -> pa.Table:
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
-def _remove(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+def _remove(chunk: pa.Table, answers: pa.Table, frequent: np.ndarray) -> pa.Table:
     """Cut what smaller documents hold out of the texts of a chunk."""
     hashes, places, docs = (np.concatenate([np.zeros(0, kind), *(np.frombuffer(x, kind) for x in answers.column(c).to_pylist())]) for c, kind in (("hashes", np.uint64), ("places", np.uint8), ("docs", np.int64)))
     order = np.lexsort((places, hashes))
     hashes, places, docs = hashes[order], places[order].astype(np.int64), docs[order]
     out = []
     for ids, data, offsets in _texts(chunk):
-        text, begin, count, _ = segments(data, offsets)
+        text, begin, count, _ = segments(data, offsets, frequent)
         own = span_hashes(data, begin, begin + count + LENGTH - 1)
         low, high = np.searchsorted(hashes, own), np.searchsorted(hashes, own, "right")
         many = high - low
@@ -332,12 +376,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     other.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks, parts = max(1, total // CHUNK_BYTES), max(1, total // PART_BYTES)
+    chunks, parts, frequent = max(1, total // CHUNK_BYTES), max(1, total // PART_BYTES), frequent_grams(docs)
     ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
     texts = docs.select(F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(chunks)).alias("chunk"), ids.alias("id"), "text")
     by_chunk = texts.groupBy("chunk")
-    named = by_chunk.applyInArrow(lambda k, t: _name_segments(k, t, parts), "part long, chunk long, keys binary, hashes binary")
+    named = by_chunk.applyInArrow(lambda k, t: _name_segments(k, t, parts, frequent), "part long, chunk long, keys binary, hashes binary")
     wanted = named.groupBy("part").applyInArrow(_wanted_segments, "part long, chunk long, send binary, other binary")
-    sent = by_chunk.cogroup(wanted.groupBy("chunk")).applyInArrow(_send_segments, "part long, chunk long, bwt binary, hashes binary, docs binary")
+    sent = by_chunk.cogroup(wanted.groupBy("chunk")).applyInArrow(lambda k, t, w: _send_segments(k, t, w, frequent), "part long, chunk long, bwt binary, hashes binary, docs binary")
     answers = sent.groupBy("part").applyInArrow(_smallest_documents, "part long, chunk long, hashes binary, places binary, docs binary")
-    return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(_remove, "doc_id long, n_bytes long, removed array<struct<start:bigint,end:bigint>>, kept_bytes binary")
+    return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(lambda t, a: _remove(t, a, frequent), "doc_id long, n_bytes long, removed array<struct<start:bigint,end:bigint>>, kept_bytes binary")
