@@ -51,18 +51,23 @@ _NO_ID = np.iinfo(np.int64).max
 _NO_GRAMS = np.zeros(0, np.uint64)
 
 
-def _minimizers(data: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The smallest hash of the 16-byte grams in each string of 50 bytes; the sorted ``frequent`` ones count as larger than all others."""
+def _grams(data: np.ndarray) -> np.ndarray:
+    """A hash of the 16 bytes that start at each place."""
     hashes, size = BYTE_VALUES[data], 1
     while size < GRAM:
         hashes = hashes[:-size] * _STEP + (hashes[size:] ^ hashes[size:] >> np.uint64(29))
         size *= 2
-    least, size, grams = _mixed(hashes) >> np.uint64(1), 1, LENGTH - GRAM + 1
+    return _mixed(hashes) >> np.uint64(1)
+
+
+def _minimizers(data: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The smallest gram in each string of 50 bytes; the sorted ``frequent`` ones count as larger than all others."""
+    least, size, grams = _grams(data), 1, LENGTH - GRAM + 1
     if len(frequent):
         likely = np.zeros(1 << 16, bool)
         likely[frequent & np.uint64(0xFFFF)] = True
         at = np.flatnonzero(likely[least & np.uint64(0xFFFF)])
-        at = at[frequent[np.minimum(np.searchsorted(frequent, least[at]), len(frequent) - 1)] == least[at]]
+        at = at[np.isin(least[at], frequent)]
         least[at] |= np.uint64(1 << 63)
     while size < grams:
         step = min(size, grams - size)
@@ -95,21 +100,36 @@ def segments(data: np.ndarray, offsets: np.ndarray, frequent: np.ndarray = _NO_G
     return np.searchsorted(offsets, begin, "right") - 1, begin, count, least[begin]
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_grams(batches: Iterator[pa.RecordBatch], around: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """How many segments have each minimizer or, given some, how often each gram stands in their strings."""
     for batch in (part for whole in batches for part in slices(whole, "text")):
-        grams, counts = np.unique(segments(*text_bytes(batch.column("text")))[3], return_counts=True)
+        data, offsets = text_bytes(batch.column("text"))
+        _, begin, count, grams = segments(data, offsets)
+        if around is not None:
+            near = np.zeros(len(data) + 1, np.int64)
+            rows = np.isin(grams, around)
+            np.add.at(near, begin[rows], 1)
+            np.add.at(near, (begin + count + LENGTH - GRAM)[rows], -1)
+            grams = _grams(data)[np.flatnonzero(np.cumsum(near))] if rows.any() else _NO_GRAMS
+        grams, counts = np.unique(grams, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts, pa.int64())], ["gram", "n"])
 
 
 def frequent_grams(docs: DataFrame, most: int = MOST_SEGMENTS) -> np.ndarray:
-    """The minimizers with more than ``most`` segments in all ``docs``, by a count over one document in ``COUNTED``.
+    """The grams that would be minimizers of more than ``most`` segments in all ``docs``, by a count over one document in ``COUNTED``.
 
-    They only spread the work; the result is the same with any of them.
+    Those next to a frequent minimizer are counted as well, since one of them
+    would take its place. They only spread the work; the result is the same
+    with any of them.
     """
-    some = docs.where(F.pmod(F.xxhash64("text"), F.lit(COUNTED)) == 0).select("text")
-    counts = some.mapInArrow(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    rows = counts.where(F.col("n") * COUNTED > most).orderBy(F.desc("n"), "gram").limit(MOST_FREQUENT).collect()
-    return np.sort(np.array([row["gram"] for row in rows], np.int64).view(np.uint64))
+    some, found = docs.where(F.pmod(F.xxhash64("text"), F.lit(COUNTED)) == 0).select("text"), None
+    for _ in range(2):
+        counts = some.mapInArrow(lambda b, around=found: _count_grams(b, around), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+        rows = counts.where(F.col("n") * COUNTED > most).orderBy(F.desc("n"), "gram").limit(MOST_FREQUENT).collect()
+        found = np.sort(np.array([row["gram"] for row in rows], np.int64).view(np.uint64))
+        if not len(found):
+            break
+    return found
 
 
 def _parts(keys: np.ndarray, parts: int) -> np.ndarray:
