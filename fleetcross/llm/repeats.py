@@ -39,9 +39,10 @@ from pyspark.sql import functions as F
 from fleetcross.llm.textblocks import BYTE_VALUES, _mixed, slices, span_hashes, text_bytes
 
 LENGTH = 50  # bytes of a repeated string
-GRAM = 16  # bytes of a minimizer
+GRAM = 24  # bytes of a minimizer
 RUN = 64  # strings that one segment covers at most
 CHUNK_BYTES = 12_000_000
+SLICE_BYTES = 1 << 19  # of text looked at once, so that its hashes stay in a processor's cache
 PART_BYTES = 1_000_000  # text for each part; about a fifth of it repeats
 COUNTED = 64  # one in so many documents tells which grams are frequent
 MOST_SEGMENTS = 20_000  # of one minimizer in all documents; above that, its gram is a frequent one
@@ -52,11 +53,12 @@ _NO_GRAMS = np.zeros(0, np.uint64)
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
-    """A hash of the 16 bytes that start at each place."""
+    """A hash of the bytes of the gram that starts at each place."""
     hashes, size = BYTE_VALUES[data], 1
     while size < GRAM:
-        hashes = hashes[:-size] * _STEP + (hashes[size:] ^ hashes[size:] >> np.uint64(29))
-        size *= 2
+        step = min(size, GRAM - size)
+        hashes = hashes[:-step] * _STEP + (hashes[step:] ^ hashes[step:] >> np.uint64(29))
+        size += step
     return _mixed(hashes) >> np.uint64(1)
 
 
@@ -139,10 +141,25 @@ def _parts(keys: np.ndarray, parts: int) -> np.ndarray:
 
 def _texts(chunk: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(doc ids, bytes, offsets) of slices of a chunk."""
-    for batch in (part for whole in chunk.to_batches() for part in slices(whole, "text")):
+    for batch in (part for whole in chunk.to_batches() for part in slices(whole, "text", SLICE_BYTES)):
         yield batch.column("id").to_numpy(), *text_bytes(batch.column("text"))
 
 
+class _Finder:
+    """Looks hashes up in a sorted array of distinct ones; most of them are not in it and are sorted out by their first bits."""
+
+    def __init__(self, known: np.ndarray) -> None:
+        self.known, self.likely = known, np.zeros(1 << 20, bool)
+        self.likely[known >> np.uint64(44)] = True
+
+    def __call__(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(rows of ``hashes`` that are known, where)."""
+        rows = np.flatnonzero(self.likely[hashes >> np.uint64(44)])
+        at = np.minimum(np.searchsorted(self.known, hashes[rows]), len(self.known) - 1)
+        held = self.known[at] == hashes[rows]
+        return rows[held], at[held]
+
+
 def _by_part(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(parts, kind="stable")
     for rows in np.split(order, np.flatnonzero(np.diff(parts[order])) + 1):
@@ -243,16 +260,15 @@ def _send_segments(key: tuple, chunk: pa.Table, wanted: pa.Table, frequent: np.n
     known, sends, places = map(np.concatenate, (known, sends, places))
     order = np.argsort(known)
     known, sends, places = known[order], sends[order], places[order]
-    docs, seen = np.full(len(known), _NO_ID), np.zeros(len(known), bool)
+    docs, seen, find = np.full(len(known), _NO_ID), np.zeros(len(known), bool), _Finder(known)
     texts, width = np.zeros((int(sends.sum()), LENGTH + RUN), np.uint8), LENGTH + RUN
     row_of = np.cumsum(sends) - 1
     for ids, data, offsets in _texts(chunk):
         text, begin, count, _ = segments(data, offsets, frequent)
         end = begin + count + LENGTH - 1
         hashes = span_hashes(data, begin, end)
-        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-        held = known[at] == hashes
-        at, begin, end = at[held], begin[held], end[held]
+        held, at = find(hashes)
+        begin, end = begin[held], end[held]
         np.minimum.at(docs, at, ids[text[held]])
         new, first = np.unique(at, return_index=True)
         first = first[sends[new] & ~seen[new]]
@@ -362,15 +378,16 @@ def _remove(chunk: pa.Table, answers: pa.Table, frequent: np.ndarray) -> pa.Tabl
     hashes, places, docs = (np.concatenate([np.zeros(0, kind), *(np.frombuffer(x, kind) for x in answers.column(c).to_pylist())]) for c, kind in (("hashes", np.uint64), ("places", np.uint8), ("docs", np.int64)))
     order = np.lexsort((places, hashes))
     hashes, places, docs = hashes[order], places[order].astype(np.int64), docs[order]
-    out = []
+    known, first, runs = np.unique(hashes, return_index=True, return_counts=True)
+    find, out = _Finder(known), []
     for ids, data, offsets in _texts(chunk):
         text, begin, count, _ = segments(data, offsets, frequent)
         own = span_hashes(data, begin, begin + count + LENGTH - 1)
-        low, high = np.searchsorted(hashes, own), np.searchsorted(hashes, own, "right")
-        many = high - low
-        segment = np.repeat(np.arange(len(own)), many)
-        run = np.arange(len(segment)) - np.repeat(np.cumsum(many) - many, many) + low[segment]
-        final = run + 1 == high[segment]
+        held, at = find(own)
+        many = runs[at]
+        segment = np.repeat(held, many)
+        run = np.arange(len(segment)) - np.repeat(np.cumsum(many) - many - first[at], many)
+        final = run + 1 == np.repeat(first[at] + many, many)
         end = np.where(final, count[segment], places[np.minimum(run + 1, len(places) - 1)] if len(places) else 0)
         gone = docs[run] < ids[text[segment]]
         change = np.zeros(len(data) + 1, np.int64)
