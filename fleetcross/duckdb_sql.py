@@ -115,7 +115,7 @@ _CTES: dict[str, tuple[tuple[str, ...], str]] = {
     {_cell("CASE m.state_col WHEN 1 THEN col1 WHEN 2 THEN col2 WHEN 3 THEN col3 WHEN 4 THEN col4 WHEN 5 THEN col5 END")} AS state,
     {_cell("CASE m.type_col WHEN 1 THEN col1 WHEN 2 THEN col2 WHEN 3 THEN col3 WHEN 4 THEN col4 WHEN 5 THEN col5 END")} AS vehicle_type,
     {_num("CASE m.qty_col WHEN 1 THEN col1 WHEN 2 THEN col2 WHEN 3 THEN col3 WHEN 4 THEN col4 WHEN 5 THEN col5 END")} AS qty
-  FROM type_sheet_rows r JOIN header_map m ON r.source_file = m.source_file
+  FROM type_sheet_rows r LEFT JOIN header_map m ON r.source_file = m.source_file
   WHERE r.row_no >= 2"""),
     "type_counts_raw": (("type_conformed",), f"""
   SELECT year, state, vehicle_type, {_STRICT} AS qty
@@ -537,6 +537,36 @@ SELECT year, state, municipality, vehicle_type, {_STRICT} AS qty FROM (
 WHERE state IS NULL OR state NOT IN ({_PLACEHOLDERS})
 GROUP BY ALL"""
 
+_TYPE_LINES = f"""
+  SELECT {_year('source_file')} AS year, {_cell(_pick('state_col'))} AS state, {_cell(_pick('municipality_col'))} AS municipality,
+         {_cell(_pick('type_col'))} AS vehicle_type, {_num(_pick('qty_col'))} AS qty
+  FROM type_data"""
+
+FLEET_BY_MUNICIPALITY_SQL = _with("fleet", "type_data") + f"""
+, weights AS (
+  SELECT year, state, municipality, lower(replace(vehicle_type, ' ', '')) AS vehicle_type, {_STRICT} AS weight
+  FROM ({_TYPE_LINES}) WHERE vehicle_type IN ({_MODELLED}) GROUP BY ALL)
+, totals AS (
+  SELECT *, CASE WHEN count(weight) OVER g = count(*) OVER g THEN sum(weight) OVER g END AS total
+  FROM weights WINDOW g AS (PARTITION BY year, state, vehicle_type))
+SELECT f.year, f.state, w.municipality, f.vehicle_type, f.fuel, f.qty * w.weight / NULLIF(w.total, 0) + 0.0 AS qty
+FROM fleet f JOIN totals w ON {_eq('f', 'w', ('year', 'state', 'vehicle_type'))}"""
+
+MUNICIPAL_SERIES_GAPS_SQL = _with("fuel_lines", "type_data") + f"""
+, lines AS (
+  SELECT 'combustivel' AS register, year, state, municipality, fuel AS label, qty FROM fuel_lines WHERE {_FUEL_CLASS} IS NOT NULL
+  UNION ALL SELECT 'tipo', year, state, municipality, vehicle_type, qty FROM ({_TYPE_LINES}) WHERE vehicle_type IN ({_MODELLED}))
+, known AS (
+  SELECT * FROM lines WHERE year IS NOT NULL AND state IS NOT NULL AND municipality IS NOT NULL AND qty IS NOT NULL AND state NOT IN ({_PLACEHOLDERS}))
+, series AS (SELECT register, state, municipality, label, year, sum(qty) AS qty FROM known GROUP BY ALL)
+, steps AS (
+  SELECT *, lag(year) OVER s AS last_year, lag(qty) OVER s AS last_qty FROM series
+  WINDOW s AS (PARTITION BY register, state, municipality, label ORDER BY year))
+SELECT s.register, s.state, s.municipality, s.label, min(y.year) AS from_year, max(y.year) AS to_year, count(*) AS years,
+       any_value(s.last_qty) AS vehicles_before, any_value(s.qty) AS vehicles_after
+FROM steps s JOIN (SELECT DISTINCT register, year FROM known) y ON s.register = y.register AND y.year > s.last_year AND y.year < s.year
+GROUP BY s.register, s.state, s.municipality, s.label, s.year"""
+
 LENIENT_NUMERIC_CAST_SQL = _with("type_data") + f"""
 SELECT text, {_num('text')} AS value FROM (
   SELECT col4 AS text FROM fuel_sheet_rows WHERE row_no >= 2
@@ -699,6 +729,8 @@ QUERIES: dict[str, str] = {
     "municipality_count_by_state": MUNICIPALITY_COUNT_BY_STATE_SQL,
     "union_by_name": UNION_BY_NAME_SQL,
     "type_mix_by_municipality": TYPE_MIX_BY_MUNICIPALITY_SQL,
+    "fleet_by_municipality": FLEET_BY_MUNICIPALITY_SQL,
+    "municipal_series_gaps": MUNICIPAL_SERIES_GAPS_SQL,
     "lenient_numeric_cast": LENIENT_NUMERIC_CAST_SQL,
     "scan_workbooks_header": SCAN_WORKBOOKS_HEADER_SQL,
     "sort_rows": SORT_ROWS_SQL,

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetcross.functions import vocab
 from fleetcross.operators import allocate, clean, ingest, reconcile, relational
 from fleetcross.plans import fleet as fleet_plan
-from fleetcross.plans import incremental, quality, raking, reports
+from fleetcross.plans import incremental, municipal, quality, raking, reports
 from fleetcross.plans.stages import Stages
 from fleetcross.session import run_dir, state_dir
 from fleetcross.streaming import jobs as streams
@@ -58,7 +58,7 @@ def header_resolution_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_type_table(spark: SparkSession, folder: str) -> DataFrame:
-    return sheets.conform_type_table(tables.type_rows(spark, folder))
+    return sheets.conform_type_table(tables.type_rows(spark, folder), strict=False)
 
 
 def tag_year_from_path(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,6 +275,19 @@ def type_mix_by_municipality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fleet_by_municipality(spark: SparkSession, folder: str) -> DataFrame:
+    estimate = fleet_by_type_and_fuel(spark, folder)
+    return municipal.fleet_by_municipality(estimate, union_by_name(spark, folder))
+
+
+def municipal_series_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return municipal.municipal_series_gaps(union_by_name(spark, folder))
+
+
+def fleet_with_gaps_filled(spark: SparkSession, folder: str) -> DataFrame:
+    return municipal.fleet_with_gaps_filled(union_by_name(spark, folder))
+
+
 def top_municipalities_by_fleet(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_municipalities_by_fleet(fuel_mix_by_municipality(spark, folder))
 

@@ -42,11 +42,12 @@ def positional_scan(fuel_rows: DataFrame) -> DataFrame:
     )
 
 
-def header_names(header_row_cells: list[str] | tuple[str, ...] = TYPE_CELLS) -> F.Column:
+def header_names(header_row_cells: list[str] | tuple[str, ...] = TYPE_CELLS, blanks: bool = False) -> F.Column:
     """Normalised names of a header row's cells, computed inside the row.
 
     An array of (position, header, name) for the non-NULL cells, in position
-    order. A name already used by an earlier cell of the row gets the first free
+    order; with ``blanks`` also for the NULL cells before the last of them,
+    which are named 'x' and their position. A name already used by an earlier cell of the row gets the first free
     of '_2', '_3' and so on.
     Everything happens within one row, so a header needs no grouping and the
     same expression serves batch scans and streams.
@@ -56,12 +57,15 @@ def header_names(header_row_cells: list[str] | tuple[str, ...] = TYPE_CELLS) ->
         for i, c in enumerate(header_row_cells, start=1)
     ])
     present = F.filter(cells, lambda c: c["header"].isNotNull())
+    if blanks:
+        width = F.coalesce(F.array_max(F.transform(present, lambda c: c["position"])), F.lit(0))
+        present = F.slice(cells, F.lit(1), width)
     based = F.transform(
         present,
         lambda c: F.struct(
             c["position"].alias("position"),
             c["header"].alias("header"),
-            normalize_name(c["header"], c["position"]).alias("base"),
+            normalize_name(F.coalesce(c["header"], F.lit("")), c["position"]).alias("base"),
         ),
     )
 
@@ -141,10 +145,11 @@ def header_scan(type_rows: DataFrame) -> DataFrame:
 
     Columns: source_file, row_no, column, value. The header's width is its
     last non-empty cell; data cells beyond it and NULL cells are dropped, and
-    a cell under an empty header cell is named 'x' and its position.
+    a cell under an empty header cell is named 'x' and its position, unless
+    an earlier column has that name.
     """
     headers = type_rows.where(F.col("row_no") == 1).select(
-        F.col("source_file").alias("h_source_file"), header_names().alias("names")
+        F.col("source_file").alias("h_source_file"), header_names(blanks=True).alias("names")
     )
     data = type_rows.where(F.col("row_no") >= 2).select(
         "source_file",
@@ -156,16 +161,10 @@ def header_scan(type_rows: DataFrame) -> DataFrame:
     ).where(F.col("raw").isNotNull())
     joined = data.join(headers, F.col("source_file") == F.col("h_source_file"), "inner")
     names = F.col("names")
-    width = F.array_max(F.transform(names, lambda c: c["position"]))
-    match = F.filter(names, lambda c: c["position"] == F.col("position"))
-    name = F.coalesce(
-        F.try_element_at(match, F.lit(1))["name"],
-        F.concat(F.lit("x"), F.col("position").cast("string")),
-    )
-    return joined.where(F.col("position") <= width).select(
+    return joined.where(F.col("position") <= F.size(names)).select(
         "source_file",
         "row_no",
-        name.alias("column"),
+        F.get(names, F.col("position") - 1)["name"].alias("column"),
         cell("raw").alias("value"),
     )
 
@@ -221,6 +220,9 @@ def conform_type_table(
 ) -> DataFrame:
     """Every type data row with year, state, vehicle_type and a numeric qty.
 
+    With ``strict`` a workbook whose header does not resolve stops the job;
+    otherwise what its header does not name is NULL.
+
     Columns: source_file, row_no, year, state, vehicle_type, qty. ``cells``
     may mark positions that hold no role in any workbook as ``None`` (see
     ``role_cells``) so their column is not read.

@@ -6,9 +6,10 @@ from __future__ import annotations
 import pytest
 from conftest import type_rows
 
+from fleetcross import jobs
 from fleetcross.operators.ingest import ingest_type_register
 from fleetcross.plans.quality import quarantine_bad_type_rows
-from fleetcross.sources import sheets
+from fleetcross.sources import sheets, sinks
 
 GOOD = "frota-tipo/frota_tipo_2016_lote000_01.xlsx"
 TWO_TYPES = "frota-tipo/frota_tipo_2017_lote000_01.xlsx"
@@ -70,3 +71,24 @@ def test_quarantine_lists_unresolved_headers(spark, rows):
     assert got[(TWO_TYPES, 2)][0] == "no_header"
     assert got[(NO_COUNT, 2)][0] == "no_header"
     assert "bad_count" in got[(NO_COUNT, 2)]
+
+
+def test_columns_of_a_scan_have_names_of_their_own(spark):
+    rows = type_rows(spark, {"frota-tipo/2015.xlsx": (("X2", None, "UF", None, "x4"), [("a", "b", "SP", "c", "d")]), "frota-tipo/2016.xlsx": ((), [("a",)])})
+    found = {r.column: r.value for r in sheets.header_scan(rows).collect()}
+    assert found == {"x2": "a", "x2_2": "b", "uf": "SP", "x4": "c", "x4_2": "d"}
+
+
+def test_lines_of_an_unresolved_workbook_stay(spark, tmp_path):
+    rows = type_rows(spark, {"frota-tipo/2015.xlsx": (("UF", "QTD"), [("SP", 4)]), "frota-tipo/2016.xlsx": ((), [("RJ", 5)])})
+    rows.write.parquet(f"{tmp_path}/type_sheet_rows.parquet")
+    found = sorted(((r.year, r.state, r.vehicle_type, r.qty) for r in jobs.conform_type_table(spark, str(tmp_path)).collect()), key=str)
+    assert found == [(2015, "SP", None, 4.0), (2016, None, None, None)]
+
+
+def test_staging_again_replaces_the_tables(spark, tmp_path):
+    types = spark.createDataFrame([(2015, "SP", "AUTOMOVEL", 3.0), (None, None, "ONIBUS", None)], sinks.TYPE_COUNTS_SCHEMA)
+    fuels = spark.createDataFrame([(2015, "SP", "Flex", 2.0)], sinks.FUEL_TOTALS_SCHEMA)
+    first = sinks.staging_roundtrip(spark, types, fuels, str(tmp_path))
+    assert sorted(map(str, sinks.staging_roundtrip(spark, types, fuels, str(tmp_path)).collect())) == sorted(map(str, first.collect()))
+    assert [r.label for r in sinks.staging_roundtrip(spark, types.limit(0), fuels, str(tmp_path)).collect()] == ["Flex"]
