@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcross.llm.tables import stored
@@ -84,16 +84,22 @@ def identify_languages(pages: DataFrame, languages: list[str], table: np.ndarray
 
     # One row for each host, with a count for each language; hosts are summed before they are shuffled.
     counts = [F.count_if(F.col("text_language") == x).alias(f"n{i}") for i, x in enumerate(languages)]
-    shares = rows.groupBy("host", "domain", "suffix").agg(*counts)
+    shares = stored(rows.groupBy("host", "domain", "suffix").agg(*counts), "hosts")
     whole = shares.agg(*(F.sum(f"n{i}").alias(f"n{i}") for i in range(len(languages)))).first()
     every = sum(x or 0 for x in whole)
     prior = [F.lit(((x or 0) + 1.0) / (every + len(languages))) for x in whole]
+    above: list[str] = []
+    table_above = None
     for level in ("suffix", "domain", "host"):
-        group = Window.partitionBy(level)
-        sums = [F.sum(f"n{i}").over(group) for i in range(len(languages))]
-        total = sum(sums[1:], sums[0])
-        shares = shares.withColumns({f"{level}{i}": (sums[i] + PSEUDO_PAGES * prior[i]) / (total + PSEUDO_PAGES) for i in range(len(languages))})
+        # One row for each suffix, domain or host: sums join those of the level above, so no group meets in one task.
+        above.append(level)
+        sums = shares.groupBy(*above).agg(*(F.sum(f"n{i}").alias(f"n{i}") for i in range(len(languages))))
+        sums = sums if table_above is None else sums.join(table_above, above[:-1])
+        total = sum((F.col(f"n{i}") for i in range(1, len(languages))), F.col("n0"))
+        drawn = [((F.col(f"n{i}") + PSEUDO_PAGES * prior[i]) / (total + PSEUDO_PAGES)).alias(f"{level}{i}") for i in range(len(languages))]
+        table_above = sums.select(*above, *drawn)
         prior = [F.col(f"{level}{i}") for i in range(len(languages))]
+    shares = table_above
     shares = shares.select("host", F.array(*(F.log(x) for x in prior)).alias("prior"))
 
     wrong = (1 - DECLARED_RIGHT) / max(1, len(languages) - 1)

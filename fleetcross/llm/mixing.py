@@ -19,13 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcross.llm.quality import words_of
-from fleetcross.llm.tables import named, stored, with_running_total
+from fleetcross.llm.tables import broadcast_up_to, named, stored, with_row_ids, with_running_total
 
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
 MOST_REPEATS = 2
 SHARD_WORDS = 4_000_000
 BLOCKS_PER_SHARD = 256
+MOST_PLANNED = 2_000_000  # rows of 40 bytes that are broadcast; with more, texts are joined by shuffling
 SEED = 11
 
 
@@ -112,6 +113,12 @@ def shard_quotas(blocks: DataFrame, levels: int) -> DataFrame:
     return nodes.select("shard", F.inline("have")).withColumnRenamed("n", "quota")
 
 
+def shard_blocks(quotas: DataFrame) -> DataFrame:
+    """``name, block, shard`` from ``shard_quotas``: the blocks of each source go to the shards in turn."""
+    end = F.sum("quota").over(Window.partitionBy("name").orderBy("shard"))
+    return quotas.withColumn("end", end).where("quota > 0").select("name", "shard", F.explode(F.sequence(F.col("end") - F.col("quota"), F.col("end") - 1)).alias("block"))
+
+
 def mix_sources(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """What the mix takes of each row of ``docs(doc_id, source, text, ...)``.
 
@@ -124,42 +131,45 @@ def mix_sources(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """
     order = F.xxhash64(F.lit(SEED), "doc_id", F.length("text"))
     name = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    rows = docs.select(
+    # Words are counted once; all that follows works on the stored sizes.
+    rows = stored(docs.select(
         F.struct(*named(columns or docs.columns)).alias("doc"), name.alias("name"), F.col("source").alias("of"), order.alias("order"), F.size(words_of(F.col("text"))).cast("long").alias("size")
-    )
+    ), "sizes")
     sizes = stored(rows.groupBy("name").agg(F.first("of").alias("source"), F.sum("size").alias("source_size")), "sources")
     targets = stored(source_targets(sizes), "targets")
     words = targets.agg(F.sum("target")).first()[0] or 0.0
     levels = max(0, math.ceil(math.log2(max(1.0, words / SHARD_WORDS))))
     block = max(1, math.ceil(words / (BLOCKS_PER_SHARD << levels)))
-    quotas = shard_quotas(targets.select("name", F.ceil(F.col("target") / block).alias("n")), levels)
-    ends = Window.partitionBy("name").orderBy("shard")
-    quotas = quotas.withColumn("end", F.sum("quota").over(ends)).groupBy("name").agg(F.sort_array(F.collect_list("end")).alias("ends"))
+    # The last block of a source may begin with a copy that ends past its target.
+    quotas = shard_quotas(targets.select("name", (F.floor(F.col("target") / block) + 1).alias("n")), levels)
+    blocks = stored(shard_blocks(quotas), "blocks")
 
-    rows = with_running_total(rows, "name", "order", "size", "before")
-    # One row for each source, with one number for each shard.
-    rows = rows.join(targets.join(quotas, "name"), "name")
+    rows = with_running_total(rows.drop("of"), "name", "order", "size", "before").join(targets, "name")
     whole = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
     rest = F.round(F.col("target")).cast("long") - whole * F.col("source_size")
     part = F.least("size", F.greatest(F.lit(0), rest - F.col("before")))
     rows = rows.withColumns({"whole": whole, "part": part})
-    copies = F.col("whole") + F.when(F.col("part") > 0, 1).otherwise(0)
-    at = F.transform(F.sequence(F.lit(0).cast("long"), copies - 1), lambda k: F.floor((k * F.col("source_size") + F.col("before")) / block))
-    shard = F.transform(at, lambda b: F.size(F.filter("ends", lambda e: e <= b)))
-    return rows.select(
-        "doc", "size", "source_size", "target",
-        (F.col("whole") * F.col("size") + F.col("part")).alias("taken"),
-        F.when((copies > 0) & (F.col("size") > 0), shard).otherwise(F.array().cast("array<int>")).alias("shards"),
-    )
+    copies = F.when(F.col("size") > 0, F.col("whole") + F.when(F.col("part") > 0, 1).otherwise(0)).otherwise(0)
+    shards = []
+    for k in range(MOST_REPEATS):
+        at = F.when(copies > k, F.floor((k * F.col("source_size") + F.col("before")) / block))
+        rows = rows.withColumn("block", at).join(blocks.withColumnRenamed("shard", f"shard{k}"), ["name", "block"], "left").drop("block")
+        shards.append(F.col(f"shard{k}"))
+    taken = (F.col("whole") * F.col("size") + F.col("part")).alias("taken")
+    return rows.select("doc", "size", "source_size", "target", taken, F.array_compact(F.array(*shards)).alias("shards"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: the columns of ``docs``, a row for each copy taken, in shards of shuffled rows.
 
     A document that is taken in part keeps its first words, parted by blanks.
+    The mix is planned on ids and sizes; texts join the plan when it is made.
     """
-    rows = mix_sources(docs).where("taken > 0").select("*", F.posexplode("shards").alias("copy", "shard"))
+    rows = with_row_ids(docs)
+    plan = mix_sources(rows.select("id", "doc.doc_id", "doc.source", "doc.text"), ["id"]).where("taken > 0")
+    plan = stored(plan.select("doc.id", "size", "taken", "shards"), "mix")
+    rows = rows.join(broadcast_up_to(MOST_PLANNED, plan), "id").select("*", F.posexplode("shards").alias("copy", "shard"))
     left = F.col("taken") - F.col("copy") * F.col("size")
     text = F.when(left >= F.col("size"), F.col("doc.text")).otherwise(F.array_join(F.slice(words_of(F.col("doc.text")), 1, left.cast("int")), " "))
-    rows = rows.select(F.col("doc").withField("text", text).alias("doc"), "shard", F.xxhash64(F.lit(SEED + 1), "doc.doc_id", "copy").alias("order"))
+    rows = rows.select(F.col("doc").withField("text", text).alias("doc"), "shard", F.xxhash64(F.lit(SEED + 1), "id", "copy").alias("order"))
     return rows.repartition("shard").sortWithinPartitions("shard", "order").select("doc.*")
