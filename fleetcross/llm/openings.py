@@ -32,29 +32,36 @@ PARENT = ["up_a", "up_b"]
 
 
 def in_order(turns: DataFrame, **columns: Column) -> DataFrame:
-    """Number ``turns(conv_id, turn, role, text)`` from 1 in each conversation: ``conv_id, block, position, length`` and ``columns``.
+    """Number ``turns(conv_id, turn, role, text)`` from 1 in each conversation: ``conv_id, number, position, length`` and ``columns``.
 
     Turns are ordered by turn, null first, then by role and text; a null role
-    or text counts as empty, and rows without a conversation are left out. A
-    long conversation is spread over blocks; ``length`` counts all its turns.
+    or text counts as empty, and rows without a conversation are left out.
+    ``columns`` may use role, text and ``no_text``, whether the text was null.
+    ``number`` rises over all conversations, and ``length`` counts the turns of
+    one. A long conversation is spread over several blocks of numbers.
     """
     texts = {x: F.coalesce(x, F.lit("")) for x in ("role", "text")}
-    rows = turns.where("conv_id is not null").select(F.col("conv_id").cast("long").alias("conv_id"), "turn", *(x.alias(name) for name, x in texts.items()))
+    rows = turns.where("conv_id is not null").select(F.col("conv_id").cast("long").alias("conv_id"), "turn", F.col("text").isNull().alias("no_text"), *(x.alias(name) for name, x in texts.items()))
     order = ["conv_id", "turn", "role", "text"]
     rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    rows = stored(rows.select("conv_id", F.monotonically_increasing_id().alias("at"), *(x.alias(name) for name, x in columns.items())), "turns")
-    rows = rows.withColumn("block", F.shiftright("at", 33))
-    blocks, whole = rows.groupBy("conv_id", "block").agg(F.min("at").alias("first"), F.count("*").alias("n")), Window.partitionBy("conv_id")
+    rows = stored(rows.select("conv_id", F.monotonically_increasing_id().alias("number"), *(x.alias(name) for name, x in columns.items())), "turns")
+    rows = rows.withColumn("block", _block())
+    blocks, whole = rows.groupBy("conv_id", "block").agg(F.min("number").alias("first"), F.count("*").alias("n")), Window.partitionBy("conv_id")
     before = F.coalesce(F.sum("n").over(whole.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     blocks = blocks.select("conv_id", "block", (before - F.col("first") + 1).alias("shift"), F.sum("n").over(whole).alias("length"))
-    return rows.join(blocks, ["conv_id", "block"]).select("conv_id", "block", (F.col("at") + F.col("shift")).alias("position"), "length", *columns)
+    return rows.join(blocks, ["conv_id", "block"]).select("conv_id", "number", (F.col("number") + F.col("shift")).alias("position"), "length", *columns)
+
+
+def _block() -> Column:
+    """The partition that a turn was numbered in."""
+    return F.shiftright("number", 33)
 
 
 def prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """A row for each conversation and number of first turns: ``conv_id, depth, length, chars``, the digest and that of the parent."""
     hashes = {name: F.xxhash64(F.lit(seed), "role", "text") for seed, name in enumerate(("x", "y"))}
     rows = in_order(turns, **hashes, chars=F.length("text").cast("long"))
-    rows = rows.withColumns({x: F.xxhash64("position", x) for x in hashes})
+    rows = rows.withColumns({x: F.xxhash64("position", x) for x in hashes} | {"block": _block()})
     # Digests are the turns' hashes combined by exclusive or; each block starts from those before it.
     blocks = rows.groupBy("conv_id", "block").agg(*(F.bit_xor(x).alias(x) for x in hashes))
     before = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
