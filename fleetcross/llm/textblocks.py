@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 BLOCK_BYTES = 128  # of a span that is hashed at once
 
 # White space between words: blank, tab, line feed, vertical tab, form feed, return.

@@ -26,7 +26,7 @@ _STARTS[0x21:0x7F] = True
 _STARTS[0xC3:0xE0] = True
 
 
-KEPT_PIECES = 2_000_000  # about 100 MB; beyond them the store starts anew
+KEPT_PIECES = 1_000_000  # about 50 MB; beyond them the store starts anew
 
 
 class Encoder:
