@@ -681,6 +681,48 @@ SELECT row_number() OVER (ORDER BY year NULLS LAST, state NULLS LAST, vehicle_ty
 FROM type_counts_raw"""
 
 
+EXPORT_FUEL_REGISTER_CSV_SQL = _with("fuel_lines") + f"""
+SELECT 0::BIGINT AS line_no, 'state,municipality,fuel,qty,year' AS text
+UNION ALL
+SELECT row_number() OVER (ORDER BY year NULLS LAST, source_file, row_no),
+       concat_ws(',', {_csv_text('state', 'string')}, {_csv_text('municipality', 'string')},
+                 {_csv_text('fuel', 'string')}, {_csv_text('qty', 'double')}, {_csv_text('year', 'int')})
+FROM fuel_lines"""
+
+ESTIMATE_LOSS_REPORT_SQL = _with("fuel_lines", "type_conformed", "factor") + f"""
+, fuel_fates AS (
+  SELECT year, qty, CASE
+    WHEN state IN ({_PLACEHOLDERS}) THEN 'placeholder_state'
+    WHEN year IS NULL THEN 'no_year'
+    WHEN state IS NULL THEN 'no_state'
+    WHEN class IS NULL THEN 'unmodelled'
+    WHEN count(*) OVER g > count(qty) OVER g THEN 'void_group'
+    ELSE 'counted' END AS outcome
+  FROM (SELECT *, {_FUEL_CLASS} AS class FROM fuel_lines)
+  WINDOW g AS (PARTITION BY year, state, class)),
+type_fates AS (
+  SELECT t.year, t.qty, CASE
+    WHEN t.state IN ({_PLACEHOLDERS}) THEN 'placeholder_state'
+    WHEN t.vehicle_type IS NULL OR t.vehicle_type NOT IN ({_MODELLED}) THEN 'unmodelled'
+    WHEN f.factor IS NULL THEN 'void_year'
+    WHEN NOT EXISTS (SELECT 1 FROM type_counts c WHERE c.vehicle_type = 'AUTOMOVEL'
+                     AND {_eq('c', 't')}) THEN 'no_cars'
+    ELSE 'counted' END AS outcome
+  FROM type_conformed t LEFT JOIN factor f ON f.year = t.year)
+SELECT register, year, outcome, count(*) AS lines, coalesce(sum(qty), 0) AS vehicles FROM (
+  SELECT 'combustivel' AS register, * FROM fuel_fates
+  UNION ALL SELECT 'tipo', * FROM type_fates)
+GROUP BY ALL"""
+
+FLEET_PROJECTION_SQL = _with("fleet") + """
+SELECT CAST(l.last + a.ahead AS INTEGER) AS year, s.state, s.vehicle_type, s.fuel,
+       CASE WHEN s.points >= 2 THEN s.start + s.slope * (l.last + a.ahead) END AS qty, s.points
+FROM (SELECT state, vehicle_type, fuel, count(qty) AS points,
+             regr_slope(qty, year) AS slope, regr_intercept(qty, year) AS start
+      FROM fleet WHERE year IS NOT NULL GROUP BY ALL) s,
+     (SELECT max(year) AS last FROM fleet) l, range(1, 6) a(ahead)"""
+
+
 # Query name -> SQL, for the queries whose result plain SQL states exactly.
 QUERIES: dict[str, str] = {
     "ingest_fuel_register": INGEST_FUEL_REGISTER_SQL,
@@ -742,6 +784,9 @@ QUERIES: dict[str, str] = {
     "staging_roundtrip": STAGING_ROUNDTRIP_SQL,
     "export_fleet_csv": EXPORT_FLEET_CSV_SQL,
     "sink_csv": SINK_CSV_SQL,
+    "export_fuel_register_csv": EXPORT_FUEL_REGISTER_CSV_SQL,
+    "estimate_loss_report": ESTIMATE_LOSS_REPORT_SQL,
+    "fleet_projection": FLEET_PROJECTION_SQL,
     "stream_first_deliveries": STREAM_FIRST_DELIVERIES_SQL,
     # Streams and incremental runs end with the batch result over every workbook
     # (every workbook in the registers has a delivery).

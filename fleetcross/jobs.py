@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetcross.functions import vocab
 from fleetcross.operators import allocate, clean, ingest, reconcile, relational
 from fleetcross.plans import fleet as fleet_plan
-from fleetcross.plans import incremental, municipal, quality, raking, reports
+from fleetcross.plans import history, incremental, losses, municipal, quality, raking, reports
 from fleetcross.plans.stages import Stages
 from fleetcross.session import run_dir, state_dir
 from fleetcross.streaming import jobs as streams
@@ -219,6 +219,14 @@ def sink_csv(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def export_fuel_register_csv(spark: SparkSession, folder: str) -> DataFrame:
+    lines = sinks.csv_lines(
+        _stages(spark, folder).fuel_lines, ["state", "municipality", "fuel", "qty", "year"],
+        outer=["year", "source_file"], inner=["row_no"],
+    )
+    return sinks.store_csv_lines(lines, run_dir(spark, "fuel_register_csv"))
+
+
 def staging_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     s = _stages(spark, folder)
     return sinks.staging_roundtrip(
@@ -288,6 +296,21 @@ def fleet_with_gaps_filled(spark: SparkSession, folder: str) -> DataFrame:
     return municipal.fleet_with_gaps_filled(union_by_name(spark, folder))
 
 
+def estimate_loss_report(spark: SparkSession, folder: str) -> DataFrame:
+    return losses.estimate_loss_report(_stages(spark, folder).fuel_lines, conform_type_table(spark, folder))
+
+
+def fleet_estimate_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    rows = tables.type_rows(spark, folder)
+    return history.fleet_estimate_vintages(
+        tables.fuel_rows(spark, folder), rows, tables.workbook_files(spark, folder), sheets.role_cells(rows)
+    )
+
+
+def fleet_projection(spark: SparkSession, folder: str) -> DataFrame:
+    return history.fleet_projection(fleet_by_type_and_fuel(spark, folder))
+
+
 def top_municipalities_by_fleet(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_municipalities_by_fleet(fuel_mix_by_municipality(spark, folder))
 

@@ -39,10 +39,13 @@ from fleetcross.sources.sheets import TYPE_CELLS, conform_type_table
 FUEL, TYPE = "F", "T"
 
 
-def fuel_register_lines(fuel_rows: DataFrame) -> DataFrame:
-    """Fuel lines that can reach the estimate: those with a year, a known state and a modelled label."""
+def fuel_register_lines(fuel_rows: DataFrame, *keep: str) -> DataFrame:
+    """Fuel lines that can reach the estimate: those with a year, a known state and a modelled label.
+
+    ``keep`` names further columns to keep, such as ``source_file``.
+    """
     return ingest_fuel_register(fuel_rows).select(
-        "year", "state", F.lit(FUEL).alias("kind"), fuel_class("fuel").alias("label"), "qty"
+        *keep, "year", "state", F.lit(FUEL).alias("kind"), fuel_class("fuel").alias("label"), "qty"
     ).where(
         F.col("year").isNotNull()
         & F.col("state").isNotNull()
@@ -51,10 +54,10 @@ def fuel_register_lines(fuel_rows: DataFrame) -> DataFrame:
     )
 
 
-def type_register_lines(conformed: DataFrame) -> DataFrame:
+def type_register_lines(conformed: DataFrame, *keep: str) -> DataFrame:
     """Type lines that can reach the estimate: a modelled type, and no placeholder state (a NULL state is kept)."""
     return conformed.select(
-        "year", "state", F.lit(TYPE).alias("kind"), F.col("vehicle_type").alias("label"), "qty"
+        *keep, "year", "state", F.lit(TYPE).alias("kind"), F.col("vehicle_type").alias("label"), "qty"
     ).where(F.col("label").isin(list(vocab.MODELLED_TYPES)) & known_state("state"))
 
 
