@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetcross.functions import vocab
 from fleetcross.operators import allocate, clean, ingest, reconcile, relational
 from fleetcross.plans import fleet as fleet_plan
-from fleetcross.plans import history, incremental, losses, municipal, quality, raking, reports
+from fleetcross.plans import history, incremental, losses, municipal, quality, raking, reports, spellings
 from fleetcross.plans.stages import Stages
 from fleetcross.session import run_dir, state_dir
 from fleetcross.streaming import jobs as streams
@@ -77,6 +77,13 @@ def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.union_by_name(tables.fuel_rows(spark, folder), tables.type_rows(spark, folder))
 
 
+def unify_register_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    unified = spellings.unify_register_spellings(union_by_name(spark, folder))
+    path = os.path.join(run_dir(spark, "unified_registers"), "lines")
+    sinks.write_partitioned(unified, path)
+    return sinks.read_partitioned(spark, path, unified.schema)
+
+
 # Cleaning and relational steps ---------------------------------------------------
 
 def classify_fuel_totals(spark: SparkSession, folder: str) -> DataFrame:
