@@ -4,11 +4,11 @@ does not resolve."""
 from __future__ import annotations
 
 import pytest
-from conftest import type_rows
+from conftest import fuel_rows, type_rows
 
 from fleetcross import jobs
 from fleetcross.operators.ingest import ingest_type_register
-from fleetcross.plans.quality import quarantine_bad_type_rows
+from fleetcross.plans.quality import duplicate_sheet_lines, quarantine_bad_type_rows
 from fleetcross.sources import sheets, sinks
 
 GOOD = "frota-tipo/frota_tipo_2016_lote000_01.xlsx"
@@ -92,3 +92,21 @@ def test_staging_again_replaces_the_tables(spark, tmp_path):
     first = sinks.staging_roundtrip(spark, types, fuels, str(tmp_path))
     assert sorted(map(str, sinks.staging_roundtrip(spark, types, fuels, str(tmp_path)).collect())) == sorted(map(str, first.collect()))
     assert [r.label for r in sinks.staging_roundtrip(spark, types.limit(0), fuels, str(tmp_path)).collect()] == ["Flex"]
+
+
+def joins(spark, df) -> str:
+    """The plan of ``df`` where Spark takes every table for too large to broadcast by itself."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_headers_of_a_large_register_reach_its_rows_without_a_shuffle(spark, rows):
+    for df in (sheets.header_scan(rows), sheets.resolved_rows(rows, strict=False)):
+        plan = joins(spark, df)
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    years = {(r.source_file, r.year) for r in sheets.resolved_rows(rows.where("source_file != 'x'"), strict=False).collect()}
+    assert years == {(GOOD, 2016), (TWO_TYPES, 2017), (NO_COUNT, 2018)}
