@@ -110,3 +110,12 @@ def test_headers_of_a_large_register_reach_its_rows_without_a_shuffle(spark, row
         assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     years = {(r.source_file, r.year) for r in sheets.resolved_rows(rows.where("source_file != 'x'"), strict=False).collect()}
     assert years == {(GOOD, 2016), (TWO_TYPES, 2017), (NO_COUNT, 2018)}
+
+
+def test_repeated_lines_are_sought_where_their_workbook_is(spark):
+    sheet = fuel_rows(spark, {"frota-combustivel/frota_2016.xlsx": [("SP", "A", "GASOLINA", 1), ("SP", "A", "GASOLINA", 1), ("SP", "A", "GASOLINA", 2)]})
+    found = duplicate_sheet_lines(sheet, type_rows(spark, {"frota-tipo/frota_2016.xlsx": (("UF", "TIPO", "QTD"), [("SP", "AUTOMOVEL", 1)])}))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(source_file") == plan.count("Exchange ") == 2 and "hashpartitioning(source_file#" in plan
+    assert not [x for x in plan.split("hashpartitioning(")[1:] if "col1" in x.split(")")[0]]
+    assert [tuple(r) for r in found.collect()] == [("combustivel", "frota-combustivel/frota_2016.xlsx", 2, 2)]
