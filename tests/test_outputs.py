@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 from pathlib import Path
 
 import pytest
@@ -42,3 +43,11 @@ def test_csv_parts_quote_like_the_single_file(spark, tmp_path):
     sinks.write_csv_parts(df, str(tmp_path / "parts"), ["year"])
     lines = [x for p in sorted((tmp_path / "parts").glob("part-*")) for x in p.read_text().splitlines() if x != "year,name,qty"]
     assert lines == ['1,"a ""b"", c",350', "2, d ,NA", "3,NA,1000000000000000000", "4,,0.5"]
+
+
+def test_packed_parts_together_are_the_csv(spark, tmp_path):
+    df = spark.createDataFrame([(y, f"n{y}", float(y)) for y in range(9)], "year int, name string, qty double").repartition(3)
+    lines = sinks.csv_lines(df, ["name", "qty"], ["year"], ["name"])
+    sinks.store_csv_lines(lines, str(tmp_path), compression="gzip")
+    packed = b"".join(p.read_bytes() for p in sorted((tmp_path / "csv").glob("part-*.gz")))
+    assert gzip.decompress(packed).decode() == "name,qty\n" + "".join(f"n{y},{y}\n" for y in range(9))
