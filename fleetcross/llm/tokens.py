@@ -1,8 +1,10 @@
 """Token ids of many texts at once, each distinct stretch of text encoded only once.
 
-A byte-level tokenizer never joins a blank that starts a word with what
-stands before it. Texts are therefore cut before such blanks, each distinct
-piece is encoded once, and the ids are put together again.
+A byte-level tokenizer splits texts by its pattern before it joins bytes: never
+does it join the last white space before a word with what stands before it, nor
+a letter with the mark, digit or white space after it. Texts are therefore cut
+at such places, each distinct piece is encoded once, and the ids are put
+together again.
 """
 
 from __future__ import annotations
@@ -20,13 +22,20 @@ from tokenizers import Tokenizer
 from fleetcross.llm.tables import named
 from fleetcross.llm.textblocks import slices, span_hashes, text_bytes
 
-# First bytes of what may follow a blank at a cut: visible ASCII, and two-byte letters that are no white space.
+# First bytes of what may follow white space at a cut: visible ASCII, and two-byte letters that are no white space.
 _STARTS = np.zeros(256, bool)
 _STARTS[0x21:0x7F] = True
 _STARTS[0xC3:0xE0] = True
 
+_SPACE, _LETTER = np.zeros(256, bool), np.zeros(256, bool)
+_SPACE[[0x20, 0x0A]] = True
+_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+_MARK = ~_LETTER & (np.arange(256) < 0x80)
+# Second bytes of the letters from U+00C0 to U+00FF, whose first byte is 0xC3.
+_ACCENTED = (np.arange(256) >= 0x80) & (np.arange(256) < 0xC0) & ~np.isin(np.arange(256), [0x97, 0xB7])
 
-KEPT_PIECES = 2_000_000  # about 100 MB; beyond them the store starts anew
+SLOTS = 1 << 22  # of the store, about 64 MB
+KEPT_PIECES = SLOTS // 2  # beyond them the store starts anew
 
 
 class Encoder:
@@ -41,9 +50,28 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known, self.begin, self.count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        """Empty the store: a hash table of where the ids of each piece begin in the pool, and how many they are."""
+        self.known, self.pieces = np.zeros(SLOTS, np.uint64), 0
+        self.begin, self.count = np.zeros(SLOTS, np.uint32), np.zeros(SLOTS, np.uint32)
         self.pool, self.used = np.zeros(1 << 16, np.uint32), 0
 
+    def _slots(self, hashes: np.ndarray, add: bool = False) -> np.ndarray:
+        """The slot of each piece, -1 for unknown ones; with ``add``, distinct new pieces get one."""
+        found = (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
+        left = np.flatnonzero(self.known[found] != hashes)
+        while len(left):
+            at, wanted = found[left], hashes[left]
+            free = self.known[at] == 0
+            if add:
+                self.known[at[free]] = wanted[free]
+            else:
+                found[left[free]] = -1
+                left, at, wanted = left[~free], at[~free], wanted[~free]
+            other = self.known[at] != wanted
+            left = left[other]
+            found[left] = (at[other] + 1) & (SLOTS - 1)
+        return found
+
     def _keep(self, ids: np.ndarray) -> int:
         """Append ``ids`` to the pool and return where they begin."""
         begin, self.used = self.used, self.used + len(ids)
@@ -59,14 +87,14 @@ class Encoder:
         for k, found in zip(alone, self.tokenizer.encode_batch_fast([pieces[k].decode() for k in alone], add_special_tokens=False), strict=True):
             begin[k], count[k] = self._keep(np.array(found.ids, np.uint32)), len(found.ids)
         joined = np.flatnonzero(joins)
-        for part in np.array_split(joined, max(1, len(joined) // 2000)) if len(joined) else []:
+        for part in np.array_split(joined, max(1, len(joined) // 100)) if len(joined) else []:
             text = b"".join(pieces[k] for k in part).decode()
             ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
             ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(pieces[k]) for k in part])) + 1
             count[part] = np.diff(ends, prepend=0)
             begin[part] = self._keep(ids) + ends - count[part]
-        at = np.searchsorted(self.known, hashes)
-        self.known, self.begin, self.count = (np.insert(a, at, b) for a, b in ((self.known, hashes), (self.begin, begin), (self.count, count)))
+        at = self._slots(hashes, add=True)
+        self.begin[at], self.count[at], self.pieces = begin, count, self.pieces + len(hashes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, first) of all ``texts``; ids of text i are first[i] to first[i + 1]. A null text has none."""
@@ -76,20 +104,27 @@ class Encoder:
             found = self.tokenizer.encode_batch_fast([x or "" for x in texts.to_pylist()], add_special_tokens=False)
             first = np.concatenate([[0], np.cumsum([len(x.ids) for x in found])]).astype(np.int64)
             return np.concatenate([np.array(x.ids, np.uint32) for x in found]), first
-        blank = np.zeros(len(data), bool)
-        blank[:-1] = (data[:-1] == 0x20) & _STARTS[data[1:]]
-        cut = blank.copy()
+        word = np.zeros(len(data), bool)
+        word[:-1] = _SPACE[data[:-1]] & _STARTS[data[1:]]
+        word[offsets[1:][np.diff(offsets) > 0] - 1] = False  # the next byte is another text's
+        cut = word.copy()
+        letter = _LETTER[data]
+        letter[1:] |= (data[:-1] == 0xC3) & _ACCENTED[data[1:]]
+        cut[1:] |= letter[:-1] & _MARK[data[1:]]
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
-        hashes, at, piece = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.known) > KEPT_PIECES:
+        hashes = span_hashes(data, starts, ends)
+        if self.pieces > KEPT_PIECES:
             self._forget()
-        new = ~np.isin(hashes, self.known, assume_unique=True)
-        if new.any():
-            self._learn(hashes[new], [raw[starts[i] : ends[i]] for i in at[new]], blank[starts[at[new]]])
-        where = np.searchsorted(self.known, hashes)[piece]
-        many = self.count[where]
+        where = self._slots(hashes)
+        new = np.flatnonzero(where < 0)
+        if len(new):
+            distinct, at = np.unique(hashes[new], return_index=True)
+            at = new[at]
+            self._learn(distinct, [raw[i:j] for i, j in zip(starts[at].tolist(), ends[at].tolist(), strict=True)], word[starts[at]])
+            where[new] = self._slots(hashes[new])
+        many = self.count[where].astype(np.int64)
         total = np.concatenate([[0], np.cumsum(many)])
         places = np.arange(total[-1]) + np.repeat(self.begin[where] - total[:-1], many)
         return self.pool[places], total[np.searchsorted(starts, offsets)]
