@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetcross.functions import vocab
 from fleetcross.functions.columns import fuel_class, known_state, no_negative_zero, ratio, round_half_even, strict_sum
 from fleetcross.operators.allocate import long_fleet
-from fleetcross.operators.relational import left_join_null_safe
+from fleetcross.operators.relational import computed, left_join_null_safe
 from fleetcross.plans.fleet import FUEL, TYPE, allocate_wide, cell_table, with_factor
 
 SERIES = ["register", "state", "municipality", "label"]
@@ -23,8 +23,16 @@ def _modelled(lines: DataFrame) -> DataFrame:
     """Lines of both registers (``union_by_name``) with a modelled label and no placeholder state: the series, year and qty."""
     fuel, kind = F.when(fuel_class("fuel").isNotNull(), F.col("fuel")), F.col("vehicle_type")
     label = F.when(F.col("register") == "combustivel", fuel).otherwise(F.when(kind.isin(list(vocab.MODELLED_TYPES)), kind))
-    kept = lines.where(known_state("state")).select("register", "state", "municipality", label.alias("label"), "year", "qty")
-    return kept.where(F.col("label").isNotNull())
+    labelled = computed(lines.select("register", "state", "municipality", label.alias("label"), "year", "qty"))
+    return labelled.where(known_state("state") & F.col("label").isNotNull())
+
+
+def _by_series(lines: DataFrame) -> DataFrame:
+    """Lines with each series in one place, so that sums by year and windows over them share one shuffle.
+
+    A series has about one line a year, so summing before the shuffle would save nothing.
+    """
+    return lines.repartition(*SERIES)
 
 
 def filled_values(lines: DataFrame) -> DataFrame:
@@ -35,7 +43,7 @@ def filled_values(lines: DataFrame) -> DataFrame:
     Columns: those of ``SERIES``, year, qty, filled (whether it was unknown).
     Lines without a year are summed but never filled.
     """
-    values = _modelled(lines).groupBy(*SERIES, "year").agg(strict_sum("qty").alias("qty"))
+    values = _by_series(_modelled(lines)).groupBy(*SERIES, "year").agg(strict_sum("qty").alias("qty"))
     # Lines without a year stand apart, so that they are nobody's neighbours.
     series = Window.partitionBy(*SERIES, F.col("year").isNull()).orderBy("year")
     known = F.when(F.col("qty").isNotNull(), F.struct("year", "qty"))
@@ -94,10 +102,10 @@ def fleet_by_municipality(fleet: DataFrame, lines: DataFrame) -> DataFrame:
 def municipal_series_gaps(lines: DataFrame) -> DataFrame:
     """Runs of years that a register covers and a series does not, though it has values before and after them."""
     lines = _modelled(lines).dropna(subset=["year", "state", "municipality", "qty"])
-    values = lines.groupBy(*SERIES, "year").agg(F.sum("qty").alias("qty"))
+    values = _by_series(lines).groupBy(*SERIES, "year").agg(F.sum("qty").alias("qty"))
     # One row for each register and year.
     register = Window.partitionBy("register").orderBy("year")
-    years = values.select("register", "year").distinct().select("register", "year", F.row_number().over(register).alias("number"), *(
+    years = lines.select("register", "year").distinct().select("register", "year", F.row_number().over(register).alias("number"), *(
         f(F.col("year"), 1).over(register).alias(name) for f, name in ((F.lead, "next_year"), (F.lag, "last_year"))
     ))
     series = Window.partitionBy(*SERIES).orderBy("year")
