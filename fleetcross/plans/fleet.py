@@ -34,6 +34,7 @@ from fleetcross.functions.columns import (
 )
 from fleetcross.operators.allocate import long_fleet
 from fleetcross.operators.ingest import ingest_fuel_register
+from fleetcross.operators.relational import computed
 from fleetcross.sources.sheets import TYPE_CELLS, conform_type_table
 
 FUEL, TYPE = "F", "T"
@@ -44,9 +45,9 @@ def fuel_register_lines(fuel_rows: DataFrame, *keep: str) -> DataFrame:
 
     ``keep`` names further columns to keep, such as ``source_file``.
     """
-    return ingest_fuel_register(fuel_rows).select(
+    return computed(ingest_fuel_register(fuel_rows).select(
         *keep, "year", "state", F.lit(FUEL).alias("kind"), fuel_class("fuel").alias("label"), "qty"
-    ).where(
+    )).where(
         F.col("year").isNotNull()
         & F.col("state").isNotNull()
         & F.col("label").isNotNull()
@@ -56,9 +57,9 @@ def fuel_register_lines(fuel_rows: DataFrame, *keep: str) -> DataFrame:
 
 def type_register_lines(conformed: DataFrame, *keep: str) -> DataFrame:
     """Type lines that can reach the estimate: a modelled type, and no placeholder state (a NULL state is kept)."""
-    return conformed.select(
+    return computed(conformed.select(
         *keep, "year", "state", F.lit(TYPE).alias("kind"), F.col("vehicle_type").alias("label"), "qty"
-    ).where(F.col("label").isin(list(vocab.MODELLED_TYPES)) & known_state("state"))
+    )).where(F.col("label").isin(list(vocab.MODELLED_TYPES)) & known_state("state"))
 
 
 def register_lines(
