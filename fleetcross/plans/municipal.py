@@ -15,6 +15,7 @@ from fleetcross.functions.columns import fuel_class, known_state, no_negative_ze
 from fleetcross.operators.allocate import long_fleet
 from fleetcross.operators.relational import computed, left_join_null_safe
 from fleetcross.plans.fleet import FUEL, TYPE, allocate_wide, cell_table, with_factor
+from fleetcross.session import materialize, run_dir
 
 SERIES = ["register", "state", "municipality", "label"]
 
@@ -43,9 +44,13 @@ def filled_values(lines: DataFrame) -> DataFrame:
     Columns: those of ``SERIES``, year, qty, filled (whether it was unknown).
     Lines without a year are summed but never filled.
     """
-    values = _by_series(_modelled(lines)).groupBy(*SERIES, "year").agg(strict_sum("qty").alias("qty"))
+    return _filled(_by_series(_modelled(lines)).groupBy(*SERIES, "year").agg(strict_sum("qty").alias("qty")), SERIES)
+
+
+def _filled(values: DataFrame, keys: list[str]) -> DataFrame:
+    """The values of ``filled_values`` from one for each series, named by ``keys``, and year."""
     # Lines without a year stand apart, so that they are nobody's neighbours.
-    series = Window.partitionBy(*SERIES, F.col("year").isNull()).orderBy("year")
+    series = Window.partitionBy(*keys, F.col("year").isNull()).orderBy("year")
     known = F.when(F.col("qty").isNotNull(), F.struct("year", "qty"))
     values = values.withColumns({
         "before": F.last(known, ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, -1)),
@@ -58,20 +63,49 @@ def filled_values(lines: DataFrame) -> DataFrame:
     return values.select(*SERIES, "year", value.alias("qty"), unknown.alias("filled"))
 
 
+def _series_with_gaps(lines: DataFrame) -> DataFrame:
+    """Every series with an unreadable count in some year.
+
+    Stored without packing: from the size on disk Spark then tells whether the
+    table is small enough to be broadcast.
+    """
+    spark = lines.sparkSession
+    found = _modelled(lines.where(F.col("qty").isNull() & F.col("year").isNotNull())).select(*SERIES).distinct()
+    path = run_dir(spark, "series_with_gaps")
+    found.write.options(**{"compression": "none", "parquet.enable.dictionary": "false"}).parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
+def values_by_need(lines: DataFrame) -> DataFrame:
+    """Each year's values of the series that have gaps, and sums over municipalities of all others.
+
+    Few series have an unreadable count, so few lines are left to shuffle.
+    Columns: has_gaps (NULL for sums), those of ``SERIES``, year, qty.
+    """
+    gaps = _series_with_gaps(lines).withColumn("has_gaps", F.lit(True))
+    marked = left_join_null_safe(_modelled(lines), gaps, SERIES)
+    town = F.when(F.col("has_gaps"), F.col("municipality")).alias("municipality")
+    return marked.groupBy("has_gaps", "register", "state", town, "label", "year").agg(strict_sum("qty").alias("qty"))
+
+
 def fleet_with_gaps_filled(lines: DataFrame) -> DataFrame:
     """The fleet estimate from filled values, and how many values of its year were filled.
 
     One unreadable count makes a whole year's estimate unknown; here it is
-    replaced by what the same municipality reports in other years.
+    replaced by what the same municipality reports in other years. Only series
+    with such a count are followed through the years (``values_by_need``).
     """
-    values = filled_values(lines)
     is_fuel = F.col("register") == "combustivel"
-    usable = ~is_fuel | (F.col("year").isNotNull() & F.col("state").isNotNull())
-    cells = values.where(usable).select(
-        "year", "state", F.when(is_fuel, FUEL).otherwise(TYPE).alias("kind"), F.when(is_fuel, fuel_class("label")).otherwise(F.col("label")).alias("label"), "qty"
+    label = F.when(is_fuel, fuel_class("label")).otherwise(F.col("label"))
+    # At most 16 rows for each year and state.
+    totals = materialize(
+        _filled(values_by_need(lines), ["has_gaps", *SERIES])
+        .groupBy("year", "state", F.when(is_fuel, FUEL).otherwise(TYPE).alias("kind"), label.alias("label"))
+        .agg(strict_sum("qty").alias("qty"), F.count_if("filled").alias("filled"))
     )
-    fleet = long_fleet(allocate_wide(with_factor(cell_table(cells))))
-    filled = values.groupBy("year").agg(F.count_if("filled").alias("filled"))  # one row for each year
+    usable = (F.col("kind") == TYPE) | (F.col("year").isNotNull() & F.col("state").isNotNull())
+    fleet = long_fleet(allocate_wide(with_factor(cell_table(totals.where(usable)))))
+    filled = totals.groupBy("year").agg(F.sum("filled").alias("filled"))  # one row for each year
     return left_join_null_safe(fleet, filled, ["year"]).withColumn("filled", F.coalesce("filled", F.lit(0)).cast("long"))
 
 

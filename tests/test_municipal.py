@@ -34,3 +34,25 @@ def test_years_without_gaps_keep_their_estimate(spark, sample):
     whole = {r.year for r in rows if not r.filled}
     assert whole and diff([tuple(r)[:5] for r in rows if r.year in whole], [r for r in plain if r[0] in whole]) == []
     assert len(rows) == len(plain) and all(r.qty is not None for r in rows if r.filled and r.fuel == "diesel" and r.vehicle_type == "onibus")
+
+
+def test_only_series_with_gaps_are_followed(spark):
+    def series(register, town, kind, fuel, values):
+        return [(register, year, "SP", town, kind, fuel, qty) for year, qty in zip((2010, 2011, 2012), values)]
+
+    def lines(unread):
+        rows = series("tipo", None, "AUTOMOVEL", None, (10.0, unread, 20.0))
+        for town in ("A", "B"):
+            rows += series("tipo", town, "AUTOMOVEL", None, (100.0, 200.0, 300.0))
+            rows += series("combustivel", town, None, "GASOLINA", (105.0, 210.0, 305.0))
+        return spark.createDataFrame(rows, LINES)
+
+    values = municipal.values_by_need(lines(None)).where("register = 'tipo'").collect()
+    assert {(r.has_gaps, r.year): r.qty for r in values} == {
+        (True, 2010): 10.0, (True, 2011): None, (True, 2012): 20.0, (None, 2010): 200.0, (None, 2011): 400.0, (None, 2012): 600.0,
+    }
+    assert len(values) == 6
+    # 15 lies between the neighbouring years of the lines without a municipality, which no town's values join.
+    got, want = (municipal.fleet_with_gaps_filled(lines(x)).collect() for x in (None, 15.0))
+    assert diff([tuple(r)[:5] for r in got], [tuple(r)[:5] for r in want]) == []
+    assert {r.year: r.filled for r in got} == {2010: 0, 2011: 1, 2012: 0}
