@@ -43,9 +43,10 @@ FUEL, TYPE = "F", "T"
 def fuel_register_lines(fuel_rows: DataFrame, *keep: str) -> DataFrame:
     """Fuel lines that can reach the estimate: those with a year, a known state and a modelled label.
 
+    Lines of one workbook with the same state and label are already summed.
     ``keep`` names further columns to keep, such as ``source_file``.
     """
-    return computed(ingest_fuel_register(fuel_rows).select(
+    return computed(ingest_fuel_register(fuel_rows, summed=True).select(
         *keep, "year", "state", F.lit(FUEL).alias("kind"), fuel_class("fuel").alias("label"), "qty"
     )).where(
         F.col("year").isNotNull()
@@ -65,9 +66,9 @@ def type_register_lines(conformed: DataFrame, *keep: str) -> DataFrame:
 def register_lines(
     fuel_rows: DataFrame, type_rows: DataFrame, type_cells: tuple[str | None, ...] | None = None
 ) -> DataFrame:
-    """Lines of both registers that can reach the estimate, as (year, state, kind, label, qty)."""
+    """Lines of both registers that can reach the estimate, as (year, state, kind, label, qty), summed within each workbook."""
     cells = type_cells if type_cells is not None else TYPE_CELLS
-    types = type_register_lines(conform_type_table(type_rows, strict=True, cells=cells))
+    types = type_register_lines(conform_type_table(type_rows, strict=True, cells=cells, summed=True))
     return fuel_register_lines(fuel_rows).unionByName(types)
 
 

@@ -37,7 +37,7 @@ def fleet_estimate_vintages(fuel_rows: DataFrame, type_rows: DataFrame, files: D
     value one vintage earlier and ``revision`` the change since. Workbooks
     without a delivery never count, and repeated deliveries change nothing.
     """
-    types = conform_type_table(type_rows, strict=True, cells=type_cells)
+    types = conform_type_table(type_rows, strict=True, cells=type_cells, summed=True)
     lines = fleet_plan.fuel_register_lines(fuel_rows, "source_file").unionByName(fleet_plan.type_register_lines(types, "source_file"))
     by_workbook = fleet_plan.line_partials(lines, ["source_file", *PARTIAL_KEYS])
     dated = by_workbook.join(_known_since(files), ["kind", "source_file"])
