@@ -135,7 +135,7 @@ def _readable_type_lines(batch: DataFrame, out_dir: str, batch_id: int) -> DataF
     data.join(known, "source_file", "left_anti").write.mode("overwrite").parquet(_batch_path(waiting, batch_id))
     freed = _earlier_rows(spark, waiting, TYPE_ROWS, batch_id).join(arrived, "source_file", "left_semi")
     rows = data.join(known, "source_file", "left_semi").unionByName(freed)
-    return fleet_plan.type_register_lines(sheets.conformed(sheets.with_roles(rows, known)))
+    return fleet_plan.type_register_lines(sheets.conformed_sums(sheets.with_roles(rows, known)))
 
 
 def type_counts_stream(
