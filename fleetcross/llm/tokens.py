@@ -34,8 +34,15 @@ _MARK = ~_LETTER & (np.arange(256) < 0x80)
 # Second bytes of the letters from U+00C0 to U+00FF, whose first byte is 0xC3.
 _ACCENTED = (np.arange(256) >= 0x80) & (np.arange(256) < 0xC0) & ~np.isin(np.arange(256), [0x97, 0xB7])
 
-SLOTS = 1 << 22  # of the store, about 64 MB
-KEPT_PIECES = SLOTS // 2  # beyond them the store starts anew
+KEPT_PIECES = 1 << 20  # beyond them, the store forgets what came only once; with their ids they take about 40 MB
+
+
+def _put(into: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
+    """``into`` with ``values`` from ``at`` on, in a copy with some room to spare if they do not fit."""
+    if at + len(values) > len(into):
+        into = np.concatenate([into[:at], np.zeros(at // 4 + len(values), into.dtype)])
+    into[at : at + len(values)] = values
+    return into
 
 
 class Encoder:
@@ -47,54 +54,66 @@ class Encoder:
         for token, at in self.tokenizer.get_vocab().items():
             self.sizes[at] = len(token)  # byte-level tokens have one character for each byte
         self.special = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
-        self._forget()
+        # The store: ids of piece i are pool[first[i] : first[i + 1]], and slots is a hash table of i + 1.
+        self.pieces, self.hashes, self.again, self.first = 0, np.zeros(0, np.uint64), np.zeros(0, bool), np.zeros(1, np.int64)
+        self.pool = np.zeros(0, np.uint16 if len(self.sizes) <= 1 << 16 else np.uint32)
+        self.slots = np.zeros(1 << 10, np.uint32)
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """The stored piece of each hash, -1 for unknown ones."""
+        at = (hashes & np.uint64(len(self.slots) - 1)).astype(np.int64)
+        found = self.slots[at].astype(np.int64) - 1
+        left = np.flatnonzero(found >= 0)
+        while len(left := left[self.hashes[found[left]] != hashes[left]]):
+            at[left] = (at[left] + 1) & (len(self.slots) - 1)
+            found[left] = self.slots[at[left]].astype(np.int64) - 1
+            left = left[found[left] >= 0]
+        return found
 
-    def _forget(self) -> None:
-        """Empty the store: a hash table of where the ids of each piece begin in the pool, and how many they are."""
-        self.known, self.pieces = np.zeros(SLOTS, np.uint64), 0
-        self.begin, self.count = np.zeros(SLOTS, np.uint32), np.zeros(SLOTS, np.uint32)
-        self.pool, self.used = np.zeros(1 << 16, np.uint32), 0
-
-    def _slots(self, hashes: np.ndarray, add: bool = False) -> np.ndarray:
-        """The slot of each piece, -1 for unknown ones; with ``add``, distinct new pieces get one."""
-        found = (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
-        left = np.flatnonzero(self.known[found] != hashes)
+    def _place(self, start: int) -> None:
+        """Give the pieces from ``start`` on a slot; a table that would be over half full is made anew."""
+        if 2 * self.pieces > len(self.slots):
+            start, self.slots = 0, np.zeros(1 << (2 * self.pieces).bit_length(), np.uint32)
+        mask = len(self.slots) - 1
+        left = np.arange(start, self.pieces)
+        at = (self.hashes[start : self.pieces] & np.uint64(mask)).astype(np.int64)
         while len(left):
-            at, wanted = found[left], hashes[left]
-            free = self.known[at] == 0
-            if add:
-                self.known[at[free]] = wanted[free]
-            else:
-                found[left[free]] = -1
-                left, at, wanted = left[~free], at[~free], wanted[~free]
-            other = self.known[at] != wanted
-            left = left[other]
-            found[left] = (at[other] + 1) & (SLOTS - 1)
-        return found
+            free = self.slots[at] == 0
+            self.slots[at[free]] = left[free] + 1
+            other = self.slots[at] != left + 1
+            left, at = left[other], (at[other] + 1) & mask
+
+    def _ids(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, first) of stored ``pieces``, one after the other."""
+        many = self.first[pieces + 1] - self.first[pieces]
+        total = np.concatenate([[0], np.cumsum(many)])
+        return self.pool[np.arange(total[-1]) + np.repeat(self.first[pieces] - total[:-1], many)], total
 
-    def _keep(self, ids: np.ndarray) -> int:
-        """Append ``ids`` to the pool and return where they begin."""
-        begin, self.used = self.used, self.used + len(ids)
-        if self.used > len(self.pool):
-            self.pool = np.concatenate([self.pool, np.zeros(self.used, np.uint32)])
-        self.pool[begin : self.used] = ids
-        return begin
+    def _forget(self) -> None:
+        """Keep the pieces that came again since the last time, at most half of what the store holds."""
+        kept = np.flatnonzero(self.again)[: KEPT_PIECES // 2]
+        self.pool, self.first = self._ids(kept)
+        self.pieces, self.hashes, self.again = len(kept), self.hashes[kept], np.zeros(len(kept), bool)
+        self.slots = np.zeros(1 << 10, np.uint32)
+        self._place(0)
 
     def _learn(self, hashes: np.ndarray, pieces: list[bytes], joins: np.ndarray) -> None:
         """Encode new ``pieces``; those that ``joins`` may follow each other in one text."""
-        begin, count = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64)
-        alone = np.flatnonzero(~joins)
-        for k, found in zip(alone, self.tokenizer.encode_batch_fast([pieces[k].decode() for k in alone], add_special_tokens=False), strict=True):
-            begin[k], count[k] = self._keep(np.array(found.ids, np.uint32)), len(found.ids)
-        joined = np.flatnonzero(joins)
+        alone, joined = np.flatnonzero(~joins), np.flatnonzero(joins)
+        found = [np.array(x.ids, self.pool.dtype) for x in self.tokenizer.encode_batch_fast([pieces[k].decode() for k in alone], add_special_tokens=False)]
+        counts, ids = [np.array([len(x) for x in found], np.int64)], found
         for part in np.array_split(joined, max(1, len(joined) // 100)) if len(joined) else []:
             text = b"".join(pieces[k] for k in part).decode()
-            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(pieces[k]) for k in part])) + 1
-            count[part] = np.diff(ends, prepend=0)
-            begin[part] = self._keep(ids) + ends - count[part]
-        at = self._slots(hashes, add=True)
-        self.begin[at], self.count[at], self.pieces = begin, count, self.pieces + len(hashes)
+            ids.append(np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.pool.dtype))
+            ends = np.searchsorted(np.cumsum(self.sizes[ids[-1]]), np.cumsum([len(pieces[k]) for k in part])) + 1
+            counts.append(np.diff(ends, prepend=0))
+        known, used = self.pieces, self.first[self.pieces]
+        self.pieces += len(hashes)
+        self.first = _put(self.first, known + 1, used + np.cumsum(np.concatenate(counts)))
+        self.pool = _put(self.pool, used, np.concatenate(ids))
+        self.hashes = _put(self.hashes, known, hashes[np.concatenate([alone, joined])])
+        self.again = _put(self.again, known, np.zeros(len(hashes), bool))
+        self._place(known)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, first) of all ``texts``; ids of text i are first[i] to first[i + 1]. A null text has none."""
@@ -117,17 +136,16 @@ class Encoder:
         hashes = span_hashes(data, starts, ends)
         if self.pieces > KEPT_PIECES:
             self._forget()
-        where = self._slots(hashes)
+        where = self._find(hashes)
         new = np.flatnonzero(where < 0)
+        self.again[where[where >= 0]] = True
         if len(new):
             distinct, at = np.unique(hashes[new], return_index=True)
             at = new[at]
             self._learn(distinct, [raw[i:j] for i, j in zip(starts[at].tolist(), ends[at].tolist(), strict=True)], word[starts[at]])
-            where[new] = self._slots(hashes[new])
-        many = self.count[where].astype(np.int64)
-        total = np.concatenate([[0], np.cumsum(many)])
-        places = np.arange(total[-1]) + np.repeat(self.begin[where] - total[:-1], many)
-        return self.pool[places], total[np.searchsorted(starts, offsets)]
+            where[new] = self._find(hashes[new])
+        ids, total = self._ids(where)
+        return ids.astype(np.uint32), total[np.searchsorted(starts, offsets)]
 
 
 @lru_cache(maxsize=1)
