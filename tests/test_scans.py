@@ -119,3 +119,9 @@ def test_repeated_lines_are_sought_where_their_workbook_is(spark):
     assert plan.count("Exchange hashpartitioning(source_file") == plan.count("Exchange ") == 2 and "hashpartitioning(source_file#" in plan
     assert not [x for x in plan.split("hashpartitioning(")[1:] if "col1" in x.split(")")[0]]
     assert [tuple(r) for r in found.collect()] == [("combustivel", "frota-combustivel/frota_2016.xlsx", 2, 2)]
+
+
+def test_type_rows_are_summed_over_the_workbooks_of_a_year(spark):
+    files = {f"tipo_2020_{k:02}.xlsx": (("UF", "TIPO", "QTD"), [("SP", "AUTOMOVEL", k)] * 3) for k in (1, 2)}
+    sums = sheets.conformed_sums(sheets.resolved_rows(type_rows(spark, files)), by=("year",))
+    assert [tuple(r) for r in sums.collect()] == [(2020, "SP", "AUTOMOVEL", 9.0)]
